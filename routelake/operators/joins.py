@@ -58,15 +58,17 @@ def join_dimension(
     dim_key: str,
     broadcast: bool,
     salts: int = DEFAULT_SALTS,
+    how: str = "inner",
 ) -> DataFrame:
-    """Inner join ``big.big_key = dim.dim_key``, keeping all columns of both sides.
+    """Join ``big.big_key = dim.dim_key`` ('inner' or 'left'), keeping all columns of both sides.
 
     ``broadcast`` must come from :func:`measure`; the salted shuffle join is the
     path for dimensions over the budget.
     """
     if broadcast:
-        return big.join(F.broadcast(dim), F.col(big_key) == F.col(dim_key), "inner")
+        return big.join(F.broadcast(dim), F.col(big_key) == F.col(dim_key), how)
     salted_big = big.withColumn("_salt", salt_of(big, salts))
     salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     cond = (F.col(big_key) == F.col(dim_key)) & (salted_big["_salt"] == salted_dim["_salt"])
-    return salted_big.join(salted_dim, cond, "inner").drop(salted_big["_salt"]).drop(salted_dim["_salt"])
+    # Each big row meets exactly its own salt's copy of the dimension, so left joins stay exact.
+    return salted_big.join(salted_dim, cond, how).drop(salted_big["_salt"]).drop(salted_dim["_salt"])
