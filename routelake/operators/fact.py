@@ -36,9 +36,12 @@ FACT_COLUMNS = (
 _ROLE_COLUMNS = (("airport", "airport"), ("iata", "iata"), ("Country", "country"), ("City", "city"), ("State", "state"))
 
 
-def airport_role(airports: DataFrame, prefix: str) -> DataFrame:
-    """The airport dimension with its columns renamed for one role ('origin' or 'dest')."""
-    return airports.select(*[F.col(src).alias(f"{prefix}_{dst}") for src, dst in _ROLE_COLUMNS])
+def airport_role(airports: DataFrame, prefix: str, keep: Sequence[str] = ()) -> DataFrame:
+    """The airport dimension with its columns renamed for one role ('origin' or 'dest').
+
+    ``keep`` names extra columns passed through unchanged (such as a source key).
+    """
+    return airports.select(*keep, *[F.col(src).alias(f"{prefix}_{dst}") for src, dst in _ROLE_COLUMNS])
 
 
 def build_fact(

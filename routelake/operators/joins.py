@@ -10,6 +10,7 @@ still split evenly.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -51,24 +52,38 @@ def salt_of(df: DataFrame, salts: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(salts)).cast("int")
 
 
+def _keys(keys: str | Sequence[str]) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)
+
+
 def join_dimension(
     big: DataFrame,
     dim: DataFrame,
-    big_key: str,
-    dim_key: str,
+    big_key: str | Sequence[str],
+    dim_key: str | Sequence[str],
     broadcast: bool,
     salts: int = DEFAULT_SALTS,
     how: str = "inner",
 ) -> DataFrame:
     """Join ``big.big_key = dim.dim_key`` ('inner' or 'left'), keeping all columns of both sides.
 
-    ``broadcast`` must come from :func:`measure`; the salted shuffle join is the
-    path for dimensions over the budget.
+    Keys may be one column name or a list. ``broadcast`` must come from
+    :func:`measure`; the salted shuffle join is the path for dimensions over
+    the budget.
     """
+    big_keys, dim_keys = _keys(big_key), _keys(dim_key)
+    cond = None
+    for b, d in zip(big_keys, dim_keys, strict=True):
+        term = big[b] == dim[d]
+        cond = term if cond is None else cond & term
     if broadcast:
-        return big.join(F.broadcast(dim), F.col(big_key) == F.col(dim_key), how)
+        return big.join(F.broadcast(dim), cond, how)
     salted_big = big.withColumn("_salt", salt_of(big, salts))
     salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    cond = (F.col(big_key) == F.col(dim_key)) & (salted_big["_salt"] == salted_dim["_salt"])
+    cond = None
+    for b, d in zip(big_keys, dim_keys, strict=True):
+        term = salted_big[b] == salted_dim[d]
+        cond = term if cond is None else cond & term
+    cond = cond & (salted_big["_salt"] == salted_dim["_salt"])
     # Each big row meets exactly its own salt's copy of the dimension, so left joins stay exact.
     return salted_big.join(salted_dim, cond, how).drop(salted_big["_salt"]).drop(salted_dim["_salt"])
