@@ -46,7 +46,7 @@ WITH a AS (
 _PRICES = """count(*) AS n_flights, CAST(sum(price) AS BIGINT) AS total_price, avg(price) AS avg_price,
        min(price) AS min_price, max(price) AS max_price"""
 
-BUILD_FACT_FLIGHTS_SQL = FACT_ROWS_SQL + """
+FACT_FLIGHTS_SQL = FACT_ROWS_SQL + """
 SELECT flight, origin_airport, origin_iata, origin_country, origin_city, origin_state,
        dest_airport, dest_iata, dest_country, dest_city, dest_state, stops, price FROM fact"""
 
@@ -196,10 +196,6 @@ TOP_DEPARTURE_CITIES_SQL = _top_sql(
 )
 
 
-def build_fact_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return fact_rows(spark, tables_dir)
-
-
 def fact_flights_with_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fact_rows(spark, tables_dir, with_time=True)
 

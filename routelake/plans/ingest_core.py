@@ -28,13 +28,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from routelake.functions.text import UNKNOWN, delivery_folder_of, file_name_of, table_name_first_dot
+from routelake.functions.text import delivery_folder_of, file_name_of, table_name_first_dot
 from routelake.operators.csv_typing import (
     MEMBER_KEY,
     column_names,
     column_types,
     source_profiles,
     typed_value,
+    value_by_name,
     with_member_key,
 )
 from routelake.operators.joins import DEFAULT_BROADCAST_BYTES, join_dimension, measure
@@ -102,46 +103,18 @@ class IngestRun:
         return joined.select("path", "member", "record_no", "table_key", *cols)
 
     def rows(self, targets: Sequence[tuple[str, str]]) -> DataFrame:
-        """Combined rows of every accepted source: path, member and ``targets``.
+        """Combined data records of every accepted source: path, member and ``targets``.
 
-        Each target is (header name, kind) with kind 'text' (null when the source
-        lacks the column), 'filled_text' ('unknown' when it lacks it), 'double'
-        or 'bigint' (parsed numbers; null when missing or not a number).
+        Each target is (header name, kind); see :func:`value_by_name`. One join of
+        the staged records to the per-source types serves every file layout.
         """
-        parts = []
-        for sig, signature in self.signatures.items():
-            typed = self.typed_records(sig)
-            present = dict(zip(signature.header, signature.names))
-            out: list[Column] = [F.col("path"), F.col("member")]
-            for name, kind in targets:
-                c = F.col(f"`{present[name]}`") if name in present else F.lit(None).cast("string")
-                out.append(_as_kind(c, kind).alias(name))
-            parts.append(typed.select(*out))
-        if not parts:
-            schema = T.StructType(
-                [T.StructField("path", T.StringType()), T.StructField("member", T.StringType())]
-                + [T.StructField(n, _KIND_TYPES[k]) for n, k in targets]
-            )
-            return self.spark.createDataFrame([], schema)
-        result = parts[0]
-        for p in parts[1:]:
-            result = result.unionByName(p)
-        return result
-
-
-_KIND_TYPES = {"text": T.StringType(), "filled_text": T.StringType(), "double": T.DoubleType(), "bigint": T.LongType()}
-
-
-def _as_kind(c: Column, kind: str) -> Column:
-    if kind == "text":
-        return c.cast("string")
-    if kind == "filled_text":
-        return F.coalesce(c.cast("string"), F.lit(UNKNOWN))
-    if kind == "double":
-        return c.try_cast("double")
-    if kind == "bigint":
-        return c.try_cast("double").try_cast("bigint")
-    raise ValueError(f"unknown kind {kind!r}")
+        accepted = self.sources.where(F.col("status") == "ok").select(
+            F.col("path").alias("_p"), F.col(MEMBER_KEY).alias("_mk"), "types"
+        )
+        data = with_member_key(self.staged.where(F.col("record_no") > 0))
+        small = measure(accepted).fits(DEFAULT_BROADCAST_BYTES)
+        joined = join_dimension(data, accepted, ["path", MEMBER_KEY], ["_p", "_mk"], small)
+        return joined.select("path", "member", *[value_by_name(n, k).alias(n) for n, k in targets])
 
 
 def _clean_folder(folder: Column) -> Column:
