@@ -136,3 +136,18 @@ def value_by_name(name: str, kind: str) -> Column:
     if kind == "bigint":
         return raw.try_cast("double").try_cast("bigint")
     raise ValueError(f"unknown kind {kind!r}")
+
+
+def source_types(records: DataFrame, infer_types: bool = True) -> DataFrame:
+    """Per-source profile plus ``types``, the inferred type of each header column in header order
+    (every column 'string' when ``infer_types`` is false)."""
+    prof = with_member_key(source_profiles(records))
+    if not infer_types:
+        return prof.withColumn("types", F.transform("header", lambda _: F.lit("string")))
+    types = column_types(records).groupBy("path", "member").agg(
+        F.sort_array(F.collect_list(F.struct("position", "inferred_type"))).alias("_t")
+    )
+    prof = prof.join(with_member_key(types).drop("member"), ["path", MEMBER_KEY], "left")
+    return prof.withColumn(
+        "types", F.transform(F.coalesce(F.col("_t"), F.array()), lambda x: x["inferred_type"])
+    ).drop("_t")

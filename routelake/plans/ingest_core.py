@@ -32,8 +32,7 @@ from routelake.functions.text import delivery_folder_of, file_name_of, table_nam
 from routelake.operators.csv_typing import (
     MEMBER_KEY,
     column_names,
-    column_types,
-    source_profiles,
+    source_types,
     typed_value,
     value_by_name,
     with_member_key,
@@ -174,16 +173,7 @@ def ingest_sources(
     csv_records(files).write.mode("overwrite").parquet(staged_dir)
     staged = spark.read.parquet(staged_dir)
 
-    prof = source_profiles(staged)
-    if infer_types:
-        types = column_types(staged).groupBy("path", "member").agg(
-            F.sort_array(F.collect_list(F.struct("position", "inferred_type"))).alias("_t")
-        )
-        prof = with_member_key(prof).join(with_member_key(types).drop("member"), ["path", MEMBER_KEY], "left")
-        prof = prof.withColumn("types", F.transform(F.coalesce(F.col("_t"), F.array()), lambda x: x["inferred_type"]))
-        prof = prof.drop("_t")
-    else:
-        prof = with_member_key(prof).withColumn("types", F.transform("header", lambda _: F.lit("string")))
+    prof = source_types(staged, infer_types)
     prof = source_names(prof, colliding)
     status = (
         F.when(F.col("has_long_row"), "long_row").when(F.col("bad_name"), "bad_name").otherwise("ok")
