@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,19 +33,21 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> Spar
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
-    Jobs that cut lineage or keep run state write below it, never into a
-    machine-local temporary folder. It comes from ``spark.checkpoint.dir`` (or
-    ``SparkContext.setCheckpointDir``); the caller must set it.
+    Jobs that cut lineage or keep run state write below it. It comes from
+    ``spark.checkpoint.dir`` (or ``SparkContext.setCheckpointDir``). Only a
+    local-mode session without one gets a fresh temporary folder, since there
+    every task runs on this machine; on a cluster the setting is required.
     """
-    base = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.checkpoint.dir", None)
-        if base:
-            spark.sparkContext.setCheckpointDir(base)
-    if not base:
-        raise RuntimeError(
-            "no shared folder: set spark.checkpoint.dir (or SparkContext.setCheckpointDir)"
-        )
+        if not base and sc.master.startswith("local"):
+            base = tempfile.mkdtemp(prefix="routelake-")
+        if not base:
+            raise RuntimeError("no shared folder: set spark.checkpoint.dir to a folder every executor can reach")
+        sc.setCheckpointDir(base)
+        base = sc.getCheckpointDir() or base
     return base.rstrip("/")
 
 
