@@ -21,6 +21,7 @@ name is empty or collides are rejected and reported, not loaded.
 from __future__ import annotations
 
 from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -41,6 +42,9 @@ from routelake.operators.joins import DEFAULT_BROADCAST_BYTES, join_dimension, m
 from routelake.sinks.lake import external_table, quote
 from routelake.sources.csv_records import csv_records
 
+# Driver threads submitting independent writes and catalog calls at once.
+PARALLEL_SUBMITTERS = 8
+
 SPARK_TYPES = {"string": T.StringType(), "bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType()}
 
 
@@ -206,8 +210,8 @@ def ingest_sources(
         by_sig[r["sig"]].append(t)
         run.tables.append(t)
 
-    for sig, signature in run.signatures.items():
-        _write_signature(spark, run, sig, signature, by_sig[sig])
+    # Signatures are independent write jobs; submitting them together keeps the cluster busy.
+    _in_parallel([lambda s=sig, g=signature: _write_signature(spark, run, s, g, by_sig[s]) for sig, signature in run.signatures.items()])
     if register:
         _register(spark, run)
     if rejected_table is not None:
@@ -241,7 +245,18 @@ def table_location(run: IngestRun, t: SourceTable, native: bool = False) -> str:
 
 
 def _register(spark: SparkSession, run: IngestRun) -> None:
-    for t in run.tables:
+    def register(t: SourceTable) -> None:
         schema = run.signatures[t.signature].schema()
         external_table(spark, f"{run.database}.{t.table_key}_external", table_location(run, t), schema)
         external_table(spark, f"{run.database}.{t.table_key}", table_location(run, t, native=True), schema)
+
+    _in_parallel([lambda t=t: register(t) for t in run.tables])
+
+
+def _in_parallel(tasks, workers: int = PARALLEL_SUBMITTERS) -> None:
+    """Run driver-side tasks (each submitting its own Spark jobs or catalog calls) on a thread pool."""
+    if not tasks:
+        return
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        for future in [pool.submit(task) for task in tasks]:
+            future.result()
