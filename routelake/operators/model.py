@@ -23,7 +23,7 @@ LEVELS = (
     ("origin_country", "dest_country", "stops"),
     ("stops",),
 )
-DEFAULT_SHRINKAGE = 2.0
+DEFAULT_SHRINKAGE = 3.0
 _MEDIAN = "percentile_disc(0.5) WITHIN GROUP (ORDER BY price)"
 
 
