@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routelake.operators.lineage import cut_lineage
+
 
 def route_edges(fact: DataFrame) -> DataFrame:
     """One row per directed route: src, dst, weight (fact rows) and cost (least non-null price)."""
@@ -32,11 +34,6 @@ def busiest_origin(edges: DataFrame) -> str | None:
     return None if row is None else row["src"]
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and forget its lineage."""
-    return df.checkpoint(eager=True)
-
-
 def connected_groups(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """Undirected components by min-label propagation: iata, group_id (smallest code), group_size."""
     pairs = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
