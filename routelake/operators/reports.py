@@ -200,6 +200,19 @@ def cheapest_airline_per_route(fact: DataFrame) -> DataFrame:
     return best.select("origin_country", "dest_country", "b.airline", "b.avg_price", "b.n_priced")
 
 
+def airline_market_concentration(fact: DataFrame) -> DataFrame:
+    """Per origin country: airlines flying from it, the leading airline and its share, and the
+    Herfindahl index of airline shares (1 for a single airline, near 0 for many small ones)."""
+    shares = airline_share_by_origin_country(fact)
+    return shares.groupBy("origin_country").agg(
+        F.count(F.lit(1)).alias("n_airlines"),
+        F.sum(N).alias(N),
+        F.min(F.struct((-F.col(N)).alias("neg"), "airline")).alias("_lead"),
+        F.max("share").alias("top_share"),
+        F.sum(F.col("share") * F.col("share")).alias("hhi"),
+    ).select("origin_country", "n_airlines", N, F.col("_lead.airline").alias("top_airline"), "top_share", "hhi")
+
+
 def city_pair_traffic(fact: DataFrame) -> DataFrame:
     return count_by(
         fact, ["origin_country", "origin_state", "origin_city", "dest_country", "dest_state", "dest_city"]

@@ -138,6 +138,15 @@ SELECT origin_country, dest_country, airline, avg_price, n_priced FROM (
   FROM g)
 WHERE rn = 1"""
 
+AIRLINE_MARKET_CONCENTRATION_SQL = FACT_ROWS_SQL + """
+, s AS (
+  SELECT origin_country, flight AS airline, count(*) AS n,
+         count(*) / sum(count(*)) OVER (PARTITION BY origin_country) AS share
+  FROM fact GROUP BY 1, 2)
+SELECT origin_country, count(*) AS n_airlines, CAST(sum(n) AS BIGINT) AS n_flights,
+       arg_min(airline, (-n, airline)) AS top_airline, max(share) AS top_share, sum(share * share) AS hhi
+FROM s GROUP BY 1"""
+
 CITY_PAIR_TRAFFIC_SQL = FACT_ROWS_SQL + """
 SELECT origin_country, origin_state, origin_city, dest_country, dest_state, dest_city, count(*) AS n_flights
 FROM fact GROUP BY 1, 2, 3, 4, 5, 6"""
@@ -305,6 +314,10 @@ def cheapest_airline_per_route(spark: SparkSession, tables_dir: str) -> DataFram
     return reports.cheapest_airline_per_route(fact_rows(spark, tables_dir))
 
 
+def airline_market_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.airline_market_concentration(fact_rows(spark, tables_dir))
+
+
 def city_pair_traffic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.city_pair_traffic(fact_rows(spark, tables_dir))
 

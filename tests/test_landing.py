@@ -141,3 +141,14 @@ def test_delivery_inventory_counts(spark):
     r = lf.delivery_inventory(listing(spark, files)).first()
     assert (r.folder, r.n_files, r.n_bytes, r.n_csv, r.n_archives) == ("landing/d1/", 4, 6, 1, 1)
     assert r.first_landed < r.last_landed
+
+
+def test_read_landing_folder(spark, scratch):
+    import os
+    for rel, data in {"landing/d1/a.csv": b"x\n1\n", "landing/d1/sub/b.csv": b"y\n", "landing/d2/c.zip": b"PK"}.items():
+        path = os.path.join(scratch, rel)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as fh:
+            fh.write(data)
+    got = {(r.path, r.length) for r in lf.read_landing(spark, os.path.join(scratch, "landing")).collect()}
+    assert got == {("landing/d1/a.csv", 4), ("landing/d1/sub/b.csv", 2), ("landing/d2/c.zip", 2)}
