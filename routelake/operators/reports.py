@@ -222,14 +222,15 @@ def city_pair_traffic(fact: DataFrame) -> DataFrame:
 def country_map_shares(fact: DataFrame) -> DataFrame:
     """Takeoffs per origin country with its share of all takeoffs and its dense rank (1 = most).
 
-    The window runs over the per-country counts, one row per country.
+    The total is a scalar subquery over the per-country counts; the rank is a
+    window over those counts, one row per country.
     """
     counts = departures_by_country(fact)
-    everything = Window.partitionBy()
+    total = counts.agg(F.sum(N)).scalar()
     return counts.select(
         "origin_country",
         N,
-        (F.col(N) / F.sum(N).over(everything)).alias("share"),
+        (F.col(N) / total).alias("share"),
         F.dense_rank().over(Window.orderBy(F.desc(N))).cast("int").alias("dense_rank"),
     )
 

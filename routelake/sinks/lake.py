@@ -43,8 +43,13 @@ def external_table(
     """Create or replace table ``name`` over the Parquet files at ``uri`` (no copy); returns the name.
 
     Re-registering after the files were replaced makes the table read the new files.
+    Only an external table is replaced (dropping it leaves its files); a managed
+    table of that name is an error, since dropping it would delete its data.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {quote(name)}")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and is not an external table")
+        spark.sql(f"DROP TABLE {quote(name)}")
     if schema is None:
         spark.catalog.createTable(name, path=uri, source="parquet")
     else:
