@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routelake.operators.joins import DEFAULT_BROADCAST_BYTES
 from routelake.operators.lineage import cut_lineage
 
 
@@ -22,6 +23,20 @@ def route_edges(fact: DataFrame) -> DataFrame:
     )
 
 
+# Upper bound on the bytes of one per-node state row (a code, a few numbers and flags).
+NODE_ROW_BYTES = 128
+
+
+class NodeSide:
+    """Broadcasts per-node state when the node count proves it small, so route lists stay in place."""
+
+    def __init__(self, n_nodes: int, budget_bytes: int = DEFAULT_BROADCAST_BYTES):
+        self.small = n_nodes * NODE_ROW_BYTES <= budget_bytes
+
+    def __call__(self, df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if self.small else df
+
+
 def route_nodes(edges: DataFrame) -> DataFrame:
     return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
 
@@ -40,11 +55,12 @@ def connected_groups(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     links = pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
     links = cut_lineage(links)
     labels = cut_lineage(route_nodes(edges).select("id", F.col("id").alias("label")))
+    node_side = NodeSide(labels.count())
     changed = labels
     for _ in range(max_rounds):
-        offers = changed.join(links, changed["id"] == links["src"]).select(F.col("dst").alias("id"), "label")
+        offers = links.join(node_side(changed), changed["id"] == links["src"]).select(F.col("dst").alias("id"), "label")
         best = offers.groupBy("id").agg(F.min("label").alias("offer"))
-        joined = labels.join(best, "id", "left")
+        joined = labels.join(node_side(best), "id", "left")
         improved = F.col("offer").isNotNull() & (F.col("offer") < F.col("label"))
         new_labels = cut_lineage(joined.select("id", F.when(improved, F.col("offer")).otherwise(F.col("label")).alias("label"), improved.alias("_moved")))
         changed = new_labels.where("_moved").select("id", "label")
@@ -61,14 +77,15 @@ def fewest_legs(edges: DataFrame, start: str, max_rounds: int = 10_000) -> DataF
     Each level is checkpointed once; the visited set is the union of the levels.
     """
     hops = edges.select("src", "dst")
+    node_side = NodeSide(route_nodes(edges).count())
     frontier = cut_lineage(route_nodes(edges).where(F.col("id") == start).select("id", F.lit(0).alias("legs")))
     levels = [frontier]
     for level in range(1, max_rounds + 1):
         visited = levels[0]
         for earlier in levels[1:]:
             visited = visited.unionByName(earlier)
-        nxt = frontier.join(hops, frontier["id"] == hops["src"]).select(F.col("dst").alias("id")).distinct()
-        nxt = cut_lineage(nxt.join(visited, "id", "left_anti").select("id", F.lit(level).alias("legs")))
+        nxt = hops.join(node_side(frontier), frontier["id"] == hops["src"]).select(F.col("dst").alias("id")).distinct()
+        nxt = cut_lineage(nxt.join(node_side(visited), "id", "left_anti").select("id", F.lit(level).alias("legs")))
         if nxt.isEmpty():
             break
         levels.append(nxt)
@@ -90,9 +107,11 @@ def cheapest_fares(edges: DataFrame, start: str, max_rounds: int | None = None)
     nodes = route_nodes(edges)
     best = cut_lineage(nodes.where(F.col("id") == start).select("id", F.lit(0).cast("bigint").alias("fare"), F.lit(0).alias("legs")))
     frontier = best
-    rounds = max_rounds if max_rounds is not None else nodes.count()
+    n_nodes = nodes.count()
+    node_side = NodeSide(n_nodes)
+    rounds = max_rounds if max_rounds is not None else n_nodes
     for _ in range(max(rounds, 1)):
-        offers = frontier.join(usable, frontier["id"] == usable["src"]).select(
+        offers = usable.join(node_side(frontier), frontier["id"] == usable["src"]).select(
             F.col("dst").alias("id"), (F.col("fare") + F.col("cost")).alias("fare"), (F.col("legs") + 1).alias("legs")
         )
         offer = offers.groupBy("id").agg(F.min(F.struct("fare", "legs")).alias("o"))
@@ -128,16 +147,17 @@ def airport_rank(
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("id").alias("iata"), F.lit(0.0).alias("rank"))
+    node_side = NodeSide(n)
     state = cut_lineage(nodes.withColumn("rank", F.lit(1.0 / n)))
     flowing = state.where("has_out").agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
-        inflow = state.join(links, state["id"] == links["src"]).groupBy("dst").agg(
+        inflow = links.join(node_side(state), state["id"] == links["src"]).groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("p")).alias("inflow")
         )
         # Mass that does not follow an edge (teleport plus dangling nodes) is spread evenly.
         base = (1.0 - damping * flowing) / n
         new_state = cut_lineage(
-            state.join(inflow, state["id"] == inflow["dst"], "left").select(
+            state.join(node_side(inflow), state["id"] == inflow["dst"], "left").select(
                 "id", "has_out",
                 (F.lit(base) + F.lit(damping) * F.coalesce(F.col("inflow"), F.lit(0.0))).alias("rank"),
                 F.col("rank").alias("_old"),
