@@ -272,6 +272,13 @@ def monthly_departures_by_country(fact_with_time: DataFrame) -> DataFrame:
     return count_by(fact_with_time, ["origin_country", utc_month(F.col("departed")).alias("month")])
 
 
+def monthly_price_by_route(fact_with_time: DataFrame) -> DataFrame:
+    """Price summary per country pair and UTC month of departure, for price trends over the year."""
+    return price_summary(
+        fact_with_time, ["origin_country", "dest_country", utc_month(F.col("departed")).alias("month")]
+    )
+
+
 def price_by_stops(fact: DataFrame) -> DataFrame:
     return price_summary(fact, ["stops"])
 

@@ -177,6 +177,11 @@ SELECT origin_country, CAST(date_trunc('month', timezone('UTC', departed)) AS DA
        count(*) AS n_flights
 FROM fact GROUP BY 1, 2"""
 
+MONTHLY_PRICE_BY_ROUTE_SQL = FACT_ROWS_SQL + f"""
+SELECT origin_country, dest_country, CAST(date_trunc('month', timezone('UTC', departed)) AS DATE) AS month,
+       {_PRICES}
+FROM fact GROUP BY 1, 2, 3"""
+
 PRICE_BY_STOPS_SQL = FACT_ROWS_SQL + f"SELECT stops, {_PRICES} FROM fact GROUP BY 1"
 
 ROUTE_DIRECTION_BALANCE_SQL = FACT_ROWS_SQL + """
@@ -342,6 +347,10 @@ def monthly_departures_by_country(spark: SparkSession, tables_dir: str) -> DataF
     return reports.monthly_departures_by_country(fact_rows(spark, tables_dir, with_time=True))
 
 
+def monthly_price_by_route(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.monthly_price_by_route(fact_rows(spark, tables_dir, with_time=True))
+
+
 def price_by_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.price_by_stops(fact_rows(spark, tables_dir))
 
