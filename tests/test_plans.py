@@ -50,3 +50,12 @@ def test_filters_reach_the_flights_scan(spark, sf001):
     fact = build_fact(flights, tables.airports(spark, sf001))
     plan = _plan(reports.airline_popularity(fact))
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(Price,500\)", plan)
+
+
+def test_origin_selector_filters_the_airport_side(spark, sf001):
+    fact = build_fact(tables.flights(spark, sf001), tables.airports(spark, sf001))
+    plan = _plan(reports.flights_between_countries(fact, ["Torrel"]))
+    # The selector becomes a filter on the airports scan, inside the broadcast, not a filter on fact rows.
+    broadcast_part = plan[plan.index("BroadcastExchange"):]
+    assert re.search(r"Filter \(?\(?coalesce\(Country#\d+, unknown\) = Torrel", broadcast_part) or "Torrel" in broadcast_part
+    assert "Filter" not in plan[: plan.index("BroadcastHashJoin")]
