@@ -1,4 +1,4 @@
-"""Dashboard jobs over the fact table, each with reference SQL stating its result.
+"""Dashboard jobs over the fact table, each with DuckDB SQL stating its result.
 
 Each job takes (spark, tables_dir), reads ``airports`` and ``flights`` there,
 builds the fact rows and returns one report. The ``*_SQL`` constants state the

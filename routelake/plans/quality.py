@@ -1,4 +1,4 @@
-"""Data-quality jobs over the raw airport and flight tables, with reference SQL."""
+"""Data-quality jobs over the raw airport and flight tables, with DuckDB SQL stating their results."""
 
 from __future__ import annotations
 

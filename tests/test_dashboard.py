@@ -1,4 +1,4 @@
-"""Dashboard jobs equal their reference SQL on the sample tables, odd rows included."""
+"""Dashboard jobs equal the DuckDB SQL stating their results, on the sample tables and odd rows."""
 
 import os
 

@@ -1,4 +1,4 @@
-"""Data-quality jobs equal their reference SQL, on the sample and the odd tables."""
+"""Data-quality jobs equal the DuckDB SQL stating their results, on the sample and the odd tables."""
 
 import os
 
