@@ -32,6 +32,8 @@ def price_outlier_flags(
         F.when(F.col("_cn") >= min_route_rows, F.col("_cm")),
         F.lit(float(overall) if overall is not None else 0.0),
     )
+    # The medians are aggregates: adaptive execution sees their real size after their shuffle and
+    # broadcasts them, or splits a hub route's skewed partition, without a second pass to measure them.
     judged = (
         priced.join(routes, ["origin_iata", "dest_iata"])
         .join(pairs, ["origin_country", "dest_country"])
