@@ -6,16 +6,19 @@ prediction blends the group's exact median price with its parent's
 prediction, weighted by the group's size: (n * median + K * parent) / (n + K).
 Large groups keep their own median; a group of one flight moves only part of
 the way from its parent toward its own price. Medians minimise absolute
-error and ignore the 100-fold outlier fares. Every level is one group-by
-whose exact median (``percentile_disc``) is merged map-side; the levels are
-joined on their keys, which are aggregates far smaller than the flights.
+error and ignore the 100-fold outlier fares. The flights are folded once to
+counts per (features, price); every level's exact median comes from those
+counts, and the levels are joined on their keys, all far smaller than the
+flights.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from routelake.session import new_run_dir
+
 FEATURES = ("origin_country", "dest_country", "airline", "stops")
 # Finest first; each level's keys contain the next level's keys.
 LEVELS = (
@@ -24,7 +27,6 @@ LEVELS = (
     ("stops",),
 )
 DEFAULT_SHRINKAGE = 3.0
-_MEDIAN = "percentile_disc(0.5) WITHIN GROUP (ORDER BY price)"
 
 
 def training_rows(fact: DataFrame) -> DataFrame:
@@ -34,20 +36,49 @@ def training_rows(fact: DataFrame) -> DataFrame:
     )
 
 
+def price_counts(training: DataFrame) -> DataFrame:
+    """Training rows folded to (features, price, count), written once to the shared folder.
+
+    Every level's median is computed from this table, so the flights are read
+    once however many levels there are. It has one row per distinct price of a
+    feature combination, far fewer than the flights.
+    """
+    spark = training.sparkSession
+    path = f"{new_run_dir(spark, 'price-model')}/price_counts"
+    training.groupBy(*FEATURES, "price").agg(F.count(F.lit(1)).alias("cnt")).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def lower_medians(counts: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Per group of ``keys``: _n (rows) and _m, the ceil(_n/2)-th smallest price (repeats counted).
+
+    The window runs over a group's distinct prices with their counts, not over
+    its rows, so a group holding most flights still fits one task.
+    """
+    per_price = counts.groupBy(*keys, "price").agg(F.sum("cnt").alias("cnt"))
+    upto = Window.partitionBy(*keys).orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy(*keys)
+    ranked = per_price.withColumn("_cum", F.sum("cnt").over(upto)).withColumn("_n", F.sum("cnt").over(whole))
+    return ranked.where(F.col("_cum") >= F.ceil(F.col("_n") / 2)).groupBy(*keys).agg(
+        F.first("_n").alias("_n"), F.min("price").alias("_m")
+    )
+
+
 def fit_predict(training: DataFrame, shrinkage: float = DEFAULT_SHRINKAGE) -> DataFrame:
     """predicted_price for every distinct feature combination of the training rows."""
-    overall = training.agg(F.expr(_MEDIAN).alias("m")).first()["m"]
+    counts = price_counts(training)
+    overall = lower_medians(counts, ()).first()
+    prior_value = float(overall["_m"]) if overall is not None else 0.0
     parent: DataFrame | None = None
     parent_keys: tuple[str, ...] = ()
+    k = F.lit(float(shrinkage))
     for keys in reversed(LEVELS):
-        level = training.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.expr(_MEDIAN).alias("_m"))
+        level = lower_medians(counts, keys)
         if parent is None:
-            prior = F.lit(float(overall) if overall is not None else 0.0)
-            joined = level
+            joined, prior = level, F.lit(prior_value)
         else:
             joined = level.join(parent.withColumnRenamed("predicted_price", "_prior"), list(parent_keys), "left")
             prior = F.col("_prior")
-        k = F.lit(float(shrinkage))
         blended = (F.col("_n") * F.col("_m") + k * prior) / (F.col("_n") + k)
         parent = joined.select(*keys, blended.cast("double").alias("predicted_price"))
         parent_keys = keys
