@@ -14,10 +14,10 @@ flights.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routelake.session import new_run_dir
+from routelake.operators.medians import fold_counts, lower_medians
 
 FEATURES = ("origin_country", "dest_country", "airline", "stops")
 # Finest first; each level's keys contain the next level's keys.
@@ -36,44 +36,16 @@ def training_rows(fact: DataFrame) -> DataFrame:
     )
 
 
-def price_counts(training: DataFrame) -> DataFrame:
-    """Training rows folded to (features, price, count), written once to the shared folder.
-
-    Every level's median is computed from this table, so the flights are read
-    once however many levels there are. It has one row per distinct price of a
-    feature combination, far fewer than the flights.
-    """
-    spark = training.sparkSession
-    path = f"{new_run_dir(spark, 'price-model')}/price_counts"
-    training.groupBy(*FEATURES, "price").agg(F.count(F.lit(1)).alias("cnt")).write.parquet(path)
-    return spark.read.parquet(path)
-
-
-def lower_medians(counts: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Per group of ``keys``: _n (rows) and _m, the ceil(_n/2)-th smallest price (repeats counted).
-
-    The window runs over a group's distinct prices with their counts, not over
-    its rows, so a group holding most flights still fits one task.
-    """
-    per_price = counts.groupBy(*keys, "price").agg(F.sum("cnt").alias("cnt"))
-    upto = Window.partitionBy(*keys).orderBy("price").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy(*keys)
-    ranked = per_price.withColumn("_cum", F.sum("cnt").over(upto)).withColumn("_n", F.sum("cnt").over(whole))
-    return ranked.where(F.col("_cum") >= F.ceil(F.col("_n") / 2)).groupBy(*keys).agg(
-        F.first("_n").alias("_n"), F.min("price").alias("_m")
-    )
-
-
 def fit_predict(training: DataFrame, shrinkage: float = DEFAULT_SHRINKAGE) -> DataFrame:
     """predicted_price for every distinct feature combination of the training rows."""
-    counts = price_counts(training)
-    overall = lower_medians(counts, ()).first()
+    counts = fold_counts(training, FEATURES, "price", "price-model")
+    overall = lower_medians(counts, (), "price").first()
     prior_value = float(overall["_m"]) if overall is not None else 0.0
     parent: DataFrame | None = None
     parent_keys: tuple[str, ...] = ()
     k = F.lit(float(shrinkage))
     for keys in reversed(LEVELS):
-        level = lower_medians(counts, keys)
+        level = lower_medians(counts, keys, "price")
         if parent is None:
             joined, prior = level, F.lit(prior_value)
         else:

@@ -2,7 +2,8 @@
 
 The usual fare is the exact median price of the airport pair when it has at
 least ``min_route_rows`` priced flights, else of the country pair, else of all
-flights. A fare is flagged when it is zero or negative, at least
+flights. The fares are folded once to counts per (route, price), and all three
+medians come from those counts. A fare is flagged when it is zero or negative, at least
 ``factor`` times the usual fare, or at most the usual fare divided by ``factor``.
 """
 
@@ -11,22 +12,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routelake.operators.medians import fold_counts, lower_medians
+
 DEFAULT_FACTOR = 20.0
 DEFAULT_MIN_ROUTE_ROWS = 20
-_MEDIAN = "percentile_disc(0.5) WITHIN GROUP (ORDER BY price)"
+_KEYS = ("origin_iata", "dest_iata", "origin_country", "dest_country")
 
 
 def price_outlier_flags(
     fact_with_time: DataFrame, factor: float = DEFAULT_FACTOR, min_route_rows: int = DEFAULT_MIN_ROUTE_ROWS
 ) -> DataFrame:
     priced = fact_with_time.where(F.col("price").isNotNull())
-    routes = priced.groupBy("origin_iata", "dest_iata").agg(
-        F.count(F.lit(1)).alias("_rn"), F.expr(_MEDIAN).alias("_rm")
-    )
-    pairs = priced.groupBy("origin_country", "dest_country").agg(
-        F.count(F.lit(1)).alias("_cn"), F.expr(_MEDIAN).alias("_cm")
-    )
-    overall = priced.agg(F.expr(_MEDIAN).alias("m")).first()["m"]
+    counts = fold_counts(priced, _KEYS, "price", "fare-outliers")
+    routes = lower_medians(counts, ("origin_iata", "dest_iata"), "price").select(
+        "origin_iata", "dest_iata", F.col("_n").alias("_rn"), F.col("_m").alias("_rm"))
+    pairs = lower_medians(counts, ("origin_country", "dest_country"), "price").select(
+        "origin_country", "dest_country", F.col("_n").alias("_cn"), F.col("_m").alias("_cm"))
+    overall_row = lower_medians(counts, (), "price").first()
+    overall = overall_row["_m"] if overall_row is not None else None
     usual = F.coalesce(
         F.when(F.col("_rn") >= min_route_rows, F.col("_rm")),
         F.when(F.col("_cn") >= min_route_rows, F.col("_cm")),
