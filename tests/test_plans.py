@@ -59,3 +59,16 @@ def test_origin_selector_filters_the_airport_side(spark, sf001):
     broadcast_part = plan[plan.index("BroadcastExchange"):]
     assert re.search(r"Filter \(?\(?coalesce\(Country#\d+, unknown\) = Torrel", broadcast_part) or "Torrel" in broadcast_part
     assert "Filter" not in plan[: plan.index("BroadcastHashJoin")]
+
+
+def test_partitioned_fact_prunes_by_origin_country(spark, sf001, scratch):
+    from routelake.plans.tables import publish_fact
+    from routelake.sinks.lake import create_run_database
+    db = create_run_database(spark, f"{scratch}/warehouse")
+    name = publish_fact(spark, tables.flights(spark, sf001), tables.airports(spark, sf001), f"{db}.fact",
+                        partition_by=("origin_country",))
+    fact = spark.table(name)
+    picked = reports.flights_between_countries(fact, ["Torrel"])
+    assert re.search(r"PartitionFilters: \[[^\]]*origin_country", _plan(picked))
+    full = build_fact(tables.flights(spark, sf001), tables.airports(spark, sf001))
+    assert sorted(picked.collect()) == sorted(reports.flights_between_countries(full, ["Torrel"]).collect())
