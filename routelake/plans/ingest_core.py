@@ -89,6 +89,16 @@ class IngestRun:
     tables: list[SourceTable] = field(default_factory=list)
     rejected: DataFrame | None = None
     fill_text: bool = True
+    # Whether the per-source table (one row per file) fits the broadcast budget; measured once,
+    # it bounds every slice of it that is joined to the staged records.
+    sources_small: bool | None = None
+
+    def _sources_fit(self) -> bool:
+        if self.sources_small is None:
+            self.sources_small = measure(
+                self.sources.select("path", MEMBER_KEY, "table_key", "types")
+            ).fits(DEFAULT_BROADCAST_BYTES)
+        return self.sources_small
 
     def typed_records(self, sig: str) -> DataFrame:
         """Typed, cleaned data records of the accepted sources of one signature, with path,
@@ -98,8 +108,7 @@ class IngestRun:
             F.col("path").alias("_p"), F.col(MEMBER_KEY).alias("_mk"), "table_key"
         )
         data = with_member_key(self.staged.where(F.col("record_no") > 0))
-        small = measure(members).fits(DEFAULT_BROADCAST_BYTES)
-        joined = join_dimension(data, members, ["path", MEMBER_KEY], ["_p", "_mk"], small)
+        joined = join_dimension(data, members, ["path", MEMBER_KEY], ["_p", "_mk"], self._sources_fit())
         cols = [
             typed_value(i, t, self.fill_text).alias(n) for i, (n, t) in enumerate(zip(signature.names, signature.types))
         ]
@@ -115,8 +124,7 @@ class IngestRun:
             F.col("path").alias("_p"), F.col(MEMBER_KEY).alias("_mk"), "types"
         )
         data = with_member_key(self.staged.where(F.col("record_no") > 0))
-        small = measure(accepted).fits(DEFAULT_BROADCAST_BYTES)
-        joined = join_dimension(data, accepted, ["path", MEMBER_KEY], ["_p", "_mk"], small)
+        joined = join_dimension(data, accepted, ["path", MEMBER_KEY], ["_p", "_mk"], self._sources_fit())
         return joined.select("path", "member", *[value_by_name(n, k).alias(n) for n, k in targets])
 
 
@@ -210,6 +218,7 @@ def ingest_sources(
         by_sig[r["sig"]].append(t)
         run.tables.append(t)
 
+    run._sources_fit()
     # Signatures are independent write jobs; submitting them together keeps the cluster busy.
     _in_parallel([lambda s=sig, g=signature: _write_signature(spark, run, s, g, by_sig[s]) for sig, signature in run.signatures.items()])
     if register:
