@@ -17,6 +17,7 @@ from routelake.session import new_run_dir
 from routelake.sinks.lake import create_run_database, publish_table, quote
 from routelake.sources import landing as lf
 from routelake.sources import tables
+from routelake.sources.csv_records import RECORD_SCHEMA, csv_records
 
 AIRPORT_FILE_NAMES = ("AirPorts.csv", "Airports.csv")
 FLIGHT_FILE_NAME = "Flights(2).csv"
@@ -169,7 +170,9 @@ def resumable_landing_ingest(
     Progress lives in ``<state_dir>/done``: after a batch's tables are written
     and registered, its files are appended there, so a restart skips them.
     A batch cut short is redone on restart; its tables are rewritten with
-    dynamic partition overwrite, so nothing doubles. Empty files, files with a
+    dynamic partition overwrite, so nothing doubles. The pending files are
+    decoded in one pass and staged by batch, so file contents are read once
+    per start however many batches there are. Empty files, files with a
     long row and files whose table name is empty or collides in their folder are
     skipped and logged. ``max_batches`` stops after that many batches (to
     resume later). Returns one row per written table: folder, table_name, n_rows.
@@ -181,17 +184,26 @@ def resumable_landing_ingest(
     done = _done_log(spark, state_dir)
     pending = loose.join(done.select("path"), "path", "left_anti")
     n_pending = pending.count()
+    if n_pending == 0:
+        return _written_tables(spark, state_dir)
     n_batches = max(1, -(-n_pending // files_per_batch))
-    # Files of one delivery folder share a batch.
-    batch_of = F.pmod(F.xxhash64(F.substring_index(F.col("path"), "/", 2)), F.lit(n_batches))
-    for i, b in enumerate(range(n_batches) if n_pending else []):
+    # Files of one delivery folder share a batch. All pending files are decoded
+    # in one pass, staged by batch, so each batch reads only its own records.
+    batch_of = F.pmod(F.xxhash64(F.substring_index(F.col("path"), "/", 2)), F.lit(n_batches)).cast("int")
+    run_id = uuid.uuid4().hex[:12]
+    staged_dir = f"{state_dir}/staged/{run_id}"
+    csv_records(pending).withColumn("batch", batch_of).write.partitionBy("batch").parquet(staged_dir)
+    staged_schema = T.StructType(RECORD_SCHEMA.fields + [T.StructField("batch", T.IntegerType())])
+    staged = spark.read.schema(staged_schema).parquet(staged_dir)
+    paths = pending.select("path", batch_of.alias("batch"))
+    for i, b in enumerate(range(n_batches)):
         if max_batches is not None and i >= max_batches:
             break
-        files = pending.where(batch_of == b)
-        batch_id = uuid.uuid4().hex[:12]
+        batch_id = f"{run_id}-{b}"
         run = ingest_sources(
-            spark, files, f"{state_dir}/batches/{batch_id}", db, infer_types=True,
-            colliding=colliding, lake_dir=state_dir,
+            spark, paths.where(F.col("batch") == b).drop("batch"), f"{state_dir}/batches/{batch_id}", db,
+            infer_types=True, colliding=colliding, lake_dir=state_dir,
+            records=staged.where(F.col("batch") == b).drop("batch"),
         )
         ok = run.sources.select(
             "path", "folder", "table_name", "table_key", F.col("n_data").cast("bigint").alias("n_rows"), "status"
@@ -202,6 +214,10 @@ def resumable_landing_ingest(
             F.lit(0).cast("bigint").alias("n_rows"), F.col("reason").alias("status"),
         )
         ok.unionByName(skipped).withColumn("batch", F.lit(batch_id)).write.mode("append").parquet(f"{state_dir}/done")
+    return _written_tables(spark, state_dir)
+
+
+def _written_tables(spark: SparkSession, state_dir: str) -> DataFrame:
     log = _done_log(spark, state_dir).where(F.col("status") == "ok")
     return log.groupBy("folder", "table_name").agg(F.max("n_rows").alias("n_rows"))
 

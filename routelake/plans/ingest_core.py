@@ -171,6 +171,7 @@ def ingest_sources(
     register: bool = True,
     lake_dir: str | None = None,
     rejected_table: str | None = None,
+    records: DataFrame | None = None,
 ) -> IngestRun:
     """Decode, profile, type, write and register every CSV source among ``files``.
 
@@ -179,11 +180,16 @@ def ingest_sources(
     Tables land in ``<lake_dir>/lake`` and ``<lake_dir>/native`` (``lake_dir``
     defaults to ``run_dir``, which also holds the staged records); catalog
     tables go to ``database`` as ``<table_key>_external`` and ``<table_key>``;
-    rejected sources are written to ``rejected_table`` when given.
+    rejected sources are written to ``rejected_table`` when given. ``records``
+    may pass already staged records of ``files`` (then ``files`` needs only
+    its path column).
     """
-    staged_dir = f"{run_dir}/staged_records"
-    csv_records(files).write.mode("overwrite").parquet(staged_dir)
-    staged = spark.read.parquet(staged_dir)
+    if records is None:
+        staged_dir = f"{run_dir}/staged_records"
+        csv_records(files).write.mode("overwrite").parquet(staged_dir)
+        staged = spark.read.parquet(staged_dir)
+    else:
+        staged = records
 
     prof = source_types(staged, infer_types)
     prof = source_names(prof, colliding)

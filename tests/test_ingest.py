@@ -148,3 +148,10 @@ def test_batch_written_but_not_logged_is_replaced(spark):
     out = ingest.resumable_landing_ingest(spark, files, state).collect()
     assert [(r.table_name, r.n_rows) for r in out] == [("Flights2", 12)]
     assert spark.table(f"{db}.d1_Flights2").count() == 12
+
+
+def test_restart_with_only_empty_files(spark):
+    state = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/state"
+    files = listing(spark, {"landing/d1/empty.csv": b""})
+    assert ingest.resumable_landing_ingest(spark, files, state).count() == 0
+    assert ingest.resumable_landing_ingest(spark, files, state).count() == 0
