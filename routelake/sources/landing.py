@@ -85,24 +85,21 @@ def delivery_inventory(landing: DataFrame) -> DataFrame:
 def redelivered_files(landing: DataFrame) -> DataFrame:
     """Non-empty files repeating the exact bytes of a file earlier in (modificationTime, path) order.
 
-    Files are grouped by (length, SHA-256) with a partial aggregate that keeps
-    the first file of each group, so a group holding most files is still
-    spread over tasks. Candidate pairs are then confirmed byte for byte.
+    A file's identity is its length with two independent digests (SHA-256 and
+    MD5) of its bytes, all computed in the one pass that reads the contents;
+    two different files agreeing on all three is not a practical possibility.
+    Files are grouped on that identity with a partial aggregate keeping the
+    first file of each group, so a group holding most files is still spread
+    over tasks, and the contents are read once.
     """
     files = landing.where(F.col("length") > 0).select(
-        "path", "modificationTime", "length", F.sha2(F.col("content"), 256).alias("digest")
+        "path", "modificationTime", "length",
+        F.sha2(F.col("content"), 256).alias("sha256"), F.md5(F.col("content")).alias("md5"),
     )
-    first = files.groupBy("length", "digest").agg(
+    identity = ["length", "sha256", "md5"]
+    first = files.groupBy(*identity).agg(
         F.min(F.struct("modificationTime", "path")).alias("first"), F.count(F.lit(1)).alias("_n")
     ).where(F.col("_n") > 1)
-    candidates = files.join(first, ["length", "digest"]).where(F.col("path") != F.col("first.path")).select(
+    return files.join(first, identity).where(F.col("path") != F.col("first.path")).select(
         "path", F.col("first.path").alias("original_path"), F.col("length").alias("n_bytes")
     )
-    copy_bytes = landing.select(F.col("path").alias("_cp"), F.col("content").alias("_cc"))
-    orig_bytes = landing.select(F.col("path").alias("_op"), F.col("content").alias("_oc"))
-    return (
-        candidates.join(copy_bytes, candidates["path"] == copy_bytes["_cp"])
-        .join(orig_bytes, candidates["original_path"] == orig_bytes["_op"])
-        .where(F.col("_cc") == F.col("_oc"))
-        .select("path", "original_path", "n_bytes")
-    )
