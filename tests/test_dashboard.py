@@ -58,3 +58,18 @@ def test_dashboard_one_pass_matches_reports(spark, sf001):
     assert sorted(q5.collect()) == sorted(reports.price_by_country(fact).collect())
     q2 = board.where("question = 'airline_popularity'").select("airline", "n_flights")
     assert sorted(q2.collect()) == sorted(reports.airline_popularity(fact).collect())
+
+
+def test_dashboard_for_chosen_countries(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from routelake.operators import reports
+    fact = dashboard.fact_rows(spark, sf001)
+    top = reports.departures_by_country(fact).orderBy(F.desc("n_flights")).first()["origin_country"]
+    board = reports.origin_country_dashboard(fact, [top]).cache()
+    assert {r.origin_country for r in board.where("question = 'flights_between_countries'").collect()} == {top}
+    picked = reports.origin_filter(fact, [top])
+    for question in ("flights_between_countries", "airline_popularity", "departures_by_airport",
+                     "landings_and_prices_by_country"):
+        total = board.where(F.col("question") == question).agg(F.sum("n_flights")).first()[0]
+        assert total == picked.count()
