@@ -63,9 +63,23 @@ def build_fact(
     dims = fill_unknown(dims)
     facts_in = fill_unknown(facts_in.select("Flight", "Orgin", "Dept", "Stops", "Price", *extra_cols))
 
-    small = measure(dims).fits(broadcast_bytes)
-    joined = join_dimension(facts_in, airport_role(dims, "origin"), "Orgin", "origin_iata", small)
-    joined = join_dimension(joined, airport_role(dims, "dest"), "Dept", "dest_iata", small)
+    if measure(dims).fits(broadcast_bytes):
+        # Both roles join the same broadcast airports under two aliases, so when they use the
+        # same columns Spark ships the dimension once and reuses it for the second join.
+        origin, dest = F.broadcast(dims.alias("_origin")), F.broadcast(dims.alias("_dest"))
+        joined = facts_in.join(origin, F.col("Orgin") == F.col("_origin.iata")).join(
+            dest, F.col("Dept") == F.col("_dest.iata")
+        )
+        return joined.select(
+            F.col("Flight").alias("flight"),
+            *[F.col(f"_origin.{src}").alias(f"origin_{dst}") for src, dst in _ROLE_COLUMNS],
+            *[F.col(f"_dest.{src}").alias(f"dest_{dst}") for src, dst in _ROLE_COLUMNS],
+            F.col("Stops").alias("stops"),
+            F.col("Price").alias("price"),
+            *[F.col(c).alias(c.lower()) for c in extra_cols],
+        )
+    joined = join_dimension(facts_in, airport_role(dims, "origin"), "Orgin", "origin_iata", False)
+    joined = join_dimension(joined, airport_role(dims, "dest"), "Dept", "dest_iata", False)
     return joined.select(
         F.col("Flight").alias("flight"),
         *FACT_COLUMNS[1:11],
