@@ -81,9 +81,9 @@ def components(links: DataFrame) -> DataFrame:
     now = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct().checkpoint()
     before, after = None, state(now)
     while after != before:
-        both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        both = now.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("p")).select("p.*")
         large = towards_least(both, "b > a").select("p.*").where("a > b").distinct()
         now = towards_least(large, "true").select("p.*").where("a > b").distinct().checkpoint()
         before, after = after, state(now)
-    stars = now.select(F.col("a").alias("node"), F.col("b").alias("component"))
-    return stars.unionByName(now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+    ends = F.array(*[F.struct(F.col(end).alias("node"), F.col("b").alias("component")) for end in ("a", "b")])
+    return now.select(F.explode(ends).alias("p")).select("p.*").distinct()

@@ -15,13 +15,14 @@ from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
 
-import pandas as pd
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 4096
+PLACES = ("sequence_id", "slot", "start", "length")
 
 
 def best_fit(sizes: list[int], sources: list, groups: list, capacity: int) -> list[int]:
@@ -88,47 +89,52 @@ def pack_documents(
     partitions = max(1, -(-docs.count() // (8 * window)))
     dealt = rows.repartition(partitions, spread).sortWithinPartitions(spread, "id", "size", "source", "copies")
 
-    def place(frame: pd.DataFrame, first: int) -> tuple[pd.DataFrame, int]:
-        full = (frame["size"] // capacity).where(frame["size"] % capacity != 0, frame["size"] // capacity - 1).clip(lower=0)
-        rest = frame["size"] - full * capacity
-        number = best_fit(rest.tolist(), frame["source"].tolist(), frame["copies"].tolist(), capacity)
-        parts = pd.DataFrame({"id": frame["id"], "sequence_id": number, "start": full * capacity, "length": rest})
-        parts["slot"] = parts.groupby("sequence_id").cumcount()
-        used = max(number) + 1
-        cut = frame.loc[frame.index.repeat(full), ["id"]]
-        cut["start"] = cut.groupby(level=0).cumcount() * capacity
-        cut = cut.assign(length=capacity, slot=0, sequence_id=range(used, used + len(cut)))
-        parts = pd.concat([parts, cut], ignore_index=True)
-        parts["sequence_id"] += first
-        return parts, first + used + len(cut)
+    def place(sizes: np.ndarray, sources: list, groups: list) -> tuple[np.ndarray, ...]:
+        """The row of each part, then its sequence, slot, start and length, and the number of sequences."""
+        full = np.maximum(sizes - 1, 0) // capacity
+        rest = np.array(best_fit((sizes - full * capacity).tolist(), sources, groups, capacity))
+        used = rest.max() + 1
+        order = np.argsort(rest, kind="stable")
+        slot = np.empty(len(rest), np.int64)
+        slot[order] = np.arange(len(rest)) - np.searchsorted(rest[order], rest[order])
+        cut = np.repeat(np.arange(len(sizes)), full)
+        start = (np.arange(len(cut)) - np.searchsorted(cut, cut)) * capacity
+        row = np.concatenate([np.arange(len(sizes)), cut])
+        return (
+            row,
+            np.concatenate([rest, used + np.arange(len(cut))]),
+            np.concatenate([slot, np.zeros(len(cut), np.int64)]),
+            np.concatenate([full * capacity, start]),
+            np.concatenate([sizes - full * capacity, np.full(len(cut), capacity)]),
+            used + len(cut),
+        )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, held = TaskContext.get().partitionId() << 40, []
+        first = TaskContext.get().partitionId() << 40
+        held: list[pa.RecordBatch] = []
+        n_held = 0
 
         def packed() -> pa.RecordBatch:
             nonlocal first
-            frame = pa.Table.from_batches(held).to_pandas(types_mapper=pd.ArrowDtype).astype({"size": "int64"})
-            frame = frame.astype({"source": object, "copies": object}).where(frame.notna(), None)
-            parts, first = place(frame.astype({"size": "int64"}), first)
-            kind = held[0].schema.field("id").type
-            columns = [pa.array(parts["id"].tolist(), kind), *(pa.array(parts[c].tolist(), pa.int64()) for c in PLACES)]
+            rows = pa.Table.from_batches(held).combine_chunks()
+            row, sequence, slot, start, length, used = place(rows["size"].to_numpy(), rows["source"].to_pylist(), rows["copies"].to_pylist())
+            ids = rows["id"].combine_chunks().take(pa.array(row))
+            columns = [ids, *(pa.array(c, pa.int64()) for c in (first + sequence, slot, start, length))]
+            first += used
             return pa.RecordBatch.from_arrays(columns, names=[id_col, *PLACES])
 
-        rows_held = 0
         for batch in batches:
             while batch.num_rows:
-                part = batch.slice(0, window - rows_held)
+                part = batch.slice(0, window - n_held)
                 held.append(part)
-                rows_held += part.num_rows
+                n_held += part.num_rows
                 batch = batch.slice(part.num_rows)
-                if rows_held == window:
+                if n_held == window:
                     yield packed()
-                    held, rows_held = [], 0
+                    held, n_held = [], 0
         if held:
             yield packed()
 
     kind = docs.schema[id_col].dataType.simpleString()
     return dealt.mapInArrow(run, f"`{id_col}` {kind}, " + ", ".join(f"{c} long" for c in PLACES))
 
-
-PLACES = ("sequence_id", "slot", "start", "length")

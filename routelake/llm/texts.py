@@ -42,7 +42,8 @@ def map_texts(
     named in ``also``, which must be in ``keep``. Other columns of ``docs`` are not read,
     so their names cannot clash with the new ones.
     """
-    rows = docs.select(*[F.col(f"`{c}`") for c in keep], F.col(f"`{text}`").cast("binary"))
+    kept = [F.col(f"`{c}`").alias(f"kept{i}") for i, c in enumerate(keep)]
+    rows = docs.select(*kept, F.col(f"`{text}`").cast("binary").alias("text"))
     schema = T.StructType([docs.schema[c] for c in keep] + [T.StructField(n, t) for n, t in fields])
     names = schema.names
 
