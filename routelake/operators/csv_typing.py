@@ -113,28 +113,24 @@ def typed_value(position0: int, inferred_type: str, fill_text: bool = True) -> C
 def value_by_name(name: str, kind: str) -> Column:
     """A record's value for header column ``name``, converted to ``kind``.
 
-    Needs the record's ``header`` and ``fields`` and its source's inferred
-    ``types`` (aligned with the header), so files with different layouts are
-    projected in one pass. Kinds: 'text' (typed value as text, missing text
+    Needs the record's ``header`` and ``fields``; files with different layouts are
+    projected in one pass. Kinds: 'text' (the field as written, missing text
     'unknown', null when the source lacks the column), 'filled_text' (also
     'unknown' when the column is absent), 'double' and 'bigint' (parsed
-    numbers, null when missing or not a number).
+    numbers, null when missing or not a number). Text never passes through the
+    inferred type, so a code like '007' stays as it is.
     """
     pos = F.array_position(F.col("header"), F.lit(name))
     raw = F.when(pos > 0, null_if_missing(F.get(F.col("fields"), (pos - 1).cast("int"))))
-    t = F.get(F.col("types"), (pos - 1).cast("int"))
-    if kind in ("text", "filled_text"):
-        text = (
-            F.when(t == "string", F.coalesce(raw, F.lit(UNKNOWN)))
-            .when(t == "bigint", raw.try_cast("bigint").cast("string"))
-            .when(t == "double", raw.try_cast("double").cast("string"))
-            .when(t == "boolean", (F.lower(raw) == F.lit("true")).cast("string"))
-        )
-        return F.coalesce(text, F.lit(UNKNOWN)) if kind == "filled_text" else text
+    if kind == "filled_text":
+        return F.coalesce(raw, F.lit(UNKNOWN))
+    if kind == "text":
+        return F.when(pos > 0, F.coalesce(raw, F.lit(UNKNOWN)))
+    number = F.when(raw.rlike(DECIMAL_PATTERN), raw.try_cast("double"))
     if kind == "double":
-        return raw.try_cast("double")
-    if kind == "bigint":
-        return raw.try_cast("double").try_cast("bigint")
+        return number
+    if kind == "bigint":  # integers directly, so that large ones keep all digits
+        return F.coalesce(F.when(raw.rlike(INTEGER_PATTERN), raw.try_cast("bigint")), number.try_cast("bigint"))
     raise ValueError(f"unknown kind {kind!r}")
 
 

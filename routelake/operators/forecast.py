@@ -1,7 +1,7 @@
-"""Next month's flights per country pair from a least-squares trend over the recent months.
+"""Next month's flights per country pair from a least-squares trend over all months.
 
 Monthly counts come from one group-by. Months without flights count as zero
-without materialising a calendar grid: the regression sums over the window
+without materialising a calendar grid: the regression sums over the months
 are closed forms in the month index, and only months with flights add to the
 sums of counts.
 """
@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 
 from routelake.functions.timeparts import utc_month
 
-DEFAULT_WINDOW_MONTHS = 12
-
 
 def monthly_pair_counts(fact_with_time: DataFrame) -> DataFrame:
     return (
@@ -24,30 +22,29 @@ def monthly_pair_counts(fact_with_time: DataFrame) -> DataFrame:
     )
 
 
-def forecast_next_month(monthly: DataFrame, window: int = DEFAULT_WINDOW_MONTHS, last_month=None) -> DataFrame:
-    """Per country pair: the trend fitted to the ``window`` months ending at ``last_month`` (default:
-    the latest month with any flight) and its value one month later, never below zero."""
-    if last_month is None:
-        last_month = monthly.agg(F.max("month")).first()[0]
+def forecast_next_month(monthly: DataFrame) -> DataFrame:
+    """Per country pair: the trend fitted to every month from the first to the last one with any
+    flight, and its value one month later, never below zero."""
+    first_month, last_month = monthly.agg(F.min("month"), F.max("month")).first()
     if last_month is None:
         return monthly.sparkSession.createDataFrame(
             [], "origin_country string, dest_country string, forecast_month date, months_with_flights bigint, "
             "last_month_flights bigint, avg_monthly_flights double, trend_per_month double, forecast_flights double"
         )
     end = F.lit(last_month).cast("date")
-    start = F.add_months(end, -(window - 1))
-    t = F.months_between(F.col("month"), start).cast("int")
-    recent = monthly.where((F.col("month") >= start) & (F.col("month") <= end)).withColumn("t", t)
+    window = 12 * (last_month.year - first_month.year) + last_month.month - first_month.month + 1
+    counted = monthly.withColumn("t", F.months_between(F.col("month"), F.lit(first_month).cast("date")).cast("int"))
     n = float(window)
     sum_t = window * (window - 1) / 2.0
     sum_tt = (window - 1) * window * (2 * window - 1) / 6.0
-    sums = recent.groupBy("origin_country", "dest_country").agg(
+    sums = counted.groupBy("origin_country", "dest_country").agg(
         F.sum("n_flights").cast("double").alias("sy"),
         F.sum(F.col("t") * F.col("n_flights")).cast("double").alias("sty"),
         F.count(F.lit(1)).alias("months_with_flights"),
         F.coalesce(F.sum(F.when(F.col("month") == end, F.col("n_flights"))), F.lit(0)).cast("bigint").alias("last_month_flights"),
     )
-    slope = (F.lit(n) * F.col("sty") - F.lit(sum_t) * F.col("sy")) / F.lit(n * sum_tt - sum_t * sum_t)
+    spread = n * sum_tt - sum_t * sum_t  # 0 for a single month, which has no trend
+    slope = (F.lit(n) * F.col("sty") - F.lit(sum_t) * F.col("sy")) / F.lit(spread) if spread else F.lit(0.0)
     intercept = (F.col("sy") - slope * F.lit(sum_t)) / F.lit(n)
     return sums.select(
         "origin_country",

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from routelake.operators.joins import DEFAULT_BROADCAST_BYTES
+from routelake.operators.joins import DEFAULT_BROADCAST_BYTES, measure
 from routelake.operators.lineage import cut_lineage
 
 
@@ -23,15 +23,17 @@ def route_edges(fact: DataFrame) -> DataFrame:
     )
 
 
-# Upper bound on the bytes of one per-node state row (a code, a few numbers and flags).
-NODE_ROW_BYTES = 128
+# Numbers and flags that a per-node state row holds besides the code.
+STATE_BYTES = 64
 
 
 class NodeSide:
-    """Broadcasts per-node state when the node count proves it small, so route lists stay in place."""
+    """Broadcasts per-node state when the measured codes prove it small, so route lists stay in place."""
 
-    def __init__(self, n_nodes: int, budget_bytes: int = DEFAULT_BROADCAST_BYTES):
-        self.small = n_nodes * NODE_ROW_BYTES <= budget_bytes
+    def __init__(self, nodes: DataFrame, budget_bytes: int = DEFAULT_BROADCAST_BYTES):
+        size = measure(nodes.select("id"))
+        self.rows = size.rows
+        self.small = size.bytes + STATE_BYTES * size.rows <= budget_bytes
 
     def __call__(self, df: DataFrame) -> DataFrame:
         return F.broadcast(df) if self.small else df
@@ -49,54 +51,57 @@ def busiest_origin(edges: DataFrame) -> str | None:
     return None if row is None else row["src"]
 
 
-def connected_groups(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """Undirected components by min-label propagation: iata, group_id (smallest code), group_size."""
+def connected_groups(edges: DataFrame) -> DataFrame:
+    """Undirected components: iata, group_id (smallest code), group_size.
+
+    Every node points at a smaller or equal code of its group. Each round it
+    takes the least code that its neighbours' pointers lead to, passes it on to
+    the node it pointed at, and skips ahead along its own pointer, so the
+    rounds grow with the logarithm of the longest path. It ends when nothing
+    changes.
+    """
     pairs = edges.select("src", "dst").where(F.col("src") != F.col("dst"))
-    links = pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    links = cut_lineage(links)
+    links = cut_lineage(pairs.union(pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct())
     labels = cut_lineage(route_nodes(edges).select("id", F.col("id").alias("label")))
-    node_side = NodeSide(labels.count())
-    changed = labels
-    for _ in range(max_rounds):
-        offers = links.join(node_side(changed), changed["id"] == links["src"]).select(F.col("dst").alias("id"), "label")
-        best = offers.groupBy("id").agg(F.min("label").alias("offer"))
-        joined = labels.join(node_side(best), "id", "left")
-        improved = F.col("offer").isNotNull() & (F.col("offer") < F.col("label"))
-        new_labels = cut_lineage(joined.select("id", F.when(improved, F.col("offer")).otherwise(F.col("label")).alias("label"), improved.alias("_moved")))
-        changed = new_labels.where("_moved").select("id", "label")
-        labels = new_labels.select("id", "label")
-        if changed.isEmpty():
-            break
+    node_side = NodeSide(labels)
+    moved = True
+    while moved:
+        ahead = labels.select(F.col("id").alias("_at"), F.col("label").alias("ahead"))
+        state = cut_lineage(labels.join(node_side(ahead), F.col("label") == F.col("_at")).select("id", "label", "ahead"))
+        near = state.select(F.col("id").alias("_near"), F.col("ahead").alias("near"))
+        offers = links.join(node_side(near), F.col("dst") == F.col("_near")).groupBy("src").agg(F.min("near").alias("offer"))
+        met = cut_lineage(state.join(node_side(offers), F.col("id") == F.col("src"), "left").select("id", "label", "ahead", "offer"))
+        passed = met.where("offer is not null").groupBy(F.col("label").alias("_to")).agg(F.min("offer").alias("passed"))
+        least = F.least("label", "ahead", "offer", "passed")
+        state = cut_lineage(
+            met.join(node_side(passed), F.col("id") == F.col("_to"), "left").select("id", least.alias("label"), (least < F.col("label")).alias("_moved"))
+        )
+        moved = not state.where("_moved").isEmpty()
+        labels = state.select("id", "label")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(F.col("id").alias("iata"), F.col("label").alias("group_id"), "group_size")
 
 
-def fewest_legs(edges: DataFrame, start: str, max_rounds: int = 10_000) -> DataFrame:
+def fewest_legs(edges: DataFrame, start: str) -> DataFrame:
     """Breadth-first levels from ``start`` along directed routes: iata, legs (0 for start).
 
-    Each level is checkpointed once; the visited set is the union of the levels.
+    One checkpointed table holds every airport reached so far; the last level
+    is a filter on it. It ends when a level adds no airport.
     """
     hops = edges.select("src", "dst")
-    node_side = NodeSide(route_nodes(edges).count())
-    frontier = cut_lineage(route_nodes(edges).where(F.col("id") == start).select("id", F.lit(0).alias("legs")))
-    levels = [frontier]
-    for level in range(1, max_rounds + 1):
-        visited = levels[0]
-        for earlier in levels[1:]:
-            visited = visited.unionByName(earlier)
-        nxt = hops.join(node_side(frontier), frontier["id"] == hops["src"]).select(F.col("dst").alias("id")).distinct()
-        nxt = cut_lineage(nxt.join(node_side(visited), "id", "left_anti").select("id", F.lit(level).alias("legs")))
-        if nxt.isEmpty():
-            break
-        levels.append(nxt)
-        frontier = nxt
-    reached = levels[0]
-    for more in levels[1:]:
-        reached = reached.unionByName(more)
+    nodes = route_nodes(edges)
+    node_side = NodeSide(nodes)
+    reached = cut_lineage(nodes.where(F.col("id") == start).select("id", F.lit(0).alias("legs")))
+    level = 0
+    while not reached.where(F.col("legs") == level).isEmpty():
+        last = reached.where(F.col("legs") == level).select(F.col("id").alias("_from"))
+        level += 1
+        found = hops.join(node_side(last), F.col("src") == F.col("_from")).select(F.col("dst").alias("id"), F.lit(level).alias("legs"))
+        reached = cut_lineage(found.unionByName(reached).groupBy("id").agg(F.min("legs").alias("legs")))
     return reached.select(F.col("id").alias("iata"), F.col("legs").cast("int").alias("legs"))
 
 
-def cheapest_fares(edges: DataFrame, start: str, max_rounds: int | None = None) -> DataFrame:
+def cheapest_fares(edges: DataFrame, start: str) -> DataFrame:
     """Least total fare from ``start`` (Bellman-Ford over (fare, legs) pairs): iata, fare, legs.
 
     An edge costs its least non-null price; edges without any price are not
@@ -107,10 +112,8 @@ def cheapest_fares(edges: DataFrame, start: str, max_rounds: int | None = None)
     nodes = route_nodes(edges)
     best = cut_lineage(nodes.where(F.col("id") == start).select("id", F.lit(0).cast("bigint").alias("fare"), F.lit(0).alias("legs")))
     frontier = best
-    n_nodes = nodes.count()
-    node_side = NodeSide(n_nodes)
-    rounds = max_rounds if max_rounds is not None else n_nodes
-    for _ in range(max(rounds, 1)):
+    node_side = NodeSide(nodes)
+    for _ in range(max(node_side.rows, 1)):  # a cheapest path visits no airport twice
         offers = usable.join(node_side(frontier), frontier["id"] == usable["src"]).select(
             F.col("dst").alias("id"), (F.col("fare") + F.col("cost")).alias("fare"), (F.col("legs") + 1).alias("legs")
         )
@@ -133,24 +136,22 @@ def cheapest_fares(edges: DataFrame, start: str, max_rounds: int | None = None)
     return best.select(F.col("id").alias("iata"), "fare", F.col("legs").cast("int").alias("legs"))
 
 
-def airport_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_rounds: int = 500
-) -> DataFrame:
+def airport_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Weighted PageRank: follow an out-edge in proportion to its weight with probability ``damping``,
-    else jump uniformly; nodes without out-edges jump uniformly. Iterates until the L1 change is below
-    ``tolerance``. Output: iata, rank (ranks sum to 1).
+    else jump uniformly; nodes without out-edges jump uniformly. Iterates until the L1 change, which
+    shrinks by ``damping`` each time, is below ``tolerance``. Output: iata, rank (ranks sum to 1).
     """
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     links = cut_lineage(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p")))
     ids = route_nodes(edges)
     nodes = ids.join(out_w, ids["id"] == out_w["src"], "left").select("id", F.col("out_w").isNotNull().alias("has_out"))
-    n = nodes.count()
+    node_side = NodeSide(nodes)
+    n = node_side.rows
     if n == 0:
         return nodes.select(F.col("id").alias("iata"), F.lit(0.0).alias("rank"))
-    node_side = NodeSide(n)
     state = cut_lineage(nodes.withColumn("rank", F.lit(1.0 / n)))
     flowing = state.where("has_out").agg(F.sum("rank")).first()[0] or 0.0
-    for _ in range(max_rounds):
+    while True:
         inflow = links.join(node_side(state), state["id"] == links["src"]).groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("p")).alias("inflow")
         )

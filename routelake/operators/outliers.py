@@ -1,8 +1,8 @@
 """Flag implausible fares: zero prices and prices far from the usual fare of their route.
 
-The usual fare is the exact median price of the airport pair when it has at
-least ``min_route_rows`` priced flights, else of the country pair, else of all
-flights. The fares are folded once to counts per (route, price), and all three
+The usual fare blends the exact median prices of the airport pair, the country
+pair and all flights: a median of n fares counts n against ``weight`` for the
+wider one, so a route's own fares gain weight evenly as they grow in number. The fares are folded once to counts per (route, price), and all three
 medians come from those counts. A fare is flagged when it is zero or negative, at least
 ``factor`` times the usual fare, or at most the usual fare divided by ``factor``.
 """
@@ -12,36 +12,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from routelake.operators.joins import DEFAULT_BROADCAST_BYTES, join_dimension, measure
+from routelake.operators.lineage import cut_lineage
 from routelake.operators.medians import fold_counts, lower_medians
 
 DEFAULT_FACTOR = 20.0
-DEFAULT_MIN_ROUTE_ROWS = 20
+DEFAULT_WEIGHT = 5.0
 _KEYS = ("origin_iata", "dest_iata", "origin_country", "dest_country")
 
 
 def price_outlier_flags(
-    fact_with_time: DataFrame, factor: float = DEFAULT_FACTOR, min_route_rows: int = DEFAULT_MIN_ROUTE_ROWS
+    fact_with_time: DataFrame, factor: float = DEFAULT_FACTOR, weight: float = DEFAULT_WEIGHT,
+    broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     priced = fact_with_time.where(F.col("price").isNotNull())
     counts = fold_counts(priced, _KEYS, "price", "fare-outliers")
-    routes = lower_medians(counts, ("origin_iata", "dest_iata"), "price").select(
-        "origin_iata", "dest_iata", F.col("_n").alias("_rn"), F.col("_m").alias("_rm"))
-    pairs = lower_medians(counts, ("origin_country", "dest_country"), "price").select(
-        "origin_country", "dest_country", F.col("_n").alias("_cn"), F.col("_m").alias("_cm"))
+    routes = cut_lineage(lower_medians(counts, ("origin_iata", "dest_iata"), "price").toDF("_ro", "_rd", "_rn", "_rm"))
+    pairs = cut_lineage(lower_medians(counts, ("origin_country", "dest_country"), "price").toDF("_co", "_cd", "_cn", "_cm"))
     overall_row = lower_medians(counts, (), "price").first()
-    overall = overall_row["_m"] if overall_row is not None else None
-    usual = F.coalesce(
-        F.when(F.col("_rn") >= min_route_rows, F.col("_rm")),
-        F.when(F.col("_cn") >= min_route_rows, F.col("_cm")),
-        F.lit(float(overall) if overall is not None else 0.0),
-    )
-    # The medians are aggregates: adaptive execution sees their real size after their shuffle and
-    # broadcasts them, or splits a hub route's skewed partition, without a second pass to measure them.
-    judged = (
-        priced.join(routes, ["origin_iata", "dest_iata"])
-        .join(pairs, ["origin_country", "dest_country"])
-        .withColumn("usual_price", usual.cast("double"))
-    )
+    overall = F.lit(float(overall_row["_m"]) if overall_row is not None else 0.0)
+    wide = (F.col("_cn") * F.col("_cm") + weight * overall) / (F.col("_cn") + weight)
+    usual = (F.col("_rn") * F.col("_rm") + weight * wide) / (F.col("_rn") + weight)
+    near = join_dimension(priced, routes, ["origin_iata", "dest_iata"], ["_ro", "_rd"], measure(routes).fits(broadcast_bytes))
+    judged = join_dimension(near, pairs, ["origin_country", "dest_country"], ["_co", "_cd"], measure(pairs).fits(broadcast_bytes))
+    judged = judged.withColumn("usual_price", usual.cast("double"))
     p, u = F.col("price"), F.col("usual_price")
     reason = (
         F.when(p <= 0, "zero_or_negative")

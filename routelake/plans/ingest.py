@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,7 +13,7 @@ from pyspark.sql import types as T
 from routelake.functions.text import file_name_of
 from routelake.operators.fact import FACT_COLUMNS, airport_role
 from routelake.operators.joins import DEFAULT_BROADCAST_BYTES, join_dimension, measure
-from routelake.plans.ingest_core import IngestRun, ingest_sources
+from routelake.plans.ingest_core import NO_READABLE_CSV, IngestRun, ingest_sources
 from routelake.session import new_run_dir
 from routelake.sinks.lake import create_run_database, publish_table, quote
 from routelake.sources import landing as lf
@@ -39,7 +40,7 @@ def _named(listing: DataFrame, names: tuple[str, ...]) -> DataFrame:
 def ingest_airport_files(spark: SparkSession, listing: DataFrame, run_dir: str, database: str) -> IngestRun:
     """Every loose airports CSV as its own cleaned all-text table; rejects go to ``<database>.rejected_files``."""
     return ingest_sources(
-        spark, _named(listing, AIRPORT_FILE_NAMES), run_dir, database, infer_types=False,
+        spark, _named(listing, AIRPORT_FILE_NAMES), run_dir, database, infer_types=False, skip_clashes=False,
         rejected_table=f"{database}.rejected_files",
     )
 
@@ -86,7 +87,8 @@ def archive_fact_rows(run: IngestRun, broadcast_bytes: int = DEFAULT_BROADCAST_B
     )
     judged = members.withColumn("reason", reason)
     usable = judged.where(F.col("reason").isNull()).select(F.col("archive").alias("_ok"))
-    rejected = judged.where(F.col("reason").isNotNull()).select("archive", "reason")
+    unread = run.rejected.where(F.col("reason") == NO_READABLE_CSV).select(F.col("path").alias("archive"), "reason")
+    rejected = judged.where(F.col("reason").isNotNull()).select("archive", "reason").unionByName(unread)
 
     airports = run.rows(AIRPORT_TARGETS).where(F.col("member") == AIRPORT_FILE_NAMES[0])
     airports = airports.select(F.col("path").alias("archive"), "iata", "airport", "City", "State", "Country")
@@ -117,7 +119,7 @@ def archives_to_fact(
     Returns the fact table's name.
     """
     run = ingest_sources(
-        spark, lf.archives(listing), run_dir, database, infer_types=True,
+        spark, lf.archives(listing), run_dir, database, infer_types=True, skip_clashes=False,
         rejected_table=f"{database}.rejected_files",
     )
     fact, rejected = archive_fact_rows(run)
@@ -154,7 +156,10 @@ def _done_log(spark: SparkSession, state_dir: str) -> DataFrame:
     path = f"{state_dir}/done"
     try:
         return spark.read.schema(DONE_SCHEMA).parquet(path)
-    except Exception:  # no batch has finished yet
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        # No batch has finished yet.
         return spark.createDataFrame([], DONE_SCHEMA)
 
 

@@ -42,6 +42,9 @@ from routelake.operators.joins import DEFAULT_BROADCAST_BYTES, join_dimension, m
 from routelake.sinks.lake import external_table, quote
 from routelake.sources.csv_records import csv_records
 
+#: Why an archive that is damaged, or holds no CSV with records, is rejected.
+NO_READABLE_CSV = "no_readable_csv"
+
 # Driver threads submitting independent writes and catalog calls at once.
 PARALLEL_SUBMITTERS = 8
 
@@ -132,13 +135,24 @@ def _clean_folder(folder: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(folder, r"^landing/", ""), "[^A-Za-z0-9_]+", "")
 
 
-def source_names(profiles: DataFrame, colliding: DataFrame | None = None) -> DataFrame:
+def _name_suffix(path: Column, is_member: Column) -> Column:
+    """A short hash of the folder (and archive) where cleaning its name loses something, else nothing.
+
+    'drop-1' and 'drop1', or 'Drop1', thus keep separate tables.
+    """
+    place = F.when(is_member, F.regexp_replace(path, r"\.zip$", "")).otherwise(delivery_folder_of(path))
+    return F.when(place.rlike("[^a-z0-9_/]"), F.concat(F.lit("_"), F.substring(F.sha2(place, 256), 1, 10))).otherwise("")
+
+
+def source_names(profiles: DataFrame, colliding: DataFrame | None = None, skip_clashes: bool = True) -> DataFrame:
     """Add folder, table_name, table_key and bad_name to per-source profiles.
 
     Loose files are named by their first-dot file name; archive members by the
     archive's and the member's names. A name is bad when empty or when another
     source of the same folder (or archive) has it, ignoring case. ``colliding``
     may list loose paths already known to collide (from the full manifest).
+    With ``skip_clashes`` off only empty names are bad, and sources that share a
+    name get distinct table keys.
     """
     p, m = F.col("path"), F.col("member")
     named = profiles.withColumn("folder", delivery_folder_of(p)).withColumn(
@@ -146,13 +160,19 @@ def source_names(profiles: DataFrame, colliding: DataFrame | None = None) -> Dat
     )
     archive_part = F.when(m.isNotNull(), F.concat(table_name_first_dot(file_name_of(p)), F.lit("_"))).otherwise("")
     named = named.withColumn(
-        "table_key", F.concat(_clean_folder(F.col("folder")), F.lit("_"), archive_part, F.col("table_name"))
+        "table_key",
+        F.concat(_clean_folder(F.col("folder")), _name_suffix(p, m.isNotNull()), F.lit("_"), archive_part, F.col("table_name")),
     )
     scope = F.when(m.isNotNull(), p).otherwise(F.col("folder"))
     named = named.withColumn("_scope", scope).withColumn("_lname", F.lower("table_name"))
     counts = named.groupBy("_scope", "_lname").agg(F.count(F.lit(1)).alias("_same"))
     named = named.join(counts, ["_scope", "_lname"])
-    bad = (F.col("table_name") == "") | (F.col("_same") > 1)
+    bad = F.col("table_name") == ""
+    if skip_clashes:
+        bad = bad | (F.col("_same") > 1)
+    else:
+        own = F.substring(F.sha2(F.coalesce(m, file_name_of(p)), 256), 1, 10)
+        named = named.withColumn("table_key", F.when(F.col("_same") > 1, F.concat("table_key", F.lit("_"), own)).otherwise(F.col("table_key")))
     if colliding is not None:
         named = named.join(colliding.select(F.col("path").alias("_cp"), F.lit(True).alias("_coll")),
                            F.col("path") == F.col("_cp"), "left")
@@ -172,6 +192,7 @@ def ingest_sources(
     lake_dir: str | None = None,
     rejected_table: str | None = None,
     records: DataFrame | None = None,
+    skip_clashes: bool = True,
 ) -> IngestRun:
     """Decode, profile, type, write and register every CSV source among ``files``.
 
@@ -182,7 +203,7 @@ def ingest_sources(
     tables go to ``database`` as ``<table_key>_external`` and ``<table_key>``;
     rejected sources are written to ``rejected_table`` when given. ``records``
     may pass already staged records of ``files`` (then ``files`` needs only
-    its path column).
+    its path column). See :func:`source_names` for ``skip_clashes``.
     """
     if records is None:
         staged_dir = f"{run_dir}/staged_records"
@@ -192,7 +213,7 @@ def ingest_sources(
         staged = records
 
     prof = source_types(staged, infer_types)
-    prof = source_names(prof, colliding)
+    prof = source_names(prof, colliding, skip_clashes)
     status = (
         F.when(F.col("has_long_row"), "long_row").when(F.col("bad_name"), "bad_name").otherwise("ok")
     )
@@ -203,9 +224,11 @@ def ingest_sources(
     prof.write.mode("overwrite").parquet(sources_dir)
     sources = spark.read.parquet(sources_dir)
 
-    # Empty files decode to no records at all: report them next to the other rejects.
-    empty = files.where(~F.col("path").endswith(".zip")).join(sources.select("path"), "path", "left_anti").select(
-        "path", F.lit(None).cast("string").alias("member"), F.lit("empty").alias("reason")
+    # Empty files and archives without a readable CSV decode to no records at all: report them
+    # next to the other rejects.
+    empty = files.join(sources.select("path"), "path", "left_anti").select(
+        "path", F.lit(None).cast("string").alias("member"),
+        F.when(F.col("path").endswith(".zip"), NO_READABLE_CSV).otherwise("empty").alias("reason"),
     )
     rejected = sources.where(F.col("status") != "ok").select("path", "member", F.col("status").alias("reason"))
     rejected = rejected.unionByName(empty)

@@ -29,7 +29,7 @@ def _new_run(spark: SparkSession, label: str) -> tuple[str, str]:
 def land_flights(spark: SparkSession, flights: DataFrame, lake_uri: str, database: str, table: str = "flights") -> str:
     """Replace the lake copy of the filled flights, re-register ``<table>_external`` over it and
     replace the native ``<table>`` with a full copy. Returns the native table's name."""
-    parquet_sink(fill_unknown(flights), lake_uri)
+    parquet_sink(fill_unknown(flights), lake_uri, f"{database}.{table}_external")
     ext = external_table(spark, f"{database}.{table}_external", lake_uri)
     return materialize_table(spark, ext, f"{database}.{table}")
 

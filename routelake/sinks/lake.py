@@ -31,9 +31,15 @@ def create_run_database(spark: SparkSession, location: str, prefix: str = "route
     return name
 
 
-def parquet_sink(df: DataFrame, uri: str) -> str:
-    """Write ``df`` as Parquet at ``uri``, replacing what was there; returns the uri."""
+def parquet_sink(df: DataFrame, uri: str, table: str | None = None) -> str:
+    """Write ``df`` as Parquet at ``uri``, replacing what was there; returns the uri.
+
+    ``table`` names an external table over ``uri``; if it exists, it is
+    refreshed and shows the new rows at once.
+    """
     df.write.mode("overwrite").parquet(uri)
+    if table is not None and df.sparkSession.catalog.tableExists(table):
+        df.sparkSession.catalog.refreshTable(table)
     return uri
 
 

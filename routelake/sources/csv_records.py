@@ -43,6 +43,7 @@ def _record_decoder(batch_rows: int):
         import io
         import sys
         import zipfile
+        import zlib
 
         import pyarrow as pa
 
@@ -90,7 +91,10 @@ def _record_decoder(batch_rows: int):
                 if path.endswith(".zip"):
                     try:
                         archive = zipfile.ZipFile(io.BytesIO(data))
-                    except zipfile.BadZipFile:
+                        damaged = archive.testzip() is not None
+                    except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError):
+                        damaged = True  # cut off, corrupt, encrypted or of an unknown method
+                    if damaged:
                         continue
                     for info in archive.infolist():
                         name = info.filename

@@ -7,7 +7,9 @@ root's parent, e.g. 'landing/drop_00000001/AirPorts.csv'.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from routelake.functions.text import (
@@ -24,13 +26,20 @@ def read_landing(spark: SparkSession, landing_root: str) -> DataFrame:
 
     binaryFile skips names starting with '_' or '.', like every Hadoop listing.
     """
-    root = landing_root.rstrip("/")
-    parent_len = len(root) - len(root.split("/")[-1])
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
-    rel = F.regexp_replace(F.col("path"), r"^[a-z]+:", "")
-    return listing.select(
-        F.substring(rel, parent_len + 1, 1 << 20).alias("path"), "modificationTime", "length", "content"
-    )
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(landing_root)
+    return listing.select(relative_path(F.col("path"), landing_root).alias("path"), "modificationTime", "length", "content")
+
+
+#: Scheme and authority of a URI, as in 'hdfs://host:8020/landing' or 'file:/landing'.
+URI_START = r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
+
+def relative_path(path: Column, landing_root: str) -> Column:
+    """A listed file's path from the name of the landing root on, with or without a scheme on either."""
+    root = re.sub(URI_START, "", landing_root).strip("/")
+    parent = len(root) - len(root.rsplit("/", 1)[-1])
+    plain = F.regexp_replace(path, URI_START, "")
+    return F.substring(plain, F.instr(plain, f"/{root}/") + 1 + parent, F.length(plain))
 
 
 def loose_csv_files(landing: DataFrame) -> DataFrame:

@@ -59,13 +59,12 @@ def landing_stream(
     return files.select(rel.alias("path"), "modificationTime", "length", "content")
 
 
-def clean_flight_rows(files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def clean_flight_rows(files: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cleaned flight rows of a batch of loose flights CSVs, and the files rejected.
 
-    Types are inferred per file; text nulls become 'unknown'; Stops and Price
+    ``records`` are the decoded records of ``files``. Text nulls become 'unknown'; Stops and Price
     are parsed numbers; a file with a row longer than its header is rejected.
     """
-    records = csv_records(files).persist()
     profiles = source_types(records)
     accepted = profiles.where(~F.col("has_long_row")).select(
         F.col("path").alias("_p"), F.col(MEMBER_KEY).alias("_mk"), "types"
@@ -91,9 +90,13 @@ def landed_flights_stream(
     create_batch_table(spark, rejected_table, REJECTED_SCHEMA)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        rows, rejected = clean_flight_rows(batch)
-        write_batch(rows, batch_id, table)
-        write_batch(rejected, batch_id, rejected_table)
+        records = csv_records(batch).persist()
+        try:
+            rows, rejected = clean_flight_rows(batch, records)
+            write_batch(rows, batch_id, table)
+            write_batch(rejected, batch_id, rejected_table)
+        finally:
+            records.unpersist()
 
     return (
         files.writeStream.foreachBatch(each)

@@ -45,11 +45,11 @@ def test_flight_ingest_brute_force(spark, sf001):
         t = brute.table(recs)
         if t is None:
             continue
-        v, _, n = t
+        (v, _, n), (s, _, _) = t, brute.table(recs, infer_types=False)
         for i in range(n):
-            want[(p, brute.text(v["Flight"][i]), brute.text(v["Orgin"][i]), brute.text(v["Dept"][i]),
+            want[(p, s["Flight"][i], s["Orgin"][i], s["Dept"][i],
                   brute.number(v["Stops"][i]), brute.number(v["Price"][i]),
-                  brute.text(v["Departed"][i]) if "Departed" in v else None)] += 1
+                  s["Departed"][i] if "Departed" in s else None)] += 1
     assert got == want and sum(want.values()) > 0
 
 
@@ -100,7 +100,7 @@ def test_archive_to_fact_brute_force(spark, sf001):
     for p, m, recs in brute.sources(brute.landing_rows(sf001), loose=False):
         per.setdefault(p, {})[m] = recs
     for p, members in per.items():
-        tabs = {m: (brute.table(r) if r else None) for m, r in members.items()}
+        tabs = {m: (brute.table(r, infer_types=False) if r else None) for m, r in members.items()}
         if any(r and tabs[m] is None for m, r in members.items()):
             continue
         if not tabs.get("AirPorts.csv") or not tabs.get("Flights(2).csv"):
@@ -155,3 +155,31 @@ def test_restart_with_only_empty_files(spark):
     files = listing(spark, {"landing/d1/empty.csv": b""})
     assert ingest.resumable_landing_ingest(spark, files, state).count() == 0
     assert ingest.resumable_landing_ingest(spark, files, state).count() == 0
+
+
+def test_numeric_codes_stay_text_and_names_may_clash(spark):
+    """Codes of digits only, and an extra member whose table name equals that of the airports."""
+    run_dir, db = _run(spark)
+    airports = b"iata,airport,City,State,Country\n007,Seven,C,S,X\n7,Other,C,S,Y\n"
+    flights = b"Flight,Orgin,Dept,Stops,Price\n12,007,007,1,90071992547409931\n"
+    good = zip_bytes({"AirPorts.csv": airports, "air-ports.csv": airports, "Flights(2).csv": flights})
+    cut_off = good[: len(good) // 2]
+    corrupt = bytearray(good)
+    corrupt[60] ^= 255
+    files = listing(spark, {
+        "landing/d1/a.zip": good, "landing/d2/a.zip": cut_off, "landing/d3/a.zip": bytes(corrupt),
+        "landing/d4/a.zip": zip_bytes({"notes.txt": b"x"}),
+    })
+    fact = spark.table(ingest.archives_to_fact(spark, files, run_dir, db)).collect()
+    assert [(r.flight, r.origin_iata, r.dest_country, r.price) for r in fact] == [("12", "007", "X", 90071992547409931)]
+    rejected = {(r.archive, r.reason) for r in spark.table(f"{db}.rejected_archives").collect()}
+    assert rejected == {(f"landing/d{i}/a.zip", "no_readable_csv") for i in (2, 3, 4)}
+
+
+def test_airport_files_of_like_names_all_load(spark):
+    run_dir, db = _run(spark)
+    both = {f"landing/{d}/{n}.csv": AIRPORTS_CSV.encode() for d in ("drop-1", "drop1", "Drop1") for n in ("AirPorts", "Airports")}
+    run = ingest.ingest_airport_files(spark, listing(spark, both), run_dir, db)
+    assert {r.path for r in run.rows(ingest.AIRPORT_TARGETS).collect()} == set(both)
+    assert len({t.table_key.lower() for t in run.tables}) == 6
+    assert all(spark.table(f"{db}.{t.table_key}").count() == t.n_rows for t in run.tables)

@@ -152,3 +152,18 @@ def test_read_landing_folder(spark, scratch):
             fh.write(data)
     got = {(r.path, r.length) for r in lf.read_landing(spark, os.path.join(scratch, "landing")).collect()}
     assert got == {("landing/d1/a.csv", 4), ("landing/d1/sub/b.csv", 2), ("landing/d2/c.zip", 2)}
+
+
+def test_landing_paths_with_and_without_a_scheme(spark, scratch):
+    import os
+
+    from routelake.sources.landing import read_landing, relative_path
+
+    os.makedirs(f"{scratch}/landing/d1")
+    with open(f"{scratch}/landing/d1/a.csv", "w") as f:
+        f.write("x\n1\n")
+    for root in (f"{scratch}/landing", f"{scratch}/landing/", f"file://{scratch}/landing", f"file:{scratch}/landing"):
+        assert [r.path for r in read_landing(spark, root).collect()] == ["landing/d1/a.csv"]
+    listed = spark.createDataFrame([("hdfs://host:8020/data/landing/d1/a.csv",)], "path string")
+    for root in ("hdfs://host:8020/data/landing", "/data/landing"):
+        assert listed.select(relative_path(listed.path, root)).first()[0] == "landing/d1/a.csv"

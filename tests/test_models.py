@@ -72,3 +72,25 @@ def test_forecast_job_runs(spark, sf001):
     out = modeling.route_volume_forecast(spark, sf001).toPandas()
     assert len(out) > 0 and (out["forecast_flights"] >= 0).all()
     assert isinstance(out, pd.DataFrame)
+
+
+def test_forecast_uses_the_whole_history(spark):
+    """A pair last flown two years before the last month still gets a forecast."""
+    rows = [("A", "B", "2022-01-01", 4), ("A", "C", "2023-12-01", 9)]
+    monthly = spark.createDataFrame(rows, "origin_country string, dest_country string, month string, n_flights bigint")
+    out = forecast.forecast_next_month(monthly.withColumn("month", F.to_date("month"))).collect()
+    assert {(r.dest_country, r.months_with_flights) for r in out} == {("B", 1), ("C", 1)}
+    single = monthly.where("dest_country = 'C'").withColumn("month", F.to_date("month"))
+    assert forecast.forecast_next_month(single).first().forecast_flights == 9
+
+
+def test_usual_fare_changes_evenly_with_the_number_of_fares(spark):
+    """One more fare on a route, made up for the test, barely moves its usual fare."""
+    schema = "flight string, origin_iata string, dest_iata string, origin_country string, dest_country string, stops bigint, price bigint, departed timestamp"
+    far = [("X", "CCC", "DDD", "P", "Q", 0, 5000, None)] * 200
+    usual = []
+    for n in (19, 20, 21):
+        route = [("X", "AAA", "BBB", "P", "Q", 0, 100, None)] * n + [("X", "AAA", "BBB", "P", "Q", 0, 0, None)]
+        flagged = outliers.price_outlier_flags(spark.createDataFrame(far + route, schema)).where("price = 0")
+        usual.append(flagged.first().usual_price)
+    assert abs(usual[0] - usual[1]) < 0.1 * usual[0] and abs(usual[1] - usual[2]) < 0.1 * usual[1]

@@ -111,3 +111,14 @@ def test_small_graph_with_islands_and_dangling(spark):
     assert graph.fewest_legs(edges, "nowhere").count() == 0
     ranks = {r.iata: r.rank for r in graph.airport_rank(edges).collect()}
     assert abs(sum(ranks.values()) - 1) < 1e-9 and ranks["D"] > ranks["A"]
+
+
+def test_long_chain_of_airports(spark):
+    """All airports of a chain are one group, and each is one leg further."""
+    chain = spark.range(40).selectExpr(
+        "format_string('A%03d', id) as src", "format_string('A%03d', id + 1) as dst", "1L as weight", "1L as cost"
+    )
+    groups = graph.connected_groups(chain).collect()
+    assert {(r.group_id, r.group_size) for r in groups} == {("A000", 41)} and len(groups) == 41
+    short = chain.where("src < 'A012'")
+    assert {r.iata: r.legs for r in graph.fewest_legs(short, "A000").collect()} == {f"A{i:03d}": i for i in range(13)}

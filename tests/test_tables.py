@@ -29,8 +29,7 @@ def test_lake_external_native(spark, db):
         lake.materialize_table(spark, ext, f"{name}.t")
     assert sorted(spark.table(f"{name}.t").collect()) == [(3, "c")]
     # Replace the lake copy again without the copy step: external changes, native does not.
-    lake.parquet_sink(_kv(spark, [(4, "d")]), uri)
-    lake.external_table(spark, f"{name}.t_external", uri)
+    lake.parquet_sink(_kv(spark, [(4, "d")]), uri, f"{name}.t_external")
     assert sorted(spark.table(f"{name}.t_external").collect()) == [(4, "d")]
     assert sorted(spark.table(f"{name}.t").collect()) == [(3, "c")]
 
