@@ -21,6 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from routelake.llm import use_in_workers
+
 WINDOW = 4096
 PLACES = ("sequence_id", "slot", "start", "length")
 
@@ -79,6 +81,7 @@ def pack_documents(
     0, and an empty document still gets a place. Null sources and groups
     conflict with nothing; repeated rows are packed as often as they occur.
     """
+    use_in_workers(docs.sparkSession)
     rows = docs.select(
         F.col(f"`{id_col}`").alias("id"),
         F.coalesce(size, F.lit(0)).cast("long").alias("size"),

@@ -20,6 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routelake.llm import use_in_workers
+
 BITS = 18
 RUNS = re.compile(r"[^\W\d_]+|\d+|[^\w\s]+|_+")
 AGAIN = np.uint64(zlib.crc32(b"<again>") + 1)
@@ -98,6 +100,7 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     """
     key = labels[id_col]
     chosen = labels.where("label is not null").select(key.alias("key"), F.col("label").cast("int")).orderBy(F.xxhash64("key"), "label").limit(max_rows)
+    use_in_workers(docs.sparkSession)
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
 
     @F.pandas_udf("binary")
@@ -125,7 +128,9 @@ def score_texts(texts: pd.Series, weights: np.ndarray) -> pd.Series:
 
 def quality_score(text: Column, weights: np.ndarray) -> Column:
     """The chance, 0 to 1, that a text is good. Null and empty texts get the score of no words."""
-    shared = SparkSession.active().sparkContext.broadcast(weights)
+    spark = SparkSession.active()
+    use_in_workers(spark)
+    shared = spark.sparkContext.broadcast(weights)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from routelake.llm import use_in_workers
+
 SLICE_BYTES = 4 * 1024 * 1024
 
 
@@ -42,6 +44,7 @@ def map_texts(
     named in ``also``, which must be in ``keep``. Other columns of ``docs`` are not read,
     so their names cannot clash with the new ones.
     """
+    use_in_workers(docs.sparkSession)
     kept = [F.col(f"`{c}`").alias(f"kept{i}") for i, c in enumerate(keep)]
     rows = docs.select(*kept, F.col(f"`{text}`").cast("binary").alias("text"))
     schema = T.StructType([docs.schema[c] for c in keep] + [T.StructField(n, t) for n, t in fields])

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from routelake.llm import use_in_workers
+
 BITS = 20
 STEMS = (4, 5, 6)
 WORDS = re.compile(r"[^\W\d_]+")
@@ -131,6 +133,7 @@ def fit(
     known = {t for g in terms for t in g}
     chosen = labels.where("label is not null").select(labels[id_col].alias("key"), F.col("label").cast("int"))
     chosen = chosen.orderBy(F.xxhash64("key"), "label").limit(max_rows)
+    use_in_workers(docs.sparkSession)
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text_col}`").alias("text"))
 
     @F.pandas_udf("features binary, names array<string>")
@@ -171,7 +174,9 @@ def score_texts(texts: pd.Series, weights: WordWeights) -> pd.Series:
 
 def toxicity_score(text: Column, weights: np.ndarray) -> Column:
     """The chance, 0 to 1, that a text is toxic. Null and empty texts get the score of no words."""
-    shared = SparkSession.active().sparkContext.broadcast(weights)
+    spark = SparkSession.active()
+    use_in_workers(spark)
+    shared = spark.sparkContext.broadcast(weights)
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

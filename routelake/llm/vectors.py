@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from routelake.llm import use_in_workers
 from routelake.session import shared_dir
 
 CELLS = 64
@@ -100,6 +101,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
     rows. Repeated rows are candidates each, but one query.
     """
     shared_dir(vectors.sparkSession)
+    use_in_workers(vectors.sparkSession)
     rows = vectors.select(
         F.col(f"`{id_col}`").cast("long").alias("id"), grid_components(F.col(f"`{vector_col}`")).alias("vector"), is_query.alias("asked")
     ).where("id is not null and vector is not null")
