@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the checkpoint folder and forget its lineage.
 
-    The rows are cached while the checkpoint is written, so they are computed
-    once; a lost executor later re-reads the checkpoint files instead of
-    recomputing the plan.
+    A lost executor later re-reads the checkpoint files instead of recomputing
+    the plan.
     """
     return df.checkpoint(eager=True)

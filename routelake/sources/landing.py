@@ -95,11 +95,10 @@ def redelivered_files(landing: DataFrame) -> DataFrame:
     """Non-empty files repeating the exact bytes of a file earlier in (modificationTime, path) order.
 
     A file's identity is its length with two independent digests (SHA-256 and
-    MD5) of its bytes, all computed in the one pass that reads the contents;
-    two different files agreeing on all three is not a practical possibility.
+    MD5) of its bytes; two different files agreeing on all three is not a practical possibility.
     Files are grouped on that identity with a partial aggregate keeping the
     first file of each group, so a group holding most files is still spread
-    over tasks, and the contents are read once.
+    over tasks. The contents are read twice, for the groups and for the join.
     """
     files = landing.where(F.col("length") > 0).select(
         "path", "modificationTime", "length",
