@@ -50,37 +50,34 @@ def column_names(header: Sequence[str]) -> list[str]:
 
 
 def source_profiles(records: DataFrame) -> DataFrame:
-    """One row per source: n_header, n_data (records after the header), has_long_row, header."""
-    return records.groupBy(*SOURCE_KEYS).agg(
-        F.max("n_header").alias("n_header"),
-        F.count(F.when(F.col("record_no") > 0, 1)).alias("n_data"),
-        F.coalesce(F.max(F.when(F.col("record_no") > 0, F.size("fields") > F.col("n_header"))), F.lit(False)).alias(
-            "has_long_row"
-        ),
-        F.max(F.when(F.col("record_no") == 0, F.col("header"))).alias("header"),
+    """One row per source: n_header, header, n_data (records after the header), has_long_row."""
+    counts = records.groupBy(*SOURCE_KEYS).agg(
+        (F.count(F.lit(1)) - 1).alias("n_data"), F.max(F.size("fields") > F.col("n_header")).alias("has_long_row")
     )
+    headers = with_member_key(records.where(F.col("record_no") == 0).select(*SOURCE_KEYS, "n_header", "header"))
+    joined = headers.join(with_member_key(counts).drop("member"), ["path", MEMBER_KEY])
+    return joined.select(*SOURCE_KEYS, "n_header", "header", "n_data", "has_long_row")
 
 
-def column_types(records: DataFrame) -> DataFrame:
-    """One row per source and header column: position (1-based), column, inferred_type, non_null."""
-    data = records.where(F.col("record_no") > 0).select(
-        *SOURCE_KEYS, F.posexplode("header").alias("pos0", "column"), "fields"
-    )
-    values = data.select(*SOURCE_KEYS, "pos0", null_if_missing(F.get(F.col("fields"), F.col("pos0"))).alias("value"))
+def column_types(records: DataFrame, profiles: DataFrame | None = None) -> DataFrame:
+    """One row per source and header column: position (1-based), column, inferred_type, non_null.
+
+    ``profiles`` are the :func:`source_profiles` of the records, if known already.
+    """
+    data = records.where(F.col("record_no") > 0).select(*SOURCE_KEYS, F.posexplode("fields").alias("pos0", "field"))
+    values = data.select(*SOURCE_KEYS, "pos0", null_if_missing(F.col("field")).alias("value"))
     v = F.col("value")
     stats = values.groupBy(*SOURCE_KEYS, "pos0").agg(
-        F.count(F.lit(1)).alias("n_rows"),
         F.count(v).alias("non_null"),
         F.bool_and(F.when(v.isNotNull(), _fits_bigint(v))).alias("all_int"),
         F.bool_and(F.when(v.isNotNull(), v.rlike(DECIMAL_PATTERN))).alias("all_dec"),
         F.bool_and(F.when(v.isNotNull(), F.lower(v).isin("true", "false"))).alias("all_bool"),
     )
-    headers = records.where(F.col("record_no") == 0).select(
-        *SOURCE_KEYS, F.posexplode("header").alias("pos0", "column")
-    )
+    known = source_profiles(records) if profiles is None else profiles
+    headers = known.select(*SOURCE_KEYS, "n_data", F.posexplode("header").alias("pos0", "column"))
     stats = with_member_key(stats).drop("member")
     joined = with_member_key(headers).join(stats, ["path", MEMBER_KEY, "pos0"], "left")
-    n_rows = F.coalesce(F.col("n_rows"), F.lit(0))
+    n_rows = F.col("n_data")
     non_null = F.coalesce(F.col("non_null"), F.lit(0))
     inferred = (
         F.when(n_rows == 0, "string")
@@ -140,7 +137,7 @@ def source_types(records: DataFrame, infer_types: bool = True) -> DataFrame:
     prof = with_member_key(source_profiles(records))
     if not infer_types:
         return prof.withColumn("types", F.transform("header", lambda _: F.lit("string")))
-    types = column_types(records).groupBy("path", "member").agg(
+    types = column_types(records, prof).groupBy("path", "member").agg(
         F.sort_array(F.collect_list(F.struct("position", "inferred_type"))).alias("_t")
     )
     prof = prof.join(with_member_key(types).drop("member"), ["path", MEMBER_KEY], "left")

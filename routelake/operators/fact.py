@@ -78,8 +78,8 @@ def build_fact(
             F.col("Price").alias("price"),
             *[F.col(c).alias(c.lower()) for c in extra_cols],
         )
-    joined = join_dimension(facts_in, airport_role(dims, "origin"), "Orgin", "origin_iata", False)
-    joined = join_dimension(joined, airport_role(dims, "dest"), "Dept", "dest_iata", False)
+    joined = join_dimension(facts_in, airport_role(dims, "origin"), "Orgin", "origin_iata", False, spread=["Dept"])
+    joined = join_dimension(joined, airport_role(dims, "dest"), "Dept", "dest_iata", False, spread=["Orgin"])
     return joined.select(
         F.col("Flight").alias("flight"),
         *FACT_COLUMNS[1:11],

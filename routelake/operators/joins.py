@@ -3,9 +3,9 @@
 The dimension is measured with one small aggregate (rows and bytes of its
 columns). When it fits the budget it is broadcast, so the large side is never
 shuffled and hot keys cost nothing. Otherwise both sides are shuffled on the
-key plus a salt: the large side spreads each key over ``salts`` tasks and the
-dimension is copied once per salt, so one key holding a third of all rows is
-still split evenly.
+key. Keys that hold many of the large side's rows are counted first and get a
+salt: their rows spread over ``salts`` tasks, and only their dimension rows are
+copied once per salt.
 """
 
 from __future__ import annotations
@@ -47,9 +47,15 @@ def measure(dim: DataFrame) -> DimensionSize:
     return DimensionSize(int(row["rows"] or 0), int(row["bytes"] or 0))
 
 
-def salt_of(df: DataFrame, salts: int) -> Column:
-    """A deterministic salt in [0, salts) from the row's own values (stable under retries)."""
-    return F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]), F.lit(salts)).cast("int")
+def _code(df: DataFrame, keys: Sequence[str]) -> Column:
+    return F.xxhash64(*[df[k].cast("string") for k in keys])
+
+
+def hot_keys(df: DataFrame, keys: Sequence[str], salts: int) -> list[int]:
+    """Hash codes of the keys that hold more than one in ``2 * salts`` rows; there are fewer than ``2 * salts``."""
+    counts = df.groupBy(_code(df, keys).alias("code")).agg(F.count(F.lit(1)).alias("n"))
+    often = counts.where(F.col("n") * 2 * salts > F.lit(df.count()))
+    return [row["code"] for row in often.select("code").collect()]
 
 
 def _keys(keys: str | Sequence[str]) -> list[str]:
@@ -64,12 +70,15 @@ def join_dimension(
     broadcast: bool,
     salts: int = DEFAULT_SALTS,
     how: str = "inner",
+    spread: Sequence[str] | None = None,
 ) -> DataFrame:
     """Join ``big.big_key = dim.dim_key`` ('inner' or 'left'), keeping all columns of both sides.
 
     Keys may be one column name or a list. ``broadcast`` must come from
-    :func:`measure`; the salted shuffle join is the path for dimensions over
-    the budget.
+    :func:`measure`; the shuffle join is the path for dimensions over the
+    budget. ``spread`` names the columns of ``big`` that tell rows of a hot key
+    apart (all columns by default); naming a few keeps the scan narrow. In a
+    stream, where keys cannot be counted ahead, every key is salted.
     """
     big_keys, dim_keys = _keys(big_key), _keys(dim_key)
     cond = None
@@ -78,12 +87,20 @@ def join_dimension(
         cond = term if cond is None else cond & term
     if broadcast:
         return big.join(F.broadcast(dim), cond, how)
-    salted_big = big.withColumn("_salt", salt_of(big, salts))
-    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    cond = None
+    hot = None if big.isStreaming else hot_keys(big, big_keys, salts)
+    if hot == []:
+        return big.join(dim, cond, how)
+
+    def if_hot(df: DataFrame, keys: Sequence[str], split: Column, whole: Column) -> Column:
+        return split if hot is None else F.when(_code(df, keys).isin(hot), split).otherwise(whole)
+
+    # The salt comes from the row's own values, so a retried task gives the same one.
+    own = F.pmod(F.xxhash64(*[big[f"`{c}`"] for c in spread or big.columns]), F.lit(salts)).cast("int")
+    copies = F.sequence(F.lit(0), F.lit(salts - 1))
+    salted_big = big.withColumn("_salt", if_hot(big, big_keys, own, F.lit(0)))
+    salted_dim = dim.withColumn("_salt", F.explode(if_hot(dim, dim_keys, copies, F.array(F.lit(0)))))
+    cond = salted_big["_salt"] == salted_dim["_salt"]
     for b, d in zip(big_keys, dim_keys, strict=True):
-        term = salted_big[b] == salted_dim[d]
-        cond = term if cond is None else cond & term
-    cond = cond & (salted_big["_salt"] == salted_dim["_salt"])
+        cond = cond & (salted_big[b] == salted_dim[d])
     # Each big row meets exactly its own salt's copy of the dimension, so left joins stay exact.
     return salted_big.join(salted_dim, cond, how).drop(salted_big["_salt"]).drop(salted_dim["_salt"])

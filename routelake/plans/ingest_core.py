@@ -8,11 +8,12 @@ work does not loop over files:
 1. the selected files are decoded once (``mapInArrow``) and staged as Parquet;
 2. one aggregate pass profiles every source (header, row count, long rows) and
    infers its column types;
-3. sources with the same header and types share a *signature*; each signature
-   is one write job, partitioned by table, with dynamic partition overwrite,
-   so a rerun replaces a table instead of adding to it;
-4. only metadata (one row per source) reaches the driver, to register the
-   catalog tables.
+3. sources with the same header and types share a *signature*; one pass deals
+   the records out by signature, and each signature is one write job over its
+   own records, partitioned by table, with dynamic partition overwrite, so a
+   rerun replaces a table instead of adding to it;
+4. the driver collects the distinct signatures and pages through the sources
+   to register the catalog tables.
 
 Sources that are empty, have a row longer than their header, or whose table
 name is empty or collides are rejected and reported, not loaded.
@@ -20,10 +21,10 @@ name is empty or collides are rejected and reported, not loaded.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,10 +48,16 @@ NO_READABLE_CSV = "no_readable_csv"
 
 # Driver threads submitting independent writes and catalog calls at once.
 PARALLEL_SUBMITTERS = 8
+# Sources whose catalog tables are registered before the driver fetches more.
+REGISTER_PAGE = 1000
 
 SPARK_TYPES = {"string": T.StringType(), "bigint": T.LongType(), "double": T.DoubleType(), "boolean": T.BooleanType()}
 
 
+# Records dealt out by signature.
+DEALT_SCHEMA = "table_key string, fields array<string>, sig string"
+
+
 @dataclass(frozen=True)
 class SourceTable:
     """One loaded source and where its table lives."""
@@ -80,7 +87,7 @@ class Signature:
 
 @dataclass
 class IngestRun:
-    """Result of one ingest: tables written, rejected sources and the staged records."""
+    """Result of one ingest: sources, their layouts, rejected sources and the staged records."""
 
     spark: SparkSession
     database: str
@@ -89,7 +96,6 @@ class IngestRun:
     staged: DataFrame
     sources: DataFrame
     signatures: dict[str, Signature] = field(default_factory=dict)
-    tables: list[SourceTable] = field(default_factory=list)
     rejected: DataFrame | None = None
     fill_text: bool = True
     # Whether the per-source table (one row per file) fits the broadcast budget; measured once,
@@ -99,23 +105,25 @@ class IngestRun:
     def _sources_fit(self) -> bool:
         if self.sources_small is None:
             self.sources_small = measure(
-                self.sources.select("path", MEMBER_KEY, "table_key", "types")
+                self.sources.select("path", MEMBER_KEY, "table_key", "sig", "types")
             ).fits(DEFAULT_BROADCAST_BYTES)
         return self.sources_small
 
-    def typed_records(self, sig: str) -> DataFrame:
-        """Typed, cleaned data records of the accepted sources of one signature, with path,
-        member and table_key."""
-        signature = self.signatures[sig]
-        members = self.sources.where((F.col("sig") == sig) & (F.col("status") == "ok")).select(
-            F.col("path").alias("_p"), F.col(MEMBER_KEY).alias("_mk"), "table_key"
+    def tables(self) -> Iterator[SourceTable]:
+        """The loaded sources, fetched partition by partition."""
+        loaded = self.sources.where(F.col("status") == "ok").select(
+            "path", "member", "folder", "table_name", "table_key", "sig", F.col("n_data").cast("int")
+        )
+        return (SourceTable(*row) for row in loaded.toLocalIterator())
+
+    def records_by_signature(self) -> DataFrame:
+        """Data records of the accepted sources with their ``table_key`` and ``sig``."""
+        accepted = self.sources.where(F.col("status") == "ok").select(
+            F.col("path").alias("_p"), F.col(MEMBER_KEY).alias("_mk"), "table_key", "sig"
         )
         data = with_member_key(self.staged.where(F.col("record_no") > 0))
-        joined = join_dimension(data, members, ["path", MEMBER_KEY], ["_p", "_mk"], self._sources_fit())
-        cols = [
-            typed_value(i, t, self.fill_text).alias(n) for i, (n, t) in enumerate(zip(signature.names, signature.types))
-        ]
-        return joined.select("path", "member", "record_no", "table_key", *cols)
+        joined = join_dimension(data, accepted, ["path", MEMBER_KEY], ["_p", "_mk"], self._sources_fit())
+        return joined.select("table_key", "fields", "sig")
 
     def rows(self, targets: Sequence[tuple[str, str]]) -> DataFrame:
         """Combined data records of every accepted source: path, member and ``targets``.
@@ -237,19 +245,14 @@ def ingest_sources(
     run = IngestRun(
         spark, database, f"{tables_root}/lake", f"{tables_root}/native", staged, sources, fill_text=True
     )
-    meta = sources.where(F.col("status") == "ok").select(
-        "path", "member", "folder", "table_name", "table_key", "sig", "n_data", "header", "types"
-    ).collect()
-    by_sig: dict[str, list[SourceTable]] = defaultdict(list)
-    for r in meta:
-        run.signatures.setdefault(r["sig"], Signature(r["sig"], tuple(r["header"]), tuple(r["types"])))
-        t = SourceTable(r["path"], r["member"], r["folder"], r["table_name"], r["table_key"], r["sig"], int(r["n_data"]))
-        by_sig[r["sig"]].append(t)
-        run.tables.append(t)
-
-    run._sources_fit()
+    layouts = sources.where(F.col("status") == "ok").select("sig", "header", "types").distinct().collect()
+    run.signatures = {r["sig"]: Signature(r["sig"], tuple(r["header"]), tuple(r["types"])) for r in layouts}
+
+    dealt_dir = f"{run_dir}/records_by_signature"
+    run.records_by_signature().write.mode("overwrite").partitionBy("sig").parquet(dealt_dir)
+    dealt = spark.read.schema(DEALT_SCHEMA).parquet(dealt_dir)
     # Signatures are independent write jobs; submitting them together keeps the cluster busy.
-    _in_parallel([lambda s=sig, g=signature: _write_signature(spark, run, s, g, by_sig[s]) for sig, signature in run.signatures.items()])
+    _in_parallel([lambda g=g: _write_signature(run, dealt, g) for g in run.signatures.values()])
     if register:
         _register(spark, run)
     if rejected_table is not None:
@@ -260,21 +263,18 @@ def ingest_sources(
     return run
 
 
-def _write_signature(spark: SparkSession, run: IngestRun, sig: str, signature: Signature, members: list[SourceTable]) -> None:
-    schema = signature.schema()
-    lake = f"{run.lake_dir}/{sig}"
-    native = f"{run.native_dir}/{sig}"
-    typed = run.typed_records(sig).drop("path", "member", "record_no")
-    writer = typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("table_key")
-    writer.parquet(lake)
-    with_key = T.StructType(schema.fields + [T.StructField("table_key", T.StringType())])
-    copy = spark.read.schema(with_key).parquet(lake)
-    copy.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("table_key").parquet(native)
-    for t in members:
-        if t.n_rows == 0:
-            empty = spark.createDataFrame([], schema)
-            empty.write.mode("overwrite").parquet(f"{lake}/table_key={t.table_key}")
-            empty.write.mode("overwrite").parquet(f"{native}/table_key={t.table_key}")
+def _write_signature(run: IngestRun, dealt: DataFrame, signature: Signature) -> None:
+    """Write the typed tables of one layout, and their copies; sources without records get no files."""
+    values = [typed_value(i, t, run.fill_text).alias(n) for i, (n, t) in enumerate(zip(signature.names, signature.types))]
+    typed = dealt.where(F.col("sig") == signature.sig).select(*values, "table_key")
+    lake = f"{run.lake_dir}/{signature.sig}"
+    _write_by_table(typed, lake)
+    with_key = T.StructType([*signature.schema().fields, T.StructField("table_key", T.StringType())])
+    _write_by_table(run.spark.read.schema(with_key).parquet(lake), f"{run.native_dir}/{signature.sig}")
+
+
+def _write_by_table(rows: DataFrame, uri: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("table_key").parquet(uri)
 
 
 def table_location(run: IngestRun, t: SourceTable, native: bool = False) -> str:
@@ -288,7 +288,9 @@ def _register(spark: SparkSession, run: IngestRun) -> None:
         external_table(spark, f"{run.database}.{t.table_key}_external", table_location(run, t), schema)
         external_table(spark, f"{run.database}.{t.table_key}", table_location(run, t, native=True), schema)
 
-    _in_parallel([lambda t=t: register(t) for t in run.tables])
+    tables = run.tables()
+    while page := list(islice(tables, REGISTER_PAGE)):
+        _in_parallel([lambda t=t: register(t) for t in page])
 
 
 def _in_parallel(tasks, workers: int = PARALLEL_SUBMITTERS) -> None:

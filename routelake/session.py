@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None) -> SparkSession:
@@ -54,3 +54,10 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/routelake/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def written_once(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to the shared folder and read back, so that several uses compute it once."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -32,6 +32,7 @@ MEMBER_SCHEMA = T.StructType([
     T.StructField("member", T.StringType(), False),
     T.StructField("n_bytes", T.LongType(), False),
     T.StructField("listed", T.BooleanType(), False),
+    T.StructField("n_records", T.LongType(), True),
 ])
 
 DEFAULT_BATCH_ROWS = 4096
@@ -112,16 +113,30 @@ def _record_decoder(batch_rows: int):
 
 def _member_lister():
     def list_members(batches):
+        import csv
         import io
+        import sys
         import zipfile
+        import zlib
 
         import pyarrow as pa
 
+        csv.field_size_limit(sys.maxsize)
+
+        def data_records(archive, info):
+            try:
+                with archive.open(info) as stream:
+                    text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
+                    return max(0, sum(1 for fields in csv.reader(text) if fields) - 1)
+            except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError):
+                return None  # damaged, encrypted or of an unknown method
+
         schema = pa.schema([
             pa.field("archive", pa.string(), False),
             pa.field("member", pa.string(), False),
             pa.field("n_bytes", pa.int64(), False),
             pa.field("listed", pa.bool_(), False),
+            pa.field("n_records", pa.int64()),
         ])
         for batch in batches:
             out = {name: [] for name in schema.names}
@@ -136,7 +151,9 @@ def _member_lister():
                     out["archive"].append(path)
                     out["member"].append(info.filename)
                     out["n_bytes"].append(info.file_size)
-                    out["listed"].append("/" not in info.filename and info.filename.endswith(".csv"))
+                    listed = "/" not in info.filename and info.filename.endswith(".csv")
+                    out["listed"].append(listed)
+                    out["n_records"].append(data_records(archive, info) if listed else None)
             yield pa.RecordBatch.from_pydict(out, schema=schema)
 
     return list_members
@@ -157,6 +174,11 @@ def csv_records(files: DataFrame, batch_rows: int = DEFAULT_BATCH_ROWS) -> DataF
 
 
 def zip_members(files: DataFrame) -> DataFrame:
-    """Every member of every archive among ``files``: archive, member, n_bytes (uncompressed), listed."""
+    """Every member of every archive among ``files``: archive, member, n_bytes (uncompressed), listed, n_records.
+
+    ``listed`` says whether the ingest reads the member; ``n_records`` counts
+    the records after the header of listed members, null if one is unreadable.
+    Every archive is opened once.
+    """
     archives = files.where(is_archive(F.col("path"))).select("path", "content")
     return archives.mapInArrow(_member_lister(), MEMBER_SCHEMA)

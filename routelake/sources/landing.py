@@ -19,6 +19,7 @@ from routelake.functions.text import (
     table_name_first_dot,
     table_name_last_dot,
 )
+from routelake.session import written_once
 
 
 def read_landing(spark: SparkSession, landing_root: str) -> DataFrame:
@@ -98,12 +99,14 @@ def redelivered_files(landing: DataFrame) -> DataFrame:
     MD5) of its bytes; two different files agreeing on all three is not a practical possibility.
     Files are grouped on that identity with a partial aggregate keeping the
     first file of each group, so a group holding most files is still spread
-    over tasks. The contents are read twice, for the groups and for the join.
+    over tasks. The contents are read once; what is grouped and joined are the
+    digests, written to the shared folder.
     """
     files = landing.where(F.col("length") > 0).select(
         "path", "modificationTime", "length",
         F.sha2(F.col("content"), 256).alias("sha256"), F.md5(F.col("content")).alias("md5"),
     )
+    files = written_once(files, "digests")
     identity = ["length", "sha256", "md5"]
     first = files.groupBy(*identity).agg(
         F.min(F.struct("modificationTime", "path")).alias("first"), F.count(F.lit(1)).alias("_n")

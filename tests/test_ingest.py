@@ -181,5 +181,5 @@ def test_airport_files_of_like_names_all_load(spark):
     both = {f"landing/{d}/{n}.csv": AIRPORTS_CSV.encode() for d in ("drop-1", "drop1", "Drop1") for n in ("AirPorts", "Airports")}
     run = ingest.ingest_airport_files(spark, listing(spark, both), run_dir, db)
     assert {r.path for r in run.rows(ingest.AIRPORT_TARGETS).collect()} == set(both)
-    assert len({t.table_key.lower() for t in run.tables}) == 6
-    assert all(spark.table(f"{db}.{t.table_key}").count() == t.n_rows for t in run.tables)
+    assert len({t.table_key.lower() for t in run.tables()}) == 6
+    assert all(spark.table(f"{db}.{t.table_key}").count() == t.n_rows for t in run.tables())
