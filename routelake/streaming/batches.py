@@ -9,6 +9,8 @@ stream's checkpoint this gives exactly-once results from ``foreachBatch``.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from routelake.sinks.lake import quote
 
 BATCH_COLUMN = "batch_id"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -66,9 +69,18 @@ def latest_per_key(table_df: DataFrame, keys: list[str], value: str) -> DataFram
     return table_df.groupBy(*keys).agg(F.max_by(value, BATCH_COLUMN).alias(value))
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (on local disk, spilled and checkpointed) instead of the JVM heap.
+@contextmanager
+def rocksdb_state(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside keep their state in RocksDB (on local disk, checkpointed), not on the JVM heap.
 
-    Takes effect for queries started afterwards with a new checkpoint.
+    Afterwards the session's own setting holds again.
     """
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    before = spark.conf.get(STATE_STORE, None)
+    spark.conf.set(STATE_STORE, ROCKSDB_PROVIDER)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(STATE_STORE)
+        else:
+            spark.conf.set(STATE_STORE, before)

@@ -108,7 +108,7 @@ def distinct_flights(flights: DataFrame, out_dir: str, checkpoint_dir: str) -> S
     """Drop repeated flight rows (all six columns, nulls equal) however far apart they arrive.
 
     With no bound on the distance between repeats the state keeps every distinct
-    row; use :func:`routelake.streaming.batches.use_rocksdb_state` for large streams.
+    row; use :func:`routelake.streaming.batches.rocksdb_state` for large streams.
     """
     return (
         flights.dropDuplicates()

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from routelake.functions.text import file_name_of
 from routelake.operators.csv_typing import MEMBER_KEY, source_types, value_by_name, with_member_key
 from routelake.operators.joins import DEFAULT_BROADCAST_BYTES, join_dimension, measure
-from routelake.plans.ingest import ARCHIVE_FACT_COLUMNS, FLIGHT_TARGETS, archive_fact_rows
+from routelake.plans.ingest import ARCHIVE_FACT_COLUMNS, FLIGHT_FILE_NAME, FLIGHT_TARGETS, archive_fact_rows
 from routelake.plans.ingest_core import ingest_sources
 from routelake.sources.csv_records import csv_records
+from routelake.sources.landing import loose_csv_files
 from routelake.streaming.batches import create_batch_table, write_batch
 
 BINARY_FILE_SCHEMA = T.StructType([
@@ -59,6 +61,16 @@ def landing_stream(
     return files.select(rel.alias("path"), "modificationTime", "length", "content")
 
 
+def listing_stream(spark: SparkSession, listing_path: str) -> DataFrame:
+    """New files from a folder (or glob) of Parquet listings with the columns of ``binaryFile``."""
+    return spark.readStream.schema(BINARY_FILE_SCHEMA).option("maxFileAge", MAX_FILE_AGE).parquet(listing_path)
+
+
+def flight_files(files: DataFrame) -> DataFrame:
+    """The flights CSVs directly in a delivery folder."""
+    return loose_csv_files(files).where(file_name_of(F.col("path")) == FLIGHT_FILE_NAME)
+
+
 def clean_flight_rows(files: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cleaned flight rows of a batch of loose flights CSVs, and the files rejected.
 

@@ -4,6 +4,8 @@ import re
 
 from routelake.operators import reports
 from routelake.operators.fact import build_fact
+from routelake.operators.joins import hot_keys, join_dimension
+from routelake.plans import landing
 from routelake.sources import tables
 
 
@@ -34,11 +36,11 @@ def test_price_report_reads_price_only_where_needed(spark, sf001):
     assert schemas and all("Price" in s and "Flight:" not in s for s in schemas)
 
 
-def test_over_budget_dimension_uses_salted_shuffle(spark, sf001):
+def test_over_budget_dimension_salts_hot_codes_and_stays_narrow(spark, sf001):
     fact = build_fact(tables.flights(spark, sf001), tables.airports(spark, sf001), broadcast_bytes=0)
     plan = _plan(reports.flights_between_countries(fact))
-    assert "BroadcastHashJoin" not in plan or "_salt" in plan
     assert "_salt" in plan
+    assert {s for s in _read_schemas(plan) if "Orgin" in s} == {"Orgin:string,Dept:string"}
     small = build_fact(tables.flights(spark, sf001), tables.airports(spark, sf001))
     assert sorted(reports.flights_between_countries(fact).collect()) == sorted(
         reports.flights_between_countries(small).collect())
@@ -72,3 +74,21 @@ def test_partitioned_fact_prunes_by_origin_country(spark, sf001, scratch):
     assert re.search(r"PartitionFilters: \[[^\]]*origin_country", _plan(picked))
     full = build_fact(tables.flights(spark, sf001), tables.airports(spark, sf001))
     assert sorted(picked.collect()) == sorted(reports.flights_between_countries(full, ["Torrel"]).collect())
+
+
+def test_only_hot_keys_are_copied(spark):
+    big = spark.range(3000).selectExpr("if(id % 3 = 0, 'hot', concat('k', id)) AS key", "id AS row")
+    dim = spark.createDataFrame([("hot", 1), ("hot", 2), ("k1", 3), ("gone", 4)], "name string, value int")
+    assert len(hot_keys(big, ["key"], 32)) == 1
+    for how in ("inner", "left"):
+        want = big.join(dim, big["key"] == dim["name"], how)
+        got = join_dimension(big, dim, "key", "name", broadcast=False, how=how, spread=["row"])
+        assert got.columns == want.columns and sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+    assert "_salt" not in _plan(join_dimension(big.where("key <> 'hot'"), dim, "key", "name", broadcast=False))
+
+
+def test_landed_bytes_are_decoded_once(spark, sf0001):
+    assert _plan(landing.archive_member_inventory(spark, sf0001)).count("MapInArrow") == 1
+    for job in (landing.csv_column_types, landing.redelivered_files):  # both read what they wrote, not the contents
+        plan = _plan(job(spark, sf0001))
+        assert "MapInArrow" not in plan and "content" not in plan

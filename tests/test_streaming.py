@@ -9,11 +9,15 @@ from pyspark.sql import functions as F
 
 from routelake.operators import reports
 from routelake.operators.fact import build_fact
+from routelake.plans import ingest
+from routelake.sources import landing as lf
 from routelake.sources import tables
 from routelake.streaming import flights as fs
 from routelake.streaming import landing as ls
-from routelake.streaming.batches import BATCH_COLUMN, run_available
-from tests.fixtures import AIRPORTS_CSV, FLIGHTS_CSV
+from routelake.streaming.batches import BATCH_COLUMN, STATE_STORE, rocksdb_state, run_available
+from routelake.streaming import jobs
+from tests.fixtures import AIRPORTS_CSV, FLIGHTS_CSV, zip_bytes
+from tests.oracle import duckdb_rows
 
 
 def _chunks(spark, sf, folder, parts=4):
@@ -69,8 +73,8 @@ def test_running_counts_with_restart(spark, sf001):
     assert got == {tuple(r) for r in reports.flights_between_countries(fact).collect()}
     assert spark.table(f"{db}.pairs").select(BATCH_COLUMN).distinct().count() == 3
     daily = fs.current_counts(spark, f"{db}.daily", ["origin_country", "day"])
-    assert daily.agg({"n_flights": "sum"}).first()[0] == fact.count() - build_fact(
-        tables.flights(spark, sf001).where("Departed IS NULL"), airports).count()
+    _, days = duckdb_rows(jobs.STREAM_DAILY_DEPARTURES_SQL, sf001)
+    assert sorted(tuple(r) for r in daily.collect()) == sorted(days)
 
 
 def test_distinct_flights(spark, sf0001):
@@ -112,3 +116,39 @@ def test_landing_flights_stream_loads_each_path_once(spark):
     run()
     assert spark.table(f"{db}.flights").count() == 24
     assert {r.reason for r in spark.table(f"{db}.rejected").collect()} == {"long_row"}
+
+
+def test_landing_archives_stream_with_restart(spark, scratch):
+    from routelake.sinks.lake import create_run_database
+    db = create_run_database(spark, f"{scratch}/warehouse")
+    whole = zip_bytes({"AirPorts.csv": AIRPORTS_CSV.encode(), "Flights(2).csv": FLIGHTS_CSV.encode()})
+
+    def land(number, files):
+        rows = [(path, dt.datetime(2024, 1, number), len(data), bytearray(data)) for path, data in files.items()]
+        spark.createDataFrame(rows, ls.BINARY_FILE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/listing")
+
+    def run():
+        files = lf.archives(ls.listing_stream(spark, f"{scratch}/listing"))
+        run_available(ls.landed_archives_stream(files, f"{scratch}/tables", db, f"{scratch}/ck"))
+        return Counter(r.archive for r in spark.table(f"{db}.fact_flights").collect())
+
+    land(1, {"landing/d1/a.zip": whole, "landing/d1/notes.txt": b"no archive"})
+    first = run()
+    assert set(first) == {"landing/d1/a.zip"}
+    assert run() == first  # nothing new, nothing twice
+    land(2, {"landing/d2/a.zip": whole, "landing/d2/b.zip": b"damaged"})
+    assert run() == {"landing/d1/a.zip": first["landing/d1/a.zip"], "landing/d2/a.zip": first["landing/d1/a.zip"]}
+    assert {r.archive for r in spark.table(f"{db}.rejected_archives").collect()} == {"landing/d2/b.zip"}
+
+
+def test_landing_jobs_equal_the_batch_ingest(spark, sf0001):
+    for stream, batch in ((jobs.stream_landing_flights, ingest.ingest_flight_csvs), (jobs.stream_landing_archives, ingest.archive_to_fact)):
+        got, want = stream(spark, sf0001), batch(spark, sf0001)
+        assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.select(got.columns).collect())
+
+
+def test_state_store_setting_is_restored(spark):
+    before = spark.conf.get(STATE_STORE, None)
+    with rocksdb_state(spark):
+        assert "RocksDB" in spark.conf.get(STATE_STORE)
+    assert spark.conf.get(STATE_STORE, None) == before
