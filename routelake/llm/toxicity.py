@@ -128,7 +128,8 @@ def fit(
 
     At most ``max_rows`` labelled rows are used, chosen by the hash of their
     id; rows without a label are left out. With no labelled document every
-    score is 0.5. One task learns; only the weights reach the driver.
+    text keeps the low score that training starts from. One task learns; only
+    the weights reach the driver.
     """
     known = {t for g in terms for t in g}
     chosen = labels.where("label is not null").select(labels[id_col].alias("key"), F.col("label").cast("int"))
@@ -149,7 +150,7 @@ def fit(
 
     one = rows.select("at", "key", "label", "seen.features", "seen.names").repartition(1).sortWithinPartitions("at", "key", "label", "features")
     found = one.mapInArrow(learn, "weights binary").first()
-    return np.frombuffer(found["weights"], np.float32) if found else np.zeros((1 << BITS) + 1, np.float32)
+    return np.frombuffer(found["weights"], np.float32) if found else train([])
 
 
 class WordWeights(dict):
