@@ -4,7 +4,8 @@ Every page scores its own containers and votes for the path of the best one: the
 tags and classes from the body down, digits generalised. Pages of one host tend
 to share a template, so the path with most votes is where the host keeps its
 articles; every page is then read again at that path. A page without it keeps
-its own best container.
+its own best container. All containers at the path are taken, and what else the
+article element around them holds, such as the headline, unless it is links.
 """
 
 from __future__ import annotations
@@ -70,6 +71,7 @@ class Page:
     def __init__(self, source: str) -> None:
         self.paths, self.parents, self.bonus = ["body"], [-1], [1.0]
         self.blocks: list[tuple[int, str, int]] = []  # container, text, characters inside links
+        self.headings: set[int] = set()  # numbers of the blocks that are headings
         self._runs: list[str] = []
         self._linked = 0
         self._at = 0
@@ -106,6 +108,8 @@ class Page:
     def _end_block(self, stack: list[tuple[str, int, bool]]) -> None:
         text = " ".join("".join(self._runs).split())
         if text:
+            if self._open_tags["h1"] or self._open_tags["h2"]:
+                self.headings.add(len(self.blocks))
             self.blocks.append((stack[-1][1] if stack else 0, text, self._linked))
         self._runs, self._linked = [], 0
 
@@ -148,12 +152,36 @@ class Page:
         chosen = [n for n, p in enumerate(self.paths) if p == path and scores[n] > 0] or range(len(scores))
         return max(chosen, key=lambda n: (scores[n], -n))
 
+    def _inside(self, containers: set[int]) -> list[bool]:
+        inside: list[bool] = []
+        for node, parent in enumerate(self.parents):
+            inside.append(node in containers or parent >= 0 and inside[parent])
+        return inside
+
+    def _around(self, container: int) -> int:
+        """The nearest article element that is or holds a container, else the main element, else the container."""
+        found, node = container, container
+        while node >= 0:
+            tag = self.paths[node].rpartition("/")[2].partition(".")[0]
+            if tag == "article":
+                return node
+            if tag == "main":
+                found = node
+            node = self.parents[node]
+        return found
+
     def text(self, container: int) -> str:
-        """The blocks inside a container, in page order, one per line."""
-        inside = [n == container for n in range(len(self.paths))]
-        for node in range(container + 1, len(self.paths)):
-            inside[node] = inside[self.parents[node]]
-        return "\n".join(text for node, text, _ in self.blocks if inside[node])
+        """The article that a container belongs to, in page order, one block per line.
+
+        That is the container, others at its path, and the rest of the article
+        or main elements around them. Outside the container itself, blocks that
+        are mostly links are navigation and left out, unless they are headings.
+        """
+        own = self._inside({container})
+        wide = self._inside({self._around(n) for n, path in enumerate(self.paths) if path == self.paths[container]})
+        return "\n".join(
+            text for i, (node, text, linked) in enumerate(self.blocks) if own[node] or wide[node] and (i in self.headings or 2 * linked <= len(text))
+        )
 
 
 def host_of(url: Column) -> Column:

@@ -31,3 +31,19 @@ def test_broken_markup():
         assert page.text(page.best()) == text
     assert Page("<b>" * 20_000 + "x").blocks == [(0, "x", 0)]
     assert Page("<div a=\"" * 20_000).blocks == []
+
+
+def test_all_parts_of_an_article(prose):
+    """The headline and further sections stand outside the longest container."""
+    long, short = prose(1, 200), prose(2, 40)
+    tags = "<p><a href=/t>tag</a> <a href=/u>other</a></p>"
+    parts = {
+        f'<article><h1><a href=/x>Title</a></h1><div class="entry-content"><p>{long}</div>{tags}</article>': f"Title\n{long}",
+        f'<main><h1>Title</h1><div class="entry-content"><p>{long}</div></main>': f"Title\n{long}",
+        f'<article><h1>Title</h1><div class="entry-content"><p>{long}</div><div class="more-content"><p>{short}</div></article>': f"Title\n{long}\n{short}",
+        f'<div class="post"><p>{long}</div><div class="extra">x</div><div class="post"><p>{short}</div>': f"{long}\n{short}",
+        f'<article><h1>One</h1><div class="text"><p>{long}</div></article><article><h1>Two</h1><div class="text"><p>{short}</div></article>': f"One\n{long}\nTwo\n{short}",
+    }
+    for source, text in parts.items():
+        page = Page(f"<body><nav>Menu</nav>{source}<footer>me</footer></body>")
+        assert page.text(page.best()) == text
