@@ -41,34 +41,68 @@ CONTAINERS = frozenset("article div main section td".split())
 #: An opening tag ends an open element of its own kind.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 DROPPED_TAGS = frozenset("aside button dialog footer form head nav select".split())
-DROPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|advertising|sponsored|sponsors?|promos?|promotion|banner|cookies?|consent|"
-    r"gdpr|notices?|alerts?|popup|modal|overlay|menu|nav|navbar|navigation|breadcrumbs?|pagination|pager|sidebar|footer|"
-    r"comments?|replies|respond|disqus|share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search|widget)"
-    r"(?:$|[\s_\d-])",
-    re.IGNORECASE,
+#: Names of what does not hold the article, even if it has article elements, as comments do, and of what may also name a layout around it.
+EXTRAS = (
+    "ads?|adverts?|advertisements?|advertising|sponsored|sponsors?|promos?|promotion|banner|cookies?|consent|gdpr|notices?|alerts?|popup|modal|overlay|"
+    "breadcrumbs?|pagination|pager|comments?|replies|respond|disqus|share|sharing|social|related|recommended|newsletter|subscribe|signup|login"
 )
+LAYOUTS = "menus?|nav|navbar|navigation|sidebars?|footer|search|widgets?"
+#: Words that only say which one or where; any other word gives a class name another meaning, as in "no-sidebar".
+QUALIFIERS = (
+    "site|page|post|posts|article|entry|blog|main|primary|secondary|global|mobile|desktop|sticky|fixed|top|bottom|left|right|upper|lower|in|js|wp|google|"
+    "area|wrap|wrapper|container|box|bar|block|section|row|column|col|inner|outer|list|items?|links?|buttons?|form|slot|unit|title|text|message|policy"
+)
+DROPPED_NAMES, EXTRA_NAMES = (
+    re.compile(rf"(?<!\S)(?:(?:{QUALIFIERS}|\d+)[_-]+)*(?:{names})\d*(?:[_-]+(?:(?:{QUALIFIERS}|{EXTRAS}|{LAYOUTS})\d*|\d+))*(?!\S)", re.IGNORECASE)
+    for names in (f"{EXTRAS}|{LAYOUTS}", f"{EXTRAS}|(?:{LAYOUTS})[_-]+(?:{EXTRAS})")
+)
+#: Elements that do not hold the article unless the main element is in them.
+EXTRA_TAGS = frozenset("aside button dialog footer nav select".split())
 DROPPED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 ARTICLE_NAMES = re.compile(r"article|content|post|entry|story|main|text", re.IGNORECASE)
 #: How much of a block's length counts for each further container around it.
 OUTWARD = 0.7
 
 
-def _dropped(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    if tag in DROPPED_TAGS or attributes.get("role", "").lower() in DROPPED_ROLES:
-        return True
-    if tag == "header" and not in_article:
-        return True
-    if "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in attributes.get("style", "").replace(" ", ""):
-        return True
+def _dropped(tag: str, attributes: dict[str, str], in_article: bool) -> int:
+    """0 for what is read, 1 for what is left out unless most of the article is in it, 2 for what needs the main element for that."""
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
-    return tag not in ("html", "body", "article", "main") and bool(DROPPED_NAMES.search(names))
+    named = tag not in ("html", "body", "article", "main") and bool(DROPPED_NAMES.search(names))
+    if tag in EXTRA_TAGS or attributes.get("role", "").lower() in DROPPED_ROLES or named and EXTRA_NAMES.search(names):
+        return 2
+    hidden = "hidden" in attributes or attributes.get("aria-hidden") == "true" or "display:none" in attributes.get("style", "").replace(" ", "")
+    return int(named or hidden or tag in DROPPED_TAGS or tag == "header" and not in_article)
 
 
 class Page:
-    """The text blocks of a page and the containers around them, without menus, adverts and the like."""
+    """The text blocks of a page and the containers around them, without menus, adverts and the like.
+
+    A form, a hidden element or one named like a sidebar may be wrapped around the
+    whole article. If one holds most of the text of the page's article and main
+    elements, or of all text where there are none, the page is read again with it.
+    """
 
     def __init__(self, source: str) -> None:
+        self._read(source, frozenset())
+        if wrappers := self._wrappers():
+            self._read(source, wrappers)
+
+    def _wrappers(self) -> frozenset[int]:
+        """Numbers of the left-out elements that hold the article."""
+        for held in (self._article_text, self._all_text):
+            for number in range(len(held) - 1, 0, -1):
+                if self._left_out[number][1] < 2:
+                    held[self._left_out[number][0]] += held[number]
+            if held[0]:
+                return frozenset(n for n in range(1, len(held)) if self._left_out[n][1] < 2 and 2 * held[n] > held[0])
+        return frozenset()
+
+    def _read(self, source: str, wrappers: frozenset[int]) -> None:
+        self._keep = wrappers
+        #: For each left-out element the one around it and whether it may hold the article; 0 is the page.
+        self._left_out = [(0, 0)]
+        #: Characters outside links by the left-out element they, or the article around them, are in.
+        self._all_text, self._article_text, self._article_in = [0], [0], 0
         self.paths, self.parents, self.bonus = ["body"], [-1], [1.0]
         self.blocks: list[tuple[int, str, int]] = []  # container, text, characters inside links
         self.headings: set[int] = set()  # numbers of the blocks that are headings
@@ -76,7 +110,7 @@ class Page:
         self._linked = 0
         self._at = 0
         self._open_tags: Counter[str] = Counter()
-        stack: list[tuple[str, int, bool]] = []  # tag, container around what follows, dropped
+        stack: list[tuple[str, int, int]] = []  # tag, container around what follows, left-out element or 0
         position, last = 0, source.rfind(">") + 1
         for mark in MARKUP.finditer(source, 0, last):
             self._text(source[position : mark.start()], stack)
@@ -99,13 +133,20 @@ class Page:
         self._text(CUT_OFF.sub("", source[position:]), stack)
         self._end_block(stack)
 
-    def _text(self, raw: str, stack: list[tuple[str, int, bool]]) -> None:
-        if raw and not (stack and stack[-1][2]):
+    def _text(self, raw: str, stack: list[tuple[str, int, int]]) -> None:
+        if not raw:
+            return
+        left_out = stack[-1][2] if stack else 0
+        if not self._open_tags["a"] and (n := len(raw.strip())):
+            self._all_text[left_out] += n
+            if (self._open_tags["article"] or self._open_tags["main"]) and self._left_out[left_out][1] < 2:
+                self._article_text[self._article_in] += n
+        if not left_out:
             run = html.unescape(raw)
             self._runs.append(run)
             self._linked += len(run) * bool(self._open_tags["a"])
 
-    def _end_block(self, stack: list[tuple[str, int, bool]]) -> None:
+    def _end_block(self, stack: list[tuple[str, int, int]]) -> None:
         text = " ".join("".join(self._runs).split())
         if text:
             if self._open_tags["h1"] or self._open_tags["h2"]:
@@ -113,7 +154,7 @@ class Page:
             self.blocks.append((stack[-1][1] if stack else 0, text, self._linked))
         self._runs, self._linked = [], 0
 
-    def _open(self, tag: str, raw: str, stack: list[tuple[str, int, bool]]) -> None:
+    def _open(self, tag: str, raw: str, stack: list[tuple[str, int, int]]) -> None:
         closes = CLOSES.get(tag, {"p"} if tag in BLOCKS else ())
         for depth in range(len(stack) - 1, -1, -1) if closes else ():
             if stack[depth][0] in closes:
@@ -122,9 +163,22 @@ class Page:
                 break
             if stack[depth][0] in BLOCKS:
                 break
-        around, dropped = stack[-1][1:] if stack else (0, False)
+        around, dropped = stack[-1][1:] if stack else (0, 0)
         attributes = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(raw)} if raw.strip(" /") else {}
-        dropped = dropped or _dropped(tag, attributes, bool(self._open_tags["article"] or self._open_tags["main"]))
+        in_article = bool(self._open_tags["article"] or self._open_tags["main"])
+        if kind := _dropped(tag, attributes, in_article):
+            self._left_out.append((dropped, max(kind, self._left_out[dropped][1])))
+            self._all_text.append(0)
+            self._article_text.append(0)
+            if len(self._left_out) - 1 not in self._keep:
+                dropped = len(self._left_out) - 1
+        if tag in ("article", "main") and not in_article:
+            self._article_in = dropped
+        around_main = dropped if tag == "main" else 0
+        while self._left_out[around_main][1] == 2:
+            outer = self._left_out[around_main][0]
+            self._left_out[around_main] = (outer, 1)
+            around_main = outer
         if tag in CONTAINERS and not dropped:
             names = attributes.get("class", "").split()
             step = tag + "".join("." + re.sub(r"\d+", "#", n) for n in names[:1])

@@ -47,3 +47,31 @@ def test_all_parts_of_an_article(prose):
     for source, text in parts.items():
         page = Page(f"<body><nav>Menu</nav>{source}<footer>me</footer></body>")
         assert page.text(page.best()) == text
+
+
+def test_wrappers_around_the_article_are_read(prose):
+    long, short = prose(1, 80), prose(2, 100)
+    article = f"<article><h1>Title</h1><p>{long}</p></article>"
+    plain = f"<div><h1>Title</h1><p>{long}</p></div>"
+    extras = f'<div class="sidebar"><p>Side</p></div><div id="comments"><article><p>{short}</p></article></div>'
+    for body in (article, plain):
+        for start, end in (
+            ('<div class="content no-sidebar">', "</div>"), ('<div class="has-sidebar">', "</div>"), ('<section id="page" class="sidebar-right">', "</section>"),
+            ("<form action=/page.aspx><div>", "</div></form>"), ('<form><div class="sidebar-left">', "</div></form>"), ('<div aria-hidden="true">', "</div>"),
+        ):
+            for source in (f"{start}{body}{end}{extras}", f"{start}{body}{extras}{end}"):
+                page = Page(f"<body><header>Site</header><nav>Menu</nav>{source}<footer>{short}</footer></body>")
+                assert page.text(page.best()) == f"Title\n{long}", source[:60]
+
+
+def test_extras_inside_an_article_stay_out(prose):
+    """Adverts and forms, made up for the test, that are longer than the article."""
+    for extra in ("<form>{}</form>", '<div class="ad">{}</div>', '<div class="site-footer">{}</div>', '<div class="post-comments">{}</div>', '<div class="widget-area">{}</div>'):
+        assert Page(f"<p>Short text</p>{extra.format(f'<main>{prose(3, 50)}</main>')}").blocks[-1][1] == prose(3, 50)
+        page = Page(f"<article><p>Short text</p>{extra.format(prose(3, 50))}</article>")
+        assert page.text(page.best()) == "Short text"
+
+
+def test_long_class_names_are_read_fast():
+    for name in ("ad" + "-11111111" * 2000, "post-" * 9000, "ad-nav" * 5000):
+        assert Page(f'<div class="{name}x">text</div>').blocks == [(1, "text", 0)]
