@@ -62,7 +62,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each document, or each part of a long one, lies in the training sequences."""
-    return packing.pack_documents(docs, SEQUENCE_BYTES, F.octet_length("text"), F.col("source"), F.xxhash64("text"))
+    return packing.pack_documents(docs, SEQUENCE_BYTES, F.octet_length("text"), F.col("source"), F.when(F.col("text").isNotNull(), F.xxhash64("text")))
 
 
 STAGES = [

@@ -94,9 +94,15 @@ def repeated_passage_cuts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pack all documents into sequences without two of one source, or two copies of a text, in the same one."""
-    docs = _table(spark, tables_dir, "documents")
-    return packing.pack_documents(docs, SEQUENCE_BYTES, F.octet_length("text"), F.col("source"), F.xxhash64("text"))
+    """Pack all documents into sequences without two of one source, or two near-duplicates, in the same one.
+
+    Rows are told apart by their place in the files, so that those with a null
+    or repeated id are compared too. Texts without words are no duplicates.
+    """
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index")
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "source", "text", F.octet_length("text").alias("size"), place.alias("place"))
+    rows = near_duplicates.near_duplicates(docs, id_col="place", keep=["doc_id", "source", "size"]).checkpoint()
+    return packing.pack_documents(rows, SEQUENCE_BYTES, F.col("size"), F.col("source"), F.when(F.col("n_shingles") > 0, F.col("component_id")))
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:

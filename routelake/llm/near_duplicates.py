@@ -13,7 +13,7 @@ a large bucket or group is cut into blocks that meet pairwise.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -157,7 +157,7 @@ def _similar_sets(percent: int) -> Callable[[tuple[np.ndarray, ...]], list[tuple
     return links
 
 
-def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id", text_col: str = "text", keep: Sequence[str] = ()) -> DataFrame:
     """Groups of near-duplicates: the id column, ``n_shingles``, ``component_id`` and ``kept``.
 
     Documents are linked when their sets of distinct five-word shingles share
@@ -165,7 +165,8 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     reachable over links, and ``kept`` marks the row that has it. Only ASCII
     letters are lower-cased. Texts that are null, empty or blank have no
     shingles and stay alone. Rows with a null id are kept, alone. Repeated rows
-    fall into one component; rows of one id are then all kept.
+    fall into one component; rows of one id are then all kept. The columns
+    named in ``keep`` follow after these.
     """
     shared_dir(docs.sparkSession)
 
@@ -175,7 +176,9 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
         return [pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()), pa.array([sketch(s).tobytes() if len(s) else None for s in sets], pa.binary())]
 
     fields = [("n_shingles", T.LongType()), ("digest", T.BinaryType()), ("registers", T.BinaryType())]
-    sketches = map_texts(docs.withColumn("_id", F.col(f"`{id_col}`").cast("long")), ["_id"], text_col, fields, make).toDF("id", "n_shingles", "digest", "registers").checkpoint()
+    more = [f"more{i}" for i in range(len(keep))]
+    sketches = map_texts(docs.withColumn("_id", F.col(f"`{id_col}`").cast("long")), ["_id", *keep], text_col, fields, make)
+    sketches = sketches.toDF("id", *more, "n_shingles", "digest", "registers").checkpoint()
 
     # Equal sets are one node, named by their smallest id.
     nodes = sketches.where("digest is not null and id is not null").groupBy("digest").agg(
@@ -202,6 +205,7 @@ def near_duplicates(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     linked = components(_linked(sets, "length(shingles)", BLOCK_BYTES, ["shingles"], _similar_sets(percent)))
 
     named = nodes.select("digest", "node").join(linked, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
-    rows = sketches.select("id", "n_shingles", "digest").join(named, "digest", "left")
+    rows = sketches.select("id", "n_shingles", "digest", *more).join(named, "digest", "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "id"))
-    return rows.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("id"), F.lit(True)).alias("kept"))
+    kept = F.coalesce(component == F.col("id"), F.lit(True)).alias("kept")
+    return rows.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), kept, *[F.col(m).alias(c) for m, c in zip(more, keep, strict=True)])

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from routelake.llm import packing, sharding, vectors
+from routelake.llm import jobs, packing, sharding, vectors
 
 
 @pytest.mark.parametrize("block", [7, 4096])
@@ -77,3 +77,19 @@ def test_shards_stay_under_the_limit(spark, limit):
     for name in names:  # a bucket splits only if it has to
         assert not name or sum(total[n] for n in names if n.startswith(name[:-1])) > limit
     assert sharding.assign_shards(df.limit(0), limit).count() == 0
+
+
+def test_near_duplicates_never_share_a_sequence(spark, prose, scratch):
+    """Copies that differ in one word, some of them in rows without an id of their own."""
+    rows = [(i, f"{prose(1, 80)} w{i}", None) for i in range(4)] + [(None, f"{prose(2, 80)} w{i}", None) for i in range(3)]
+    rows += [(50, prose(3, 80), None), (51, prose(4, 80), None), (60, None, None), (61, None, None)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{scratch}/documents.parquet")
+    parts = jobs.packed_sequences(spark, scratch).collect()
+    assert Counter(p["doc_id"] for p in parts) == Counter(r[0] for r in rows)
+    at = defaultdict(list)
+    for p in parts:
+        at[p["doc_id"]].append(p["sequence_id"])
+    assert len({at[i][0] for i in range(4)}) == 4
+    assert len(set(at[None])) == 3
+    assert at[60] == at[61]
+    assert len({p["sequence_id"] for p in parts}) == 4
