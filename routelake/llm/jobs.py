@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from routelake.llm import bpe, html_text, near_duplicates, packing, quality_model, quality_rules, repeated_passages, sharding, toxicity, vectors
+from routelake.llm import bpe, fragment_bpe, html_text, near_duplicates, packing, quality_model, quality_rules, repeated_passages, sharding, toxicity, vectors
 
 #: A score from here on counts as label 1.
 CUTOFF = 0.3
@@ -43,6 +43,20 @@ def encode_round_trip(spark: SparkSession, tables_dir: str, ranks_path: str | No
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def fragment_round_trip(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Encode every document by a tokenizer file and decode its tokens again, with digests of both.
+
+    ``tokenizer_path`` defaults to the byte-level vocabulary in the folder that
+    the environment variable TOKENIZER_DIR names.
+    """
+    codec = fragment_bpe.codec(spark, tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded = fragment_bpe.encode_texts(_table(spark, tables_dir, "documents"), codec)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    counted = encoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"), "token_ids")
+    decoded = fragment_bpe.decode_tokens(counted, codec, ["doc_id", "n_tokens", "ids_sha256"])
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measure every document and judge it by the quality rules, cheapest rejections first."""
     docs = _table(spark, tables_dir, "documents")
