@@ -1,9 +1,10 @@
 """Column types of CSV sources, inferred from their values with Spark aggregates.
 
 A column's type is the first rule that fits its non-missing values:
-no data rows -> string; rows but no values -> double; all integers that fit
-64 bits -> bigint; all decimal or exponent numbers -> double; all true/false
-(any case) with nothing missing -> boolean; otherwise string. Dates stay text.
+no data rows -> string; rows but no values -> double; all integers -> bigint, or
+string if any needs more than 64 bits, so that it keeps its digits; all decimal
+or exponent numbers -> double; all true/false (any case) with nothing missing ->
+boolean; otherwise string. Dates stay text.
 Inference is one group-by over (source, column) of the unpivoted data
 records, merged map-side, so one huge file is still spread over tasks.
 """
@@ -29,10 +30,6 @@ def with_member_key(df: DataFrame) -> DataFrame:
     return df.withColumn(MEMBER_KEY, F.coalesce(F.col("member"), F.lit("")))
 
 
-def _fits_bigint(v: Column) -> Column:
-    return v.rlike(INTEGER_PATTERN) & v.try_cast("bigint").isNotNull()
-
-
 def column_names(header: Sequence[str]) -> list[str]:
     """Table column names for a header: empty names become '_c<i>', repeated names get their position."""
     seen: dict[str, int] = {}
@@ -69,7 +66,8 @@ def column_types(records: DataFrame, profiles: DataFrame | None = None) -> DataF
     v = F.col("value")
     stats = values.groupBy(*SOURCE_KEYS, "pos0").agg(
         F.count(v).alias("non_null"),
-        F.bool_and(F.when(v.isNotNull(), _fits_bigint(v))).alias("all_int"),
+        F.bool_and(F.when(v.isNotNull(), v.rlike(INTEGER_PATTERN))).alias("all_int"),
+        F.bool_and(F.when(v.rlike(INTEGER_PATTERN), v.try_cast("bigint").isNotNull())).alias("all_fit"),
         F.bool_and(F.when(v.isNotNull(), v.rlike(DECIMAL_PATTERN))).alias("all_dec"),
         F.bool_and(F.when(v.isNotNull(), F.lower(v).isin("true", "false"))).alias("all_bool"),
     )
@@ -82,7 +80,7 @@ def column_types(records: DataFrame, profiles: DataFrame | None = None) -> DataF
     inferred = (
         F.when(n_rows == 0, "string")
         .when(non_null == 0, "double")
-        .when(F.col("all_int"), "bigint")
+        .when(F.col("all_int"), F.when(F.col("all_fit"), "bigint").otherwise("string"))
         .when(F.col("all_dec"), "double")
         .when(F.col("all_bool") & (non_null == n_rows), "boolean")
         .otherwise("string")
@@ -113,12 +111,15 @@ def value_by_name(name: str, kind: str) -> Column:
     Needs the record's ``header`` and ``fields``; files with different layouts are
     projected in one pass. Kinds: 'text' (the field as written, missing text
     'unknown', null when the source lacks the column), 'filled_text' (also
-    'unknown' when the column is absent), 'double' and 'bigint' (parsed
+    'unknown' when the column is absent), 'nullable_text' (null where text is
+    missing), 'double' and 'bigint' (parsed
     numbers, null when missing or not a number). Text never passes through the
     inferred type, so a code like '007' stays as it is.
     """
     pos = F.array_position(F.col("header"), F.lit(name))
     raw = F.when(pos > 0, null_if_missing(F.get(F.col("fields"), (pos - 1).cast("int"))))
+    if kind == "nullable_text":
+        return raw
     if kind == "filled_text":
         return F.coalesce(raw, F.lit(UNKNOWN))
     if kind == "text":

@@ -87,3 +87,19 @@ def build_fact(
         F.col("Price").alias("price"),
         *[F.col(c).alias(c.lower()) for c in extra_cols],
     )
+
+
+def delivery_fact(flights: DataFrame, airports: DataFrame, key: str, broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
+    """Fact rows of many deliveries at once: ``key`` and the 13 fact columns.
+
+    Both inputs carry ``key``, the delivery they came in, and have their missing
+    text filled. A flight meets only the airports of its own delivery.
+    """
+    small = measure(airports.select(key, "iata", "airport", "City", "State", "Country")).fits(broadcast_bytes)
+    origin = airport_role(airports.withColumnRenamed(key, "_oa"), "origin", keep=("_oa",))
+    dest = airport_role(airports.withColumnRenamed(key, "_da"), "dest", keep=("_da",))
+    joined = join_dimension(flights, origin, [key, "Orgin"], ["_oa", "origin_iata"], small)
+    joined = join_dimension(joined, dest, [key, "Dept"], ["_da", "dest_iata"], small)
+    return joined.select(
+        key, F.col("Flight").alias("flight"), *FACT_COLUMNS[1:11], F.col("Stops").alias("stops"), F.col("Price").alias("price")
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from routelake.operators import ranking, reports
 from routelake.operators.fact import build_fact
+from routelake.operators.lifecycle import route_lifecycle as lifecycle_of
 from routelake.sources import tables
 
 DEFAULT_TOP_K = 10
@@ -390,3 +391,19 @@ def origin_country_dashboard(
     spark: SparkSession, tables_dir: str, origin_countries: list[str] | None = None
 ) -> DataFrame:
     return reports.origin_country_dashboard(fact_rows(spark, tables_dir), origin_countries)
+
+
+def route_lifecycle(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last day, days flown and longest pause of every airport pair: new, seasonal and dropped routes."""
+    return lifecycle_of(tables.flights(spark, tables_dir), tables.airports(spark, tables_dir))
+
+
+ROUTE_LIFECYCLE_SQL = FACT_ROWS_SQL + """, days AS (
+  SELECT DISTINCT origin_iata, dest_iata, CAST(timezone('UTC', departed) AS DATE) AS day FROM fact WHERE departed IS NOT NULL
+), gaps AS (
+  SELECT *, day - lag(day) OVER (PARTITION BY origin_iata, dest_iata ORDER BY day) AS pause FROM days
+)
+SELECT origin_iata, dest_iata, min(day) AS first_day, max(day) AS last_day, count(*) AS n_days,
+       CAST(coalesce(max(pause), 0) AS INTEGER) AS longest_pause,
+       CAST((SELECT max(day) FROM days) - max(day) AS INTEGER) AS idle_days
+FROM gaps GROUP BY 1, 2"""

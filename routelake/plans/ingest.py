@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from routelake.functions.text import file_name_of
-from routelake.operators.fact import FACT_COLUMNS, airport_role
-from routelake.operators.joins import DEFAULT_BROADCAST_BYTES, join_dimension, measure
+from routelake.operators.fact import FACT_COLUMNS, delivery_fact
+from routelake.operators.joins import DEFAULT_BROADCAST_BYTES
 from routelake.plans.ingest_core import NO_READABLE_CSV, IngestRun, ingest_sources
 from routelake.session import new_run_dir
 from routelake.sinks.lake import create_run_database, publish_table, quote
@@ -26,6 +26,8 @@ AIRPORT_TARGETS = [("iata", "filled_text"), ("airport", "filled_text"), ("City",
                    ("State", "filled_text"), ("Country", "filled_text")]
 FLIGHT_TARGETS = [("Flight", "text"), ("Orgin", "text"), ("Dept", "text"), ("Stops", "double"),
                   ("Price", "double"), ("Departed", "text")]
+# Flight columns as the fact table needs them.
+FACT_FLIGHT_TARGETS = [("Flight", "filled_text"), ("Orgin", "filled_text"), ("Dept", "filled_text"), ("Stops", "bigint"), ("Price", "bigint")]
 
 
 def _new_run(spark: SparkSession, label: str) -> tuple[str, str]:
@@ -92,20 +94,10 @@ def archive_fact_rows(run: IngestRun, broadcast_bytes: int = DEFAULT_BROADCAST_B
 
     airports = run.rows(AIRPORT_TARGETS).where(F.col("member") == AIRPORT_FILE_NAMES[0])
     airports = airports.select(F.col("path").alias("archive"), "iata", "airport", "City", "State", "Country")
-    flights = run.rows(
-        [("Flight", "filled_text"), ("Orgin", "filled_text"), ("Dept", "filled_text"), ("Stops", "bigint"), ("Price", "bigint")]
-    ).where(F.col("member") == FLIGHT_FILE_NAME)
+    flights = run.rows(FACT_FLIGHT_TARGETS).where(F.col("member") == FLIGHT_FILE_NAME)
     flights = flights.join(usable, flights["path"] == usable["_ok"], "left_semi").withColumnRenamed("path", "archive")
 
-    small = measure(airports).fits(broadcast_bytes)
-    origin = airport_role(airports.withColumnRenamed("archive", "_oa"), "origin", keep=("_oa",))
-    dest = airport_role(airports.withColumnRenamed("archive", "_da"), "dest", keep=("_da",))
-    joined = join_dimension(flights, origin, ["archive", "Orgin"], ["_oa", "origin_iata"], small)
-    joined = join_dimension(joined, dest, ["archive", "Dept"], ["_da", "dest_iata"], small)
-    fact = joined.select(
-        "archive", F.col("Flight").alias("flight"), *FACT_COLUMNS[1:11],
-        F.col("Stops").alias("stops"), F.col("Price").alias("price"),
-    )
+    fact = delivery_fact(flights, airports, "archive", broadcast_bytes)
     return fact, rejected
 
 

@@ -15,8 +15,9 @@ work does not loop over files:
 4. the driver collects the distinct signatures and pages through the sources
    to register the catalog tables.
 
-Sources that are empty, have a row longer than their header, or whose table
-name is empty or collides are rejected and reported, not loaded.
+Sources that are empty or damaged, have a row longer than their header, or whose
+table name is empty or collides are rejected and reported, not loaded; their
+neighbours in the same archive are.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ from routelake.operators.csv_typing import (
 )
 from routelake.operators.joins import DEFAULT_BROADCAST_BYTES, join_dimension, measure
 from routelake.sinks.lake import external_table, quote
-from routelake.sources.csv_records import csv_records
+from routelake.sources.csv_records import UNREADABLE, csv_records
 
 #: Why an archive that is damaged, or holds no CSV with records, is rejected.
 NO_READABLE_CSV = "no_readable_csv"
@@ -215,10 +216,12 @@ def ingest_sources(
     """
     if records is None:
         staged_dir = f"{run_dir}/staged_records"
-        csv_records(files).write.mode("overwrite").parquet(staged_dir)
+        csv_records(files, report_unreadable=True).write.mode("overwrite").parquet(staged_dir)
         staged = spark.read.parquet(staged_dir)
     else:
         staged = records
+    damaged = staged.where((F.col("record_no") == UNREADABLE) & F.col("member").isNotNull())
+    staged = staged.where(F.col("record_no") != UNREADABLE)
 
     prof = source_types(staged, infer_types)
     prof = source_names(prof, colliding, skip_clashes)
@@ -239,7 +242,7 @@ def ingest_sources(
         F.when(F.col("path").endswith(".zip"), NO_READABLE_CSV).otherwise("empty").alias("reason"),
     )
     rejected = sources.where(F.col("status") != "ok").select("path", "member", F.col("status").alias("reason"))
-    rejected = rejected.unionByName(empty)
+    rejected = rejected.unionByName(empty).unionByName(damaged.select("path", "member", F.lit("damaged").alias("reason")))
 
     tables_root = lake_dir or run_dir
     run = IngestRun(

@@ -35,20 +35,80 @@ MEMBER_SCHEMA = T.StructType([
     T.StructField("n_records", T.LongType(), True),
 ])
 
+OUTCOME_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType(), False),
+    T.StructField("outcome", T.StringType(), False),
+    T.StructField("n_records", T.LongType(), True),
+])
+
 DEFAULT_BATCH_ROWS = 4096
+#: Unpacked bytes of a member that are held in memory; a longer one is checked first, then unpacked again.
+HELD_BYTES = 64 * 1024 * 1024
+#: ``record_no`` of the one row that stands for a CSV that cannot be read.
+UNREADABLE = -1
 
 
-def _record_decoder(batch_rows: int):
-    def decode(batches):
-        import csv
-        import io
-        import sys
-        import zipfile
-        import zlib
+def _csv_sources(strict: bool, held_bytes: int = HELD_BYTES):
+    """A function giving (member, CSV records) for every CSV in a landed file.
 
-        import pyarrow as pa
+    The member is null for a loose file. A CSV is checked to its end before its
+    first record is given, so it yields all of its records or none: in place of
+    the records stands None if the CSV, or the archive as a whole (member
+    null), cannot be unpacked or, when ``strict``, is not UTF-8.
+    """
+    import codecs
+    import csv
+    import io
+    import lzma
+    import sys
+    import zipfile
+    import zlib
+
+    damage = (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, NotImplementedError, RuntimeError, OSError, ValueError)
+
+    def checked(open_stream):
+        decode = codecs.getincrementaldecoder("utf-8")().decode if strict else lambda part, final=False: None
+        stream = open_stream()
+        start = part = stream.read(held_bytes)
+        while part:
+            decode(part)
+            part = stream.read(1 << 20)
+            if part:
+                start = None
+        decode(b"", final=True)
+        return open_stream() if start is None else io.BytesIO(start)
 
+    def records(open_stream):
         csv.field_size_limit(sys.maxsize)
+        try:
+            stream = checked(open_stream)
+        except damage:  # cut off, corrupt, encrypted, of an unknown method, or no UTF-8
+            return None
+        text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
+        return (fields for fields in csv.reader(text) if fields)
+
+    def sources(path, data):
+        if not path.endswith(".zip"):
+            yield None, records(lambda: io.BytesIO(data))
+            return
+        try:
+            archive = zipfile.ZipFile(io.BytesIO(data))
+        except damage:
+            yield None, None
+            return
+        for info in archive.infolist():
+            if "/" not in info.filename and info.filename.endswith(".csv"):
+                yield info.filename, records(lambda: archive.open(info))
+
+    return sources
+
+
+def _record_decoder(batch_rows: int, report_unreadable: bool):
+    sources = _csv_sources(strict=False)
+
+    def decode(batches):
+        import pyarrow as pa
+
         schema = pa.schema([
             pa.field("path", pa.string(), False),
             pa.field("member", pa.string()),
@@ -59,52 +119,31 @@ def _record_decoder(batch_rows: int):
         ])
         cols = {name: [] for name in schema.names}
 
+        def add(*values):
+            for column, value in zip(cols.values(), values, strict=True):
+                column.append(value)
+
         def flush():
             batch = pa.RecordBatch.from_pydict(cols, schema=schema)
             for values in cols.values():
                 values.clear()
             return batch
 
-        def records(path, member, stream):
-            text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
-            header = None
-            n = 0
-            for fields in csv.reader(text):
-                if not fields:
-                    continue
-                if header is None:
-                    header = fields
-                cols["path"].append(path)
-                cols["member"].append(member)
-                cols["record_no"].append(n)
-                cols["n_header"].append(len(header))
-                cols["header"].append(header)
-                cols["fields"].append(fields)
-                n += 1
-                if len(cols["path"]) >= batch_rows:
-                    yield flush()
-
         for batch in batches:
             paths = batch.column("path").to_pylist()
             contents = batch.column("content")
             for i, path in enumerate(paths):
-                data = contents[i].as_py() or b""
-                if path.endswith(".zip"):
-                    try:
-                        archive = zipfile.ZipFile(io.BytesIO(data))
-                        damaged = archive.testzip() is not None
-                    except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError):
-                        damaged = True  # cut off, corrupt, encrypted or of an unknown method
-                    if damaged:
+                for member, records in sources(path, contents[i].as_py() or b""):
+                    if records is None:
+                        if report_unreadable:
+                            add(path, member, UNREADABLE, 0, [], [])
                         continue
-                    for info in archive.infolist():
-                        name = info.filename
-                        if "/" in name or not name.endswith(".csv"):
-                            continue
-                        with archive.open(info) as member_stream:
-                            yield from records(path, name, member_stream)
-                else:
-                    yield from records(path, None, io.BytesIO(data))
+                    header = None
+                    for n, fields in enumerate(records):
+                        header = header or fields
+                        add(path, member, n, len(header), header, fields)
+                        if len(cols["path"]) >= batch_rows:
+                            yield flush()
         if cols["path"]:
             yield flush()
 
@@ -112,25 +151,14 @@ def _record_decoder(batch_rows: int):
 
 
 def _member_lister():
+    sources = _csv_sources(strict=False)
+
     def list_members(batches):
-        import csv
         import io
-        import sys
         import zipfile
-        import zlib
 
         import pyarrow as pa
 
-        csv.field_size_limit(sys.maxsize)
-
-        def data_records(archive, info):
-            try:
-                with archive.open(info) as stream:
-                    text = io.TextIOWrapper(stream, encoding="utf-8-sig", errors="replace", newline="")
-                    return max(0, sum(1 for fields in csv.reader(text) if fields) - 1)
-            except (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, RuntimeError):
-                return None  # damaged, encrypted or of an unknown method
-
         schema = pa.schema([
             pa.field("archive", pa.string(), False),
             pa.field("member", pa.string(), False),
@@ -143,34 +171,79 @@ def _member_lister():
             paths = batch.column("path").to_pylist()
             contents = batch.column("content")
             for i, path in enumerate(paths):
+                data = contents[i].as_py() or b""
                 try:
-                    archive = zipfile.ZipFile(io.BytesIO(contents[i].as_py() or b""))
+                    members = zipfile.ZipFile(io.BytesIO(data)).infolist()
                 except zipfile.BadZipFile:
                     continue
-                for info in archive.infolist():
+                counted = sources(path, data)
+                for info in members:
                     out["archive"].append(path)
                     out["member"].append(info.filename)
                     out["n_bytes"].append(info.file_size)
                     listed = "/" not in info.filename and info.filename.endswith(".csv")
                     out["listed"].append(listed)
-                    out["n_records"].append(data_records(archive, info) if listed else None)
+                    records = next(counted)[1] if listed else None
+                    out["n_records"].append(None if records is None else max(0, sum(1 for _ in records) - 1))
             yield pa.RecordBatch.from_pydict(out, schema=schema)
 
     return list_members
 
 
+def _outcome_finder():
+    sources = _csv_sources(strict=True)
+
+    def outcome(path, data):
+        """The outcome of one candidate file and its data records if it can be loaded."""
+        found, damaged, headed, long_row, n_data = False, False, False, False, 0
+        for _, records in sources(path, data):
+            found = True
+            if records is None:
+                damaged = True
+                continue
+            header = next(records, None)
+            headed = headed or header is not None
+            for fields in records:
+                n_data += 1
+                long_row = long_row or len(fields) > len(header)
+        if not found:
+            return "no_csv", None
+        if damaged:
+            return "damaged", None
+        if not headed:
+            return "empty", None
+        return ("long_row", None) if long_row else ("loaded", n_data)
+
+    def find(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            paths, wanted = batch.column("path").to_pylist(), batch.column("candidate").to_pylist()
+            contents = batch.column("content")
+            found = [outcome(p, contents[i].as_py() or b"") if wanted[i] else ("ignored", None) for i, p in enumerate(paths)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("path"), pa.array([o for o, _ in found], pa.string()), pa.array([n for _, n in found], pa.int64())],
+                names=["path", "outcome", "n_records"],
+            )
+
+    return find
+
+
 def is_archive(path: F.Column) -> F.Column:
     return path.endswith(".zip")
 
 
-def csv_records(files: DataFrame, batch_rows: int = DEFAULT_BATCH_ROWS) -> DataFrame:
+def csv_records(files: DataFrame, batch_rows: int = DEFAULT_BATCH_ROWS, report_unreadable: bool = False) -> DataFrame:
     """Records of the given landed files: rows whose path ends '.zip' are archives whose
     top-level '.csv' members are read; every other row is read as one CSV file.
 
     Output: path, member (null for loose files), record_no (0 is the header),
-    n_header (header field count), header, fields (text as written).
+    n_header (header field count), header, fields (text as written). A CSV that
+    cannot be unpacked gives no records and does not touch its neighbours; with
+    ``report_unreadable`` it gives one row with record_no UNREADABLE (member null
+    if the archive as a whole cannot be opened).
     """
-    return files.select("path", "content").mapInArrow(_record_decoder(batch_rows), RECORD_SCHEMA)
+    return files.select("path", "content").mapInArrow(_record_decoder(batch_rows, report_unreadable), RECORD_SCHEMA)
 
 
 def zip_members(files: DataFrame) -> DataFrame:
@@ -182,3 +255,16 @@ def zip_members(files: DataFrame) -> DataFrame:
     """
     archives = files.where(is_archive(F.col("path"))).select("path", "content")
     return archives.mapInArrow(_member_lister(), MEMBER_SCHEMA)
+
+
+def load_outcomes(files: DataFrame, candidate: F.Column) -> DataFrame:
+    """What the ingest makes of every file: path, outcome and n_records.
+
+    Files that are no ``candidate`` are 'ignored' and their contents not read.
+    The others are 'damaged' (they, or one of their CSVs, cannot be unpacked or
+    are not UTF-8), 'no_csv' (an archive without a top-level '.csv' member),
+    'empty' (no CSV has a header), 'long_row' (a record is longer than its
+    header) or 'loaded', with the number of records after the headers.
+    """
+    rows = files.select("path", candidate.alias("candidate"), F.when(candidate, F.col("content")).alias("content"))
+    return rows.mapInArrow(_outcome_finder(), OUTCOME_SCHEMA)

@@ -46,8 +46,8 @@ def infer(values: list[str | None], n_rows: int) -> str:
         return "string"
     if not present:
         return "double"
-    if all(re.fullmatch(r"[+-]?[0-9]+", v) and -(2**63) <= int(v) < 2**63 for v in present):
-        return "bigint"
+    if all(re.fullmatch(r"[+-]?[0-9]+", v) for v in present):
+        return "bigint" if all(-(2**63) <= int(v) < 2**63 for v in present) else "string"
     if all(re.fullmatch(DEC, v) for v in present):
         return "double"
     if all(v.lower() in ("true", "false") for v in present) and len(present) == n_rows:

@@ -173,7 +173,10 @@ def test_numeric_codes_stay_text_and_names_may_clash(spark):
     fact = spark.table(ingest.archives_to_fact(spark, files, run_dir, db)).collect()
     assert [(r.flight, r.origin_iata, r.dest_country, r.price) for r in fact] == [("12", "007", "X", 90071992547409931)]
     rejected = {(r.archive, r.reason) for r in spark.table(f"{db}.rejected_archives").collect()}
-    assert rejected == {(f"landing/d{i}/a.zip", "no_readable_csv") for i in (2, 3, 4)}
+    unread = {("landing/d2/a.zip", "no_readable_csv"), ("landing/d3/a.zip", "no_airports"), ("landing/d4/a.zip", "no_readable_csv")}
+    assert rejected == unread
+    files = {tuple(r) for r in spark.table(f"{db}.rejected_files").where("reason = 'damaged'").collect()}
+    assert files == {("landing/d3/a.zip", "AirPorts.csv", "damaged")}
 
 
 def test_airport_files_of_like_names_all_load(spark):

@@ -6,7 +6,7 @@ import pytest
 from routelake.operators.csv_typing import column_types
 from routelake.plans import landing
 from routelake.sources import landing as lf
-from routelake.sources.csv_records import csv_records, zip_members
+from routelake.sources.csv_records import UNREADABLE, csv_records, load_outcomes, zip_members
 from tests import brute
 from tests.fixtures import listing, zip_bytes
 from tests.oracle import assert_same_bag
@@ -50,11 +50,11 @@ def test_type_rules(spark):
 
 
 def test_header_only_and_overflow(spark):
-    """A header-only file types as text; an integer past 64 bits is still a decimal number."""
-    files = {"landing/d1/h.csv": b"x,y\n", "landing/d1/big.csv": b"n\n99999999999999999999\n"}
+    """A header-only file types as text, and so do integers past 64 bits, which keep their digits."""
+    files = {"landing/d1/h.csv": b"x,y\n", "landing/d1/big.csv": b"n\n99999999999999999999\n1\n"}
     types = {(r.path, r.column): r.inferred_type for r in column_types(csv_records(listing(spark, files))).collect()}
     assert types == {("landing/d1/h.csv", "x"): "string", ("landing/d1/h.csv", "y"): "string",
-                     ("landing/d1/big.csv", "n"): "double"}
+                     ("landing/d1/big.csv", "n"): "string"}
 
 
 def test_file_names(spark):
@@ -129,6 +129,62 @@ def test_archive_member_inventory_brute_force(spark, sf001):
     assert got == want
 
 
+def damaged_zip(members, bad):
+    """An archive in which the packed bytes of one member, made up for the test, are overwritten."""
+    data = bytearray(zip_bytes(members))
+    at = data.index(bad.encode()) + len(bad)
+    data[at : at + 4] = b"\xff\xff\xff\xff"
+    return bytes(data)
+
+
+def test_a_damaged_member_does_not_touch_its_neighbours(spark):
+    members = {"AirPorts.csv": b"iata\nAAA\n", "notes.txt": b"hi", "Flights(2).csv": b"Flight\nx\ny\n"}
+    files = {"landing/d1/a.zip": damaged_zip(members, "notes.txt"), "landing/d2/b.zip": damaged_zip(members, "AirPorts.csv"), "landing/d3/c.zip": b"PK"}
+    rows = _records(spark, files)
+    assert [(r.path[-5], r.member, r.fields[0]) for r in rows] == [
+        ("a", "AirPorts.csv", "iata"), ("a", "AirPorts.csv", "AAA"), ("a", "Flights(2).csv", "Flight"), ("a", "Flights(2).csv", "x"), ("a", "Flights(2).csv", "y"),
+        ("b", "Flights(2).csv", "Flight"), ("b", "Flights(2).csv", "x"), ("b", "Flights(2).csv", "y"),
+    ]
+    reported = csv_records(listing(spark, files), report_unreadable=True).where(f"record_no = {UNREADABLE}").collect()
+    assert {(r.path, r.member) for r in reported} == {("landing/d2/b.zip", "AirPorts.csv"), ("landing/d3/c.zip", None)}
+
+
+def test_load_outcomes(spark):
+    """One made-up file for every outcome; the first that fits counts."""
+    latin = "Café".encode("latin-1")
+    files = {
+        "landing/d1/notes.txt": b"x", "landing/d1/sub/deep.csv": b"a\n1,2\n", "landing/d1/UP.CSV": b"a\n",
+        "landing/d1/bad.zip": b"PK", "landing/d1/latin.csv": b"a\n" + latin + b",2\n", "landing/d1/sub/member.zip": zip_bytes({"a.csv": b"a\n1\n", "b.csv": latin}),
+        "landing/d1/none.zip": zip_bytes({"sub/a.csv": b"a\n", "n.txt": latin}), "landing/d1/empty.csv": b"\n\n", "landing/d1/empties.zip": zip_bytes({"a.csv": b"", "b.csv": b"\n"}),
+        "landing/d1/long.csv": b"a,b\n1\n1,2,3\n", "landing/d1/long.zip": zip_bytes({"a.csv": b"", "b.csv": b"a\n1,2\n"}),
+        "landing/d1/head.csv": b"\xef\xbb\xbfa,b\n", "landing/d1/good.csv": b'a,b\n"x\ny",2\n\n1\n1\n', "landing/d1/good.zip": zip_bytes({"a.csv": b"a\n1\n", "b.csv": b"", "c.csv": b"a\n1\n2\n"}),
+    }
+    rows = listing(spark, files)
+    candidate = rows.path.endswith(".zip") | (rows.path.endswith(".csv") & ~rows.path.contains("sub/deep"))
+    got = {r.path.removeprefix("landing/d1/"): (r.outcome, r.n_records) for r in load_outcomes(rows, candidate).collect()}
+    assert got == {
+        "notes.txt": ("ignored", None), "sub/deep.csv": ("ignored", None), "UP.CSV": ("ignored", None),
+        "bad.zip": ("damaged", None), "latin.csv": ("damaged", None), "sub/member.zip": ("damaged", None),
+        "none.zip": ("no_csv", None), "empty.csv": ("empty", None), "empties.zip": ("empty", None),
+        "long.csv": ("long_row", None), "long.zip": ("long_row", None),
+        "head.csv": ("loaded", 0), "good.csv": ("loaded", 3), "good.zip": ("loaded", 3),
+    }
+
+
+def test_load_report_brute_force(spark, sf001):
+    rows = brute.landing_rows(sf001)
+    found = {}
+    for path, _, recs in brute.sources(rows):
+        found.setdefault(path, []).append(recs)
+    got = {r.path: (r.outcome, r.n_records) for r in landing.landing_load_report(spark, sf001).collect()}
+    assert set(got) == {path for path, *_ in rows}
+    for path, (outcome, n) in got.items():
+        files = [recs for recs in found.get(path, []) if recs]
+        long_row = any(len(r) > len(recs[0]) for recs in files for r in recs)
+        want = "ignored" if path not in found else "empty" if not files else "long_row" if long_row else "loaded"
+        assert (outcome, n) == (want, sum(len(recs) - 1 for recs in files) if want == "loaded" else None)
+
+
 def test_redelivered_needs_equal_bytes(spark):
     files = {"landing/a/x.csv": b"same", "landing/b/y.csv": b"same", "landing/c/z.csv": b"diff",
              "landing/d/e.csv": b"", "landing/e/f.csv": b""}
