@@ -4,8 +4,10 @@ Every page scores its own containers and votes for the path of the best one: the
 tags and classes from the body down, digits generalised. Pages of one host tend
 to share a template, so the path with most votes is where the host keeps its
 articles; every page is then read again at that path. A page without it keeps
-its own best container. All containers at the path are taken, and what else the
-article element around them holds, such as the headline, unless it is links.
+its own best container. Text that most pages of a host repeat does not count for a
+container, so a long "About us" column does not win over a short article. The
+rest of the article or main element around the container, such as the headline, is
+taken too, unless it is links.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from hashlib import blake2b
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -60,8 +63,12 @@ DROPPED_NAMES, EXTRA_NAMES = (
 EXTRA_TAGS = frozenset("aside button dialog footer nav select".split())
 DROPPED_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 ARTICLE_NAMES = re.compile(r"article|content|post|entry|story|main|text", re.IGNORECASE)
+#: How much more the text of a container counts that is, or is named like, an article.
+NAMED = 1.5
 #: How much of a block's length counts for each further container around it.
 OUTWARD = 0.7
+#: Pages of a host on which a text must stand, besides being on most of them, to count as repeated.
+REPEATS = 3
 
 
 def _dropped(tag: str, attributes: dict[str, str], in_article: bool) -> int:
@@ -105,8 +112,9 @@ class Page:
         self._all_text, self._article_text, self._article_in = [0], [0], 0
         self.paths, self.parents, self.bonus = ["body"], [-1], [1.0]
         self.blocks: list[tuple[int, str, int]] = []  # container, text, characters inside links
-        self.headings: set[int] = set()  # numbers of the blocks that are headings
+        self.told: set[int] = set()  # numbers of the blocks that are headings or say something outside links
         self._runs: list[str] = []
+        self._says = False
         self._linked = 0
         self._at = 0
         self._open_tags: Counter[str] = Counter()
@@ -144,15 +152,18 @@ class Page:
         if not left_out:
             run = html.unescape(raw)
             self._runs.append(run)
-            self._linked += len(run) * bool(self._open_tags["a"])
+            if self._open_tags["a"]:
+                self._linked += len(run)
+            else:
+                self._says = self._says or any(map(str.isalnum, run))
 
     def _end_block(self, stack: list[tuple[str, int, int]]) -> None:
         text = " ".join("".join(self._runs).split())
         if text:
-            if self._open_tags["h1"] or self._open_tags["h2"]:
-                self.headings.add(len(self.blocks))
+            if self._says or self._open_tags["h1"] or self._open_tags["h2"]:
+                self.told.add(len(self.blocks))
             self.blocks.append((stack[-1][1] if stack else 0, text, self._linked))
-        self._runs, self._linked = [], 0
+        self._runs, self._linked, self._says = [], 0, False
 
     def _open(self, tag: str, raw: str, stack: list[tuple[str, int, int]]) -> None:
         closes = CLOSES.get(tag, {"p"} if tag in BLOCKS else ())
@@ -185,26 +196,30 @@ class Page:
             self.paths.append(f"{self.paths[around]}/{step}")
             self.parents.append(around)
             own = tag in ("article", "main") or ARTICLE_NAMES.search(f"{attributes.get('class', '')} {attributes.get('id', '')}")
-            self.bonus.append(1.5 if own else 1.0)
+            self.bonus.append(NAMED if own else 1.0)
             around = len(self.paths) - 1
         stack.append((tag, around, dropped))
         self._open_tags[tag] += 1
 
-    def scores(self) -> list[float]:
+    def scores(self, repeated: frozenset[bytes] = frozenset()) -> list[float]:
         """Text outside links, counted in full for the nearest container and less for those around it."""
         found = [0.0] * len(self.paths)
         for node, text, linked in self.blocks:
-            share = float(max(0, len(text) - linked))
-            while node >= 0:
+            share = 0.0 if repeated and text_key(text) in repeated else float(max(0, len(text) - linked))
+            while node >= 0 and share:
                 found[node] += share * self.bonus[node]
                 node, share = self.parents[node], share * OUTWARD
         return found
 
-    def best(self, path: str | None = None) -> int:
-        """The container with the highest score, among those at ``path`` if there are any with text."""
-        scores = self.scores()
-        chosen = [n for n, p in enumerate(self.paths) if p == path and scores[n] > 0] or range(len(scores))
-        return max(chosen, key=lambda n: (scores[n], -n))
+    def best(self, path: str | None = None, repeated: frozenset[bytes] = frozenset()) -> int:
+        """The container with the highest score, among those at ``path`` if there are any with text.
+
+        Text that other pages repeat counts only where there is nothing else.
+        """
+        plain = self.scores()
+        own = self.scores(repeated) if repeated else plain
+        chosen = [n for n, p in enumerate(self.paths) if p == path and plain[n] > 0] or range(len(plain))
+        return max(chosen, key=lambda n: (own[n], plain[n], -n))
 
     def _inside(self, containers: set[int]) -> list[bool]:
         inside: list[bool] = []
@@ -227,15 +242,25 @@ class Page:
     def text(self, container: int) -> str:
         """The article that a container belongs to, in page order, one block per line.
 
-        That is the container, others at its path, and the rest of the article
-        or main elements around them. Outside the container itself, blocks that
-        are mostly links are navigation and left out, unless they are headings.
+        That is the container and the rest of the article or main element around
+        it. Others at its path are further parts if they are in, or are named like, an
+        article themselves; a side column may well have the same path. Outside the
+        container, blocks that say nothing outside links are navigation.
         """
         own = self._inside({container})
-        wide = self._inside({self._around(n) for n, path in enumerate(self.paths) if path == self.paths[container]})
-        return "\n".join(
-            text for i, (node, text, linked) in enumerate(self.blocks) if own[node] or wide[node] and (i in self.headings or 2 * linked <= len(text))
-        )
+        parts = {self._around(container)}
+        for n, path in enumerate(self.paths):
+            if path == self.paths[container]:
+                around = self._around(n)
+                if around != n or self.bonus[n] == NAMED:
+                    parts.add(around)
+        wide = self._inside(parts)
+        return "\n".join(text for i, (node, text, _) in enumerate(self.blocks) if own[node] or wide[node] and i in self.told)
+
+
+def text_key(text: str) -> bytes:
+    """Eight bytes that stand for a block's text."""
+    return blake2b(text.encode("utf-8", "replace"), digest_size=8).digest()
 
 
 def host_of(url: Column) -> Column:
@@ -247,15 +272,46 @@ def _decode(source: bytes | None) -> str:
     return (source or b"").decode("utf-8", "replace")
 
 
-def host_paths(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """The winning container path of every host: ``host``, ``path`` and its ``votes``."""
+def _keys(packed: bytes | None) -> frozenset[bytes]:
+    return frozenset(packed[i : i + 8] for i in range(0, len(packed), 8)) if packed else frozenset()
+
+
+def repeated_texts(pages: DataFrame) -> DataFrame:
+    """Blocks that stand on most pages of a host: ``host`` and their ``repeated`` keys, packed.
+
+    ``pages`` has ``host`` and ``html``. A host has at most twice as many such
+    blocks as its pages have on average.
+    """
+
+    def keys(sources: list[bytes | None]) -> list[pa.Array]:
+        return [pa.array([list({text_key(text) for _, text, _ in Page(_decode(s)).blocks}) for s in sources], pa.list_(pa.binary()))]
+
+    blocks = map_texts(pages, ["host"], "html", [("keys", T.ArrayType(T.BinaryType()))], keys)
+    # The empty key counts the pages themselves.
+    counts = blocks.select("host", F.explode(F.concat("keys", F.array(F.lit(b"")))).alias("key")).groupBy("host", "key").agg(F.count(F.lit(1)).alias("n"))
+    often = counts.where(F.col("n") >= REPEATS).checkpoint()
+    totals = often.where(F.octet_length("key") == 0).select("host", F.col("n").alias("pages"))
+    most = often.where(F.octet_length("key") > 0).join(totals, "host").where("2 * n > pages")
+    return most.groupBy("host").agg(F.unhex(F.array_join(F.sort_array(F.collect_list(F.hex("key"))), "")).alias("repeated"))
+
+
+def _with_host_table(pages: DataFrame, table: DataFrame) -> DataFrame:
+    """Join a table of one row per host to pages, by broadcast if its measured size allows."""
+    known = table.withColumnRenamed("host", "known_host")
+    return join_dimension(pages, known, "host", "known_host", measure(known).fits(DEFAULT_BROADCAST_BYTES), how="left").drop("known_host")
+
+
+def host_paths(pages: DataFrame) -> DataFrame:
+    """The winning container path of every host: ``host``, ``path`` and its ``votes``.
+
+    ``pages`` has ``host``, ``html`` and the ``repeated`` texts of the host.
+    """
 
-    def vote(sources: list[bytes | None]) -> list[pa.Array]:
-        read = [Page(_decode(s)) for s in sources]
-        return [pa.array([p.paths[p.best()] if p.blocks else None for p in read], pa.string())]
+    def vote(sources: list[bytes | None], repeated: list[bytes | None]) -> list[pa.Array]:
+        read = [(Page(_decode(s)), _keys(r)) for s, r in zip(sources, repeated, strict=True)]
+        return [pa.array([p.paths[p.best(None, r)] if p.blocks else None for p, r in read], pa.string())]
 
-    named = pages.select(host_of(F.col(f"`{url_col}`")).alias("host"), F.col(f"`{html_col}`").alias("html"))
-    ballots = map_texts(named, ["host"], "html", [("path", T.StringType())], vote).where("path is not null")
+    ballots = map_texts(pages, ["host", "repeated"], "html", [("path", T.StringType())], vote, also=["repeated"]).where("path is not null")
     counts = ballots.groupBy("host", "path").agg(F.count(F.lit(1)).alias("votes"))
     won = counts.groupBy("host").agg(F.max(F.struct("votes", "path")).alias("won"))
     return won.select("host", "won.path", "won.votes")
@@ -267,21 +323,21 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts and
     comments are left out, character references decoded, white space inside a
     block turned into single spaces. Null and empty pages give an empty text;
-    a page without tags is one block. Repeated rows stay repeated. Ties between
-    paths go to the one that sorts last.
+    a page without tags is one block. Repeated rows stay repeated; an empty table
+    gives no rows. Ties between paths go to the one that sorts last.
     """
-    paths = host_paths(pages, url_col, html_col).select(F.col("host").alias("known_host"), "path").checkpoint()
     source = pages.select(
         F.col(f"`{id_col}`").alias("id"), F.col(f"`{url_col}`").alias("url"), F.col(f"`{html_col}`").alias("html"), host_of(F.col(f"`{url_col}`")).alias("host")
     )
-    joined = join_dimension(source, paths, "host", "known_host", measure(paths).fits(DEFAULT_BROADCAST_BYTES), how="left")
+    source = _with_host_table(source, repeated_texts(source).checkpoint())
+    joined = _with_host_table(source, host_paths(source).select("host", "path").checkpoint())
 
-    def read(sources: list[bytes | None], found: list[str | None]) -> list[pa.Array]:
+    def read(sources: list[bytes | None], paths: list[str | None], repeated: list[bytes | None]) -> list[pa.Array]:
         texts = []
-        for source, path in zip(sources, found, strict=True):
+        for source, path, keys in zip(sources, paths, repeated, strict=True):
             page = Page(_decode(source))
-            texts.append(page.text(page.best(path)))
+            texts.append(page.text(page.best(path, _keys(keys))))
         return [pa.array(texts, pa.string())]
 
-    out = map_texts(joined, ["id", "url", "path"], "html", [("text", T.StringType())], read, also=["path"])
+    out = map_texts(joined, ["id", "url", "path", "repeated"], "html", [("text", T.StringType())], read, also=["path", "repeated"])
     return out.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "text")

@@ -75,3 +75,28 @@ def test_extras_inside_an_article_stay_out(prose):
 def test_long_class_names_are_read_fast():
     for name in ("ad" + "-11111111" * 2000, "post-" * 9000, "ad-nav" * 5000):
         assert Page(f'<div class="{name}x">text</div>').blocks == [(1, "text", 0)]
+
+
+def test_side_columns_stay_out_and_link_paragraphs_in(prose):
+    """The side column has the same tags and classes as the article, digits aside."""
+    long, side, linked = prose(1, 200), prose(2, 60), "See <a href=/r>the full report on the bridge</a>."
+    for start, between, end in (
+        ('<div class="row"><div class="col-md-8">', '</div><div class="col-md-4">', "</div></div>"),
+        ("<div>", "</div><div>", "</div>"), ("<table><tr><td>", "</td><td>", "</td></tr></table>"),
+    ):
+        page = Page(f"<body><nav>Menu</nav>{start}<h1>Title</h1><p>{long}</p>{between}<p>About us {side}</p>{end}</body>")
+        assert page.text(page.best()) == f"Title\n{long}"
+    page = Page(f'<article><h1>Title</h1><div class="text"><p>{long}</div><section><p>{linked}</p><p><a href=/t>Tag</a></p></section></article>')
+    assert page.text(page.best()) == f"Title\n{long}\nSee the full report on the bridge."
+
+
+def test_text_that_a_host_repeats_is_not_the_article(spark, prose):
+    about = prose(99, 150)
+    rows = [(i, "http://a.example/", f"<body><div><p>{prose(i, 40)}</p></div><div><h2>About</h2><p>{about}</p></div>") for i in range(6)]
+    rows += [(10 + i, "http://b.example/", f"<body><div><p>{about}</p></div>") for i in range(4)]
+    found = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {i: prose(i, 40) for i in range(6)} | {10 + i: about for i in range(4)}
+
+
+def test_empty_table(spark):
+    assert extract_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
