@@ -30,7 +30,7 @@ WORD_PATTERN = (
     r"| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Words that a worker remembers before it starts anew.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
 #: Bytes from which the merges of a fragment run over a heap.
 LONG_FRAGMENT = 256
 
@@ -192,7 +192,9 @@ def encode_texts(docs: DataFrame, shared, id_col: str = "doc_id", text_col: str
     """
 
     def make(texts: list[bytes | None]) -> list[pa.Array]:
-        return [pa.array(shared.value.encode([(t or b"").decode("utf-8", "replace") for t in texts]), pa.list_(pa.int32()))]
+        ids = shared.value.encode([(t or b"").decode("utf-8", "replace") for t in texts])
+        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+        return [pa.ListArray.from_arrays(ends, np.fromiter(chain.from_iterable(ids), np.int32, int(ends[-1])))]
 
     return map_texts(docs, [id_col], text_col, [("token_ids", T.ArrayType(T.IntegerType()))], make)
 
@@ -204,7 +206,9 @@ def decode_tokens(encoded: DataFrame, shared, keep: list[str], ids_col: str = "t
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [shared.value.decode(ids.as_py() or []) for ids in batch.column(len(keep))]
+            lists = batch.column(len(keep)).fill_null([])
+            ids, ends = lists.flatten().to_pylist(), np.cumsum([0, *lists.value_lengths().to_pylist()]).tolist()
+            texts = [shared.value.decode(ids[a:b]) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], pa.array(texts, pa.string())], names=schema.names)
 
     return encoded.select(*keep, ids_col).mapInArrow(run, schema)
