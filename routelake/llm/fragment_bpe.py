@@ -29,8 +29,10 @@ WORD_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
     r"| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
+#: Bytes of text whose words a worker holds at once.
+SLICE_BYTES = 2 * 1024 * 1024
 #: Words that a worker remembers before it starts anew.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 #: Bytes from which the merges of a fragment run over a heap.
 LONG_FRAGMENT = 256
 
@@ -56,7 +58,7 @@ class FragmentCodec:
     special: dict[str, int]
     first: list[int] = field(init=False)
     neighbours: np.ndarray = field(init=False)
-    known: dict[str, list[int]] = field(init=False, default_factory=dict)
+    known: dict[str, tuple[int, ...]] = field(init=False, default_factory=dict)
 
     def __post_init__(self) -> None:
         plain = {token: i for i, token in self.tokens.items() if i not in self.special.values()}
@@ -144,10 +146,10 @@ class FragmentCodec:
         if not words:
             return
         pieces, counts = self.fragments([word.encode() for word in words])
-        found = {piece: self.merge(piece) for piece in set(pieces)}
+        found = {piece: tuple(self.merge(piece)) for piece in set(pieces)}
         at = iter(pieces)
         for word, n in zip(words, counts.tolist(), strict=True):
-            self.known[word] = found[next(at)] if n == 1 else [i for piece in islice(at, n) for i in found[piece]]
+            self.known[word] = found[next(at)] if n == 1 else tuple(i for piece in islice(at, n) for i in found[piece])
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """The token ids of every text; the name of a special token in a text becomes that token."""
@@ -163,7 +165,7 @@ class FragmentCodec:
                 parts[-1].append((find(text, start, name.start()), name[0]))
                 start = name.end()
             parts[-1].append((find(text, start), None))
-        self.learn({word for own in parts for words, _ in own for word in words if word not in self.known})
+        self.learn(set(chain.from_iterable(words for own in parts for words, _ in own)) - self.known.keys())
         out = []
         for own in parts:
             ids: list[int] = []
@@ -196,7 +198,7 @@ def encode_texts(docs: DataFrame, shared, id_col: str = "doc_id", text_col: str
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return [pa.ListArray.from_arrays(ends, np.fromiter(chain.from_iterable(ids), np.int32, int(ends[-1])))]
 
-    return map_texts(docs, [id_col], text_col, [("token_ids", T.ArrayType(T.IntegerType()))], make)
+    return map_texts(docs, [id_col], text_col, [("token_ids", T.ArrayType(T.IntegerType()))], make, SLICE_BYTES)
 
 
 def decode_tokens(encoded: DataFrame, shared, keep: list[str], ids_col: str = "token_ids") -> DataFrame:
