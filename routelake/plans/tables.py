@@ -94,4 +94,3 @@ def build_fact_flights(spark: SparkSession, tables_dir: str) -> DataFrame:
         spark, tables.flights(spark, tables_dir), tables.airports(spark, tables_dir), f"{db}.fact_flights"
     )
     return spark.table(name)
-

@@ -6,6 +6,7 @@
 - :func:`create_table_if_absent` creates an empty table with all columns required.
 - :func:`append_table` appends rows after checking names, types and required columns.
 - :func:`publish_table` saves a table, failing if it exists unless asked to overwrite.
+- :func:`switch_table` replaces a table's rows in one switch, once the new ones are written.
 """
 
 from __future__ import annotations
@@ -125,3 +126,24 @@ def publish_table(df: DataFrame, name: str, mode: str = "errorifexists") -> str:
     """Save ``df`` as table ``name``; by default fail if it exists, or pass mode='overwrite'."""
     df.write.mode(mode).format("parquet").saveAsTable(name)
     return name
+
+
+def switch_table(df: DataFrame, name: str, versions_uri: str) -> str:
+    """Replace the rows of external table ``name`` with ``df``'s in one switch; returns the new version's folder.
+
+    Every version has a folder of its own below ``versions_uri``. The table is
+    pointed at it only after all files are written, so a failed or stopped
+    write leaves the old rows readable, and a reader who began with the old version can
+    finish. ``df`` must have the table's columns and may read the table itself.
+    """
+    spark, uri = df.sparkSession, f"{versions_uri}/{uuid.uuid4().hex}"
+    exists = spark.catalog.tableExists(name)
+    if exists and spark.table(name).schema.simpleString() != df.schema.simpleString():
+        raise ValueError(f"{df.schema.simpleString()} differs from {name}: {spark.table(name).schema.simpleString()}")
+    df.write.parquet(uri)
+    if exists:
+        spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{uri}'")
+        spark.catalog.refreshTable(name)
+    else:
+        external_table(spark, name, uri, df.schema)
+    return uri

@@ -37,6 +37,7 @@ MEMBER_SCHEMA = T.StructType([
 
 OUTCOME_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
+    T.StructField("member", T.StringType(), True),
     T.StructField("outcome", T.StringType(), False),
     T.StructField("n_records", T.LongType(), True),
 ])
@@ -103,8 +104,8 @@ def _csv_sources(strict: bool, held_bytes: int = HELD_BYTES):
     return sources
 
 
-def _record_decoder(batch_rows: int, report_unreadable: bool):
-    sources = _csv_sources(strict=False)
+def _record_decoder(batch_rows: int, report_unreadable: bool, strict: bool):
+    sources = _csv_sources(strict)
 
     def decode(batches):
         import pyarrow as pa
@@ -193,38 +194,29 @@ def _member_lister():
 def _outcome_finder():
     sources = _csv_sources(strict=True)
 
-    def outcome(path, data):
-        """The outcome of one candidate file and its data records if it can be loaded."""
-        found, damaged, headed, long_row, n_data = False, False, False, False, 0
-        for _, records in sources(path, data):
-            found = True
-            if records is None:
-                damaged = True
-                continue
-            header = next(records, None)
-            headed = headed or header is not None
-            for fields in records:
-                n_data += 1
-                long_row = long_row or len(fields) > len(header)
-        if not found:
-            return "no_csv", None
-        if damaged:
+    def outcome(records):
+        if records is None:
             return "damaged", None
-        if not headed:
+        header = next(records, None)
+        if header is None:
             return "empty", None
+        n_data, long_row = 0, False
+        for fields in records:
+            n_data += 1
+            long_row = long_row or len(fields) > len(header)
         return ("long_row", None) if long_row else ("loaded", n_data)
 
     def find(batches):
         import pyarrow as pa
 
         for batch in batches:
-            paths, wanted = batch.column("path").to_pylist(), batch.column("candidate").to_pylist()
-            contents = batch.column("content")
-            found = [outcome(p, contents[i].as_py() or b"") if wanted[i] else ("ignored", None) for i, p in enumerate(paths)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("path"), pa.array([o for o, _ in found], pa.string()), pa.array([n for _, n in found], pa.int64())],
-                names=["path", "outcome", "n_records"],
-            )
+            contents, found = batch.column("content"), []
+            for i, path in enumerate(batch.column("path").to_pylist()):
+                own = [(path, member, *outcome(records)) for member, records in sources(path, contents[i].as_py() or b"")]
+                found += own or [(path, None, "no_csv", None)]
+            types = [pa.string(), pa.string(), pa.string(), pa.int64()]
+            columns = [pa.array(c, t) for c, t in zip(list(zip(*found)) or [()] * 4, types, strict=True)]
+            yield pa.RecordBatch.from_arrays(columns, names=["path", "member", "outcome", "n_records"])
 
     return find
 
@@ -233,7 +225,7 @@ def is_archive(path: F.Column) -> F.Column:
     return path.endswith(".zip")
 
 
-def csv_records(files: DataFrame, batch_rows: int = DEFAULT_BATCH_ROWS, report_unreadable: bool = False) -> DataFrame:
+def csv_records(files: DataFrame, batch_rows: int = DEFAULT_BATCH_ROWS, report_unreadable: bool = False, strict: bool = False) -> DataFrame:
     """Records of the given landed files: rows whose path ends '.zip' are archives whose
     top-level '.csv' members are read; every other row is read as one CSV file.
 
@@ -241,9 +233,10 @@ def csv_records(files: DataFrame, batch_rows: int = DEFAULT_BATCH_ROWS, report_u
     n_header (header field count), header, fields (text as written). A CSV that
     cannot be unpacked gives no records and does not touch its neighbours; with
     ``report_unreadable`` it gives one row with record_no UNREADABLE (member null
-    if the archive as a whole cannot be opened).
+    if the archive as a whole cannot be opened). Bytes that are no UTF-8 are
+    replaced, or, when ``strict``, make a CSV unreadable.
     """
-    return files.select("path", "content").mapInArrow(_record_decoder(batch_rows, report_unreadable), RECORD_SCHEMA)
+    return files.select("path", "content").mapInArrow(_record_decoder(batch_rows, report_unreadable, strict), RECORD_SCHEMA)
 
 
 def zip_members(files: DataFrame) -> DataFrame:
@@ -257,14 +250,30 @@ def zip_members(files: DataFrame) -> DataFrame:
     return archives.mapInArrow(_member_lister(), MEMBER_SCHEMA)
 
 
+def csv_outcomes(files: DataFrame) -> DataFrame:
+    """What the ingest makes of every CSV of the given files: path, member, outcome and n_records.
+
+    'damaged' (it cannot be unpacked or is not UTF-8), 'empty' (no header),
+    'long_row' (a record is longer than the header) or 'loaded', with the number
+    of records after the header. An archive that cannot be opened is 'damaged', one
+    without a top-level '.csv' member 'no_csv', both with a null member.
+    """
+    return files.select("path", "content").mapInArrow(_outcome_finder(), OUTCOME_SCHEMA)
+
+
 def load_outcomes(files: DataFrame, candidate: F.Column) -> DataFrame:
-    """What the ingest makes of every file: path, outcome and n_records.
+    """What the ingest makes of every file, the first that fits: path, outcome and n_records.
 
     Files that are no ``candidate`` are 'ignored' and their contents not read.
-    The others are 'damaged' (they, or one of their CSVs, cannot be unpacked or
-    are not UTF-8), 'no_csv' (an archive without a top-level '.csv' member),
-    'empty' (no CSV has a header), 'long_row' (a record is longer than its
-    header) or 'loaded', with the number of records after the headers.
+    The others get the :func:`csv_outcomes` of their CSVs together: 'damaged',
+    'empty' only if all are, 'long_row', or 'loaded' with all data records.
     """
-    rows = files.select("path", candidate.alias("candidate"), F.when(candidate, F.col("content")).alias("content"))
-    return rows.mapInArrow(_outcome_finder(), OUTCOME_SCHEMA)
+    any_of = lambda outcome: F.bool_or(F.col("outcome") == outcome)
+    outcome = (
+        F.when(any_of("damaged"), "damaged").when(any_of("no_csv"), "no_csv").when(F.bool_and(F.col("outcome") == "empty"), "empty")
+        .when(any_of("long_row"), "long_row").otherwise("loaded")
+    )
+    found = csv_outcomes(files.where(candidate)).groupBy("path").agg(outcome.alias("_outcome"), F.sum("n_records").alias("_n"))
+    found = found.select("path", F.col("_outcome").alias("outcome"), F.when(F.col("_outcome") == "loaded", F.col("_n")).alias("n_records"))
+    ignored = files.where(~candidate).select("path", F.lit("ignored").alias("outcome"), F.lit(None).cast("long").alias("n_records"))
+    return found.unionByName(ignored)
