@@ -1,7 +1,7 @@
 """Exact top-k search by inner product with vector-approximation files.
 
 Vectors are stored in blocks, once exactly and once as small cell numbers per
-dimension. A query first scans a block's cells, which bound every inner product
+dimension, both worked out when the blocks are written. A query first scans a block's cells, which bound every inner product
 from both sides; it then reads exact vectors in the order of their bounds and
 stops when the k-th best found beats the bound of all that are left. Blocks of
 queries meet every block of vectors; the best of all blocks are merged.
@@ -24,6 +24,8 @@ BLOCK_ROWS = 4096
 QUERY_ROWS = 512
 #: Exact vectors read at a time.
 STEP = 32
+#: What is stored of a block.
+STORED = ("ids", "exact", "low", "width", "cells")
 
 
 def grid_components(embedding: Column, factor: int = 256) -> Column:
@@ -32,16 +34,24 @@ def grid_components(embedding: Column, factor: int = 256) -> Column:
     return F.when(usable, F.transform(embedding, lambda x: F.floor(x.cast("double") * factor).cast("long")))
 
 
+def approximate(exact: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Least value and cell width of every dimension, and the cell of every component."""
+    low = exact.min(0, initial=2**62)
+    width = (exact.max(0, initial=-(2**62)) - low) // CELLS + 1
+    return low, width, ((exact - low) // width).astype(np.uint8)
+
+
 def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
-    """Rows of ``id`` and ``vector`` packed into blocks of one dimension count."""
+    """Rows of ``id`` and ``vector`` packed into blocks of one dimension count, with their approximation."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list[tuple[int, np.ndarray]]] = {}
 
         def packed(size: int) -> pa.RecordBatch:
-            ids, exact = zip(*held.pop(size), strict=True)
-            columns = [pa.array([size]), pa.array([np.array(ids, np.int64).tobytes()]), pa.array([np.array(exact, np.int64).tobytes()])]
-            return pa.RecordBatch.from_arrays(columns, names=["size", "ids", "exact"])
+            ids, vectors = zip(*held.pop(size), strict=True)
+            exact = np.array(vectors, np.int64)
+            stored = [np.array(ids, np.int64), exact, *approximate(exact)]
+            return pa.RecordBatch.from_arrays([pa.array([size]), *(pa.array([a.tobytes()]) for a in stored)], names=["size", *STORED])
 
         for batch in batches:
             for key, vector in zip(batch["id"].to_pylist(), batch["vector"], strict=True):
@@ -52,18 +62,18 @@ def _blocks(vectors: DataFrame, rows: int) -> DataFrame:
         for size in list(held):
             yield packed(size)
 
-    return vectors.mapInArrow(run, "size long, ids binary, exact binary")
+    return vectors.mapInArrow(run, "size long, " + ", ".join(f"{c} binary" for c in STORED))
 
 
 class ApproximationFile:
-    """A block of vectors with the cell of each component."""
+    """A stored block of vectors with the cell of each component; ``n_read`` counts exact vectors read."""
 
-    def __init__(self, ids: bytes, exact: bytes, size: int) -> None:
+    def __init__(self, size: int, ids: bytes, exact: bytes, low: bytes, width: bytes, cells: bytes) -> None:
         self.ids = np.frombuffer(ids, np.int64)
         self.exact = np.frombuffer(exact, np.int64).reshape(len(self.ids), size)
-        self.low = self.exact.min(0, initial=2**62)
-        self.width = (self.exact.max(0, initial=-(2**62)) - self.low) // CELLS + 1
-        self.cells = ((self.exact - self.low) // self.width).astype(np.uint8)
+        self.low, self.width = np.frombuffer(low, np.int64), np.frombuffer(width, np.int64)
+        self.cells = np.frombuffer(cells, np.uint8).reshape(len(self.ids), size)
+        self.n_read = 0
 
     def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The middle of every inner product's range by query and vector, and half its width by query."""
@@ -86,6 +96,7 @@ class ApproximationFile:
             if len(best) == k and -best[-1][0] > middle[left[start]] + half:
                 break
             read = left[start : start + STEP]
+            self.n_read += len(read)
             best = sorted(best + [(-int(s), int(i)) for s, i in zip(self.exact[read] @ query, self.ids[read], strict=True)])[:k]
         return best
 
@@ -109,14 +120,14 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_i
     spread = max(1, blocks.count())
     blocks = blocks.withColumn("cell", F.pmod(F.xxhash64("ids"), F.lit(spread)))
     asked = rows.where("asked").groupBy("id").agg(F.min("vector").alias("vector"))
-    queries = _blocks(asked.coalesce(max(1, spread // 8)), QUERY_ROWS).toDF("size", "query_ids", "queries")
+    queries = _blocks(asked.coalesce(max(1, spread // 8)), QUERY_ROWS).select("size", F.col("ids").alias("query_ids"), F.col("exact").alias("queries"))
     queries = queries.withColumn("cell", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(spread - 1).cast("long"))))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                ids, exact, size, query_ids, queries = (batch[c][row].as_py() for c in ("ids", "exact", "size", "query_ids", "queries"))
-                file = ApproximationFile(ids, exact, size)
+                size, query_ids, queries = (batch[c][row].as_py() for c in ("size", "query_ids", "queries"))
+                file = ApproximationFile(size, *(batch[c][row].as_py() for c in STORED))
                 own = np.frombuffer(query_ids, np.int64)
                 asked = np.frombuffer(queries, np.int64).reshape(len(own), size)
                 middle, half = file.bounds(asked.astype(np.float64))

@@ -40,6 +40,18 @@ def test_measures_and_verdicts(spark, prose):
     assert quality_rules.judge_quality(docs.limit(0), quality_rules.order_rules(docs.limit(0))).count() == 0
 
 
+def test_rules_beyond_the_base_measures(prose):
+    """Made-up texts that only one rule rejects; plain prose passes all."""
+    lines = [prose(i, 12) for i in range(30)]
+    texts = {
+        "no letters": " ".join(f"{line} 12 3.4 56 78 9 0 1" for line in lines), "cut lines": "\n".join(f"{line} ..." for line in lines),
+        "bullet lines": "\n".join(f"- {line}" for line in lines), "redundant": "\n".join(f"{lines[0]} {lines[1]} {i:02}" for i in range(400)), None: "\n".join(lines),
+    }
+    for name, text in texts.items():
+        measures = quality_rules.Measures(text.encode())
+        assert [r.name for r in quality_rules.RULES if r.rejects(measures)] == ([name] if name else [])
+
+
 def labelled(spark, texts):
     docs = spark.createDataFrame([(i, t, "x") for i, (t, _) in enumerate(texts)], "doc_id long, text string, score string")
     labels = spark.createDataFrame([(i, y) for i, (_, y) in enumerate(texts)] + [(None, 1), (3, None)], "doc_id long, label int")

@@ -30,6 +30,17 @@ def test_top_k_is_exact(spark, monkeypatch, block):
     assert vectors.top_k(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_few_exact_vectors_are_read():
+    """In a block of 4,096 vectors the bounds leave a few dozen to read for each query."""
+    exact = np.floor(256 * np.random.default_rng(3).normal(size=(4096, 32))).astype(np.int64)
+    file = vectors.ApproximationFile(32, *(a.tobytes() for a in (np.arange(4096), exact, *vectors.approximate(exact))))
+    queries = exact[:20]
+    for own, (query, middle, half) in enumerate(zip(queries, *file.bounds(queries.astype(float)), strict=True)):
+        scores = sorted((-int(s), i) for i, s in enumerate(exact @ query) if i != own)
+        assert file.nearest(own, query, middle, half, 5) == scores[:5]
+    assert file.n_read <= 20 * 3 * vectors.STEP
+
+
 def test_best_fit_takes_the_tightest_compatible_sequence():
     assert packing.best_fit([6, 5, 4, 3], [None] * 4, [None] * 4, 10) == [0, 1, 0, 1]
     assert packing.best_fit([6, 5, 4], ["a", "b", "a"], [None] * 3, 10) == [0, 1, 1]
