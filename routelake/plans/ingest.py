@@ -39,33 +39,33 @@ def _named(listing: DataFrame, names: tuple[str, ...]) -> DataFrame:
     return lf.loose_csv_files(listing).where(file_name_of(F.col("path")).isin(*names))
 
 
-def ingest_airport_files(spark: SparkSession, listing: DataFrame, run_dir: str, database: str) -> IngestRun:
+def ingest_airport_files(spark: SparkSession, listing: DataFrame, run_dir: str, database: str, register: bool = False) -> IngestRun:
     """Every loose airports CSV as its own cleaned all-text table; rejects go to ``<database>.rejected_files``."""
     return ingest_sources(
         spark, _named(listing, AIRPORT_FILE_NAMES), run_dir, database, infer_types=False, skip_clashes=False,
-        rejected_table=f"{database}.rejected_files",
+        rejected_table=f"{database}.rejected_files", register=register,
     )
 
 
-def ingest_flight_files(spark: SparkSession, listing: DataFrame, run_dir: str, database: str) -> IngestRun:
+def ingest_flight_files(spark: SparkSession, listing: DataFrame, run_dir: str, database: str, register: bool = False) -> IngestRun:
     """Every loose flights CSV as its own cleaned table typed from its values."""
     return ingest_sources(
         spark, _named(listing, (FLIGHT_FILE_NAME,)), run_dir, database, infer_types=True,
-        rejected_table=f"{database}.rejected_files",
+        rejected_table=f"{database}.rejected_files", register=register,
     )
 
 
 def ingest_airport_csvs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Combined rows of the loose airports CSVs after their per-file ingest."""
     run_dir, db = _new_run(spark, "ingest-airports")
-    run = ingest_airport_files(spark, tables.landing_files(spark, tables_dir), run_dir, db)
+    run = ingest_airport_files(spark, tables.landing_files(spark, tables_dir), run_dir, db, register=True)
     return run.rows(AIRPORT_TARGETS).drop("member")
 
 
 def ingest_flight_csvs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Combined rows of the loose flights CSVs after their per-file ingest."""
     run_dir, db = _new_run(spark, "ingest-flights")
-    run = ingest_flight_files(spark, tables.landing_files(spark, tables_dir), run_dir, db)
+    run = ingest_flight_files(spark, tables.landing_files(spark, tables_dir), run_dir, db, register=True)
     return run.rows(FLIGHT_TARGETS).drop("member")
 
 
@@ -102,17 +102,18 @@ def archive_fact_rows(run: IngestRun, broadcast_bytes: int = DEFAULT_BROADCAST_B
 
 
 def archives_to_fact(
-    spark: SparkSession, listing: DataFrame, run_dir: str, database: str, mode: str = "errorifexists"
+    spark: SparkSession, listing: DataFrame, run_dir: str, database: str, mode: str = "errorifexists", register: bool = False
 ) -> str:
     """Ingest every archive's '.csv' members as tables and publish ``<database>.fact_flights``.
 
     Rejected archives go to ``<database>.rejected_archives``. The fact table is
     published with ``mode`` ('errorifexists' by default, 'overwrite' when asked).
+    ``register`` gives every member its catalog tables.
     Returns the fact table's name.
     """
     run = ingest_sources(
         spark, lf.archives(listing), run_dir, database, infer_types=True, skip_clashes=False,
-        rejected_table=f"{database}.rejected_files",
+        rejected_table=f"{database}.rejected_files", register=register,
     )
     fact, rejected = archive_fact_rows(run)
     rejected.write.mode("overwrite").format("parquet").saveAsTable(f"{database}.rejected_archives")
@@ -121,7 +122,7 @@ def archives_to_fact(
 
 def archive_to_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     run_dir, db = _new_run(spark, "archive-to-fact")
-    name = archives_to_fact(spark, tables.landing_files(spark, tables_dir), run_dir, db)
+    name = archives_to_fact(spark, tables.landing_files(spark, tables_dir), run_dir, db, register=True)
     return spark.table(name)
 
 
@@ -161,6 +162,7 @@ def resumable_landing_ingest(
     state_dir: str,
     files_per_batch: int = 50_000,
     max_batches: int | None = None,
+    register: bool = False,
 ) -> DataFrame:
     """Load every top-level CSV of every delivery folder into its own table, resumably.
 
@@ -172,7 +174,8 @@ def resumable_landing_ingest(
     per start however many batches there are. Empty files, files with a
     long row and files whose table name is empty or collides in their folder are
     skipped and logged. ``max_batches`` stops after that many batches (to
-    resume later). Returns one row per written table: folder, table_name, n_rows.
+    resume later); ``register`` also creates catalog tables. Returns one row per
+    written table: folder, table_name, n_rows.
     """
     db = _state_database(spark, state_dir)
     loose = lf.loose_csv_files(listing)
@@ -199,7 +202,7 @@ def resumable_landing_ingest(
         batch_id = f"{run_id}-{b}"
         run = ingest_sources(
             spark, paths.where(F.col("batch") == b).drop("batch"), f"{state_dir}/batches/{batch_id}", db,
-            infer_types=True, colliding=colliding, lake_dir=state_dir,
+            infer_types=True, colliding=colliding, lake_dir=state_dir, register=register,
             records=staged.where(F.col("batch") == b).drop("batch"),
         )
         ok = run.sources.select(

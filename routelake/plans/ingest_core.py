@@ -12,8 +12,8 @@ work does not loop over files:
    the records out by signature, and each signature is one write job over its
    own records, partitioned by table, with dynamic partition overwrite, so a
    rerun replaces a table instead of adding to it;
-4. the driver collects the distinct signatures and pages through the sources
-   to register the catalog tables.
+4. the driver collects the distinct signatures and, if asked to register catalog
+   tables, pages through the sources.
 
 Sources that are empty or damaged, have a row longer than their header, or whose
 table name is empty or collides are rejected and reported, not loaded; their
@@ -197,19 +197,21 @@ def ingest_sources(
     database: str,
     infer_types: bool = True,
     colliding: DataFrame | None = None,
-    register: bool = True,
+    register: bool = False,
     lake_dir: str | None = None,
     rejected_table: str | None = None,
     records: DataFrame | None = None,
     skip_clashes: bool = True,
 ) -> IngestRun:
-    """Decode, profile, type, write and register every CSV source among ``files``.
+    """Decode, profile, type and write every CSV source among ``files``, and register it on request.
 
     ``files`` is a landing listing of loose CSVs and/or archives. Text columns
     are filled with 'unknown'; with ``infer_types=False`` every column is text.
     Tables land in ``<lake_dir>/lake`` and ``<lake_dir>/native`` (``lake_dir``
-    defaults to ``run_dir``, which also holds the staged records); catalog
-    tables go to ``database`` as ``<table_key>_external`` and ``<table_key>``;
+    defaults to ``run_dir``, which also holds the staged records). With
+    ``register`` each gets catalog tables in ``database``, ``<table_key>_external`` and
+    ``<table_key>``; that takes two catalog calls a file, so very many files are
+    better read by layout, or registered later with :func:`register_tables`;
     rejected sources are written to ``rejected_table`` when given. ``records``
     may pass already staged records of ``files`` (then ``files`` needs only
     its path column). See :func:`source_names` for ``skip_clashes``.
@@ -257,7 +259,7 @@ def ingest_sources(
     # Signatures are independent write jobs; submitting them together keeps the cluster busy.
     _in_parallel([lambda g=g: _write_signature(run, dealt, g) for g in run.signatures.values()])
     if register:
-        _register(spark, run)
+        register_tables(run)
     if rejected_table is not None:
         rejected.write.mode("overwrite").format("parquet").saveAsTable(rejected_table)
         run.rejected = spark.table(rejected_table)
@@ -285,7 +287,10 @@ def table_location(run: IngestRun, t: SourceTable, native: bool = False) -> str:
     return f"{base}/{t.signature}/table_key={t.table_key}"
 
 
-def _register(spark: SparkSession, run: IngestRun) -> None:
+def register_tables(run: IngestRun) -> None:
+    """Create or replace the external and the native catalog table of every loaded source."""
+    spark = run.spark
+
     def register(t: SourceTable) -> None:
         schema = run.signatures[t.signature].schema()
         external_table(spark, f"{run.database}.{t.table_key}_external", table_location(run, t), schema)

@@ -139,7 +139,7 @@ def landed_archives_stream(
     def each(batch: DataFrame, batch_id: int) -> None:
         run = ingest_sources(
             spark, batch, f"{work_dir}/batches/{batch_id}-{uuid.uuid4().hex[:8]}", database,
-            infer_types=True, lake_dir=work_dir, skip_clashes=False,
+            infer_types=True, lake_dir=work_dir, skip_clashes=False, register=True,
         )
         fact, rejected = archive_fact_rows(run)
         write_batch(fact, batch_id, fact_table)

@@ -60,7 +60,7 @@ def test_per_file_tables_and_rejects(spark):
         "landing/d2/Flights(2).csv": b"Flight,Orgin,Dept,Stops,Price\nA,B,C,1,2,3\n",  # a long row
         "landing/d3/Flights(2).csv": b"",
     })
-    run = ingest.ingest_flight_files(spark, files, run_dir, db)
+    run = ingest.ingest_flight_files(spark, files, run_dir, db, register=True)
     native = spark.table(f"{db}.d1_Flights2")
     external = spark.table(f"{db}.d1_Flights2_external")
     assert native.count() == external.count() == 12
@@ -78,7 +78,7 @@ def test_golden_archive_to_fact(spark):
     lacking = zip_bytes({"AirPorts.csv": AIRPORTS_CSV.encode()})
     files = listing(spark, {"landing/d1/flights-extract.zip": good, "landing/d2/flights-extract.zip": long_row,
                             "landing/d3/flights-extract.zip": lacking})
-    name = ingest.archives_to_fact(spark, files, run_dir, db)
+    name = ingest.archives_to_fact(spark, files, run_dir, db, register=True)
     fact = spark.table(name)
     assert fact.count() == 10 and fact.agg(F.sum("price")).first()[0] == 4000
     assert {r.archive for r in fact.select("archive").distinct().collect()} == {"landing/d1/flights-extract.zip"}
@@ -145,7 +145,7 @@ def test_batch_written_but_not_logged_is_replaced(spark):
     files = listing(spark, {"landing/d1/Flights(2).csv": FLIGHTS_CSV.encode()})
     db = ingest._state_database(spark, state)
     ingest_sources(spark, files, f"{state}/batches/crashed", db, lake_dir=state)
-    out = ingest.resumable_landing_ingest(spark, files, state).collect()
+    out = ingest.resumable_landing_ingest(spark, files, state, register=True).collect()
     assert [(r.table_name, r.n_rows) for r in out] == [("Flights2", 12)]
     assert spark.table(f"{db}.d1_Flights2").count() == 12
 
@@ -182,7 +182,7 @@ def test_numeric_codes_stay_text_and_names_may_clash(spark):
 def test_airport_files_of_like_names_all_load(spark):
     run_dir, db = _run(spark)
     both = {f"landing/{d}/{n}.csv": AIRPORTS_CSV.encode() for d in ("drop-1", "drop1", "Drop1") for n in ("AirPorts", "Airports")}
-    run = ingest.ingest_airport_files(spark, listing(spark, both), run_dir, db)
+    run = ingest.ingest_airport_files(spark, listing(spark, both), run_dir, db, register=True)
     assert {r.path for r in run.rows(ingest.AIRPORT_TARGETS).collect()} == set(both)
     assert len({t.table_key.lower() for t in run.tables()}) == 6
     assert all(spark.table(f"{db}.{t.table_key}").count() == t.n_rows for t in run.tables())
