@@ -30,9 +30,9 @@ WORD_PATTERN = (
     r"| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
 #: Bytes of text whose words a worker holds at once.
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 #: Words that a worker remembers before it starts anew.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
 #: Bytes from which the merges of a fragment run over a heap.
 LONG_FRAGMENT = 256
 
@@ -54,15 +54,21 @@ class FragmentCodec:
 
     tokens: dict[int, bytes]
     ranks: dict[tuple[int, int], int]
-    merged: list[int]
+    merged: np.ndarray
     special: dict[str, int]
-    first: list[int] = field(init=False)
+    first: np.ndarray = field(init=False)
+    pairs: np.ndarray = field(init=False)
+    pair_ranks: np.ndarray = field(init=False)
     neighbours: np.ndarray = field(init=False)
     known: dict[str, tuple[int, ...]] = field(init=False, default_factory=dict)
 
     def __post_init__(self) -> None:
         plain = {token: i for i, token in self.tokens.items() if i not in self.special.values()}
-        self.first = [plain[bytes([b])] for b in range(256)]
+        self.first = np.array([plain[bytes([b])] for b in range(256)], np.int64)
+        # Pairs in order, to find many at once.
+        pairs = np.array([left << 32 | right for left, right in self.ranks] or [-1], np.int64)
+        order = np.argsort(pairs)
+        self.pairs, self.pair_ranks = pairs[order], np.array([*self.ranks.values()] or [0], np.int64)[order]
         # Which pairs of bytes stand side by side in some token.
         self.neighbours = np.zeros(1 << 16, bool)
         for token in plain:
@@ -87,30 +93,54 @@ class FragmentCodec:
         letters, vocabulary = byte_letters(), model["vocab"]
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         ranks = {(vocabulary[left], vocabulary[right]): rank for rank, (left, right) in enumerate(pairs)}
-        merged = [vocabulary[left + right] for left, right in pairs]
+        merged = np.array([vocabulary[left + right] for left, right in pairs], np.int64)
         tokens = {i: bytes(map(letters.__getitem__, token)) for token, i in vocabulary.items()}
         special = {token["content"]: token["id"] for token in added}
         return cls(tokens | {i: token.encode() for token, i in special.items()}, ranks, merged, special)
 
-    def merge(self, fragment: bytes) -> list[int]:
-        """The ids of one fragment: the leftmost pair of least rank merges until none is left."""
-        ids, none = [self.first[b] for b in fragment], len(self.merged)
-        if len(ids) > LONG_FRAGMENT:
-            return self._merge_long(ids)
-        rank_of = self.ranks.get
-        ranks = [rank_of(pair, none) for pair in zip(ids, ids[1:])]
-        while ranks and (best := min(ranks)) < none:
-            at = ranks.index(best)
-            ids[at : at + 2] = [self.merged[best]]
-            del ranks[at]
-            if at:
-                ranks[at - 1] = rank_of((ids[at - 1], ids[at]), none)
-            if at < len(ranks):
-                ranks[at] = rank_of((ids[at], ids[at + 1]), none)
-        return ids
-
-    def _merge_long(self, ids: list[int]) -> list[int]:
-        """The same with a heap of pairs, so that a merge costs the logarithm of the length."""
+    def merge(self, fragments: list[bytes]) -> list[tuple[int, ...]]:
+        """The ids of every fragment: its leftmost pair of least rank merges until none is left.
+
+        All fragments lie in one array and merge side by side; those that are done leave it.
+        """
+        none = len(self.merged)
+        ids = self.first[np.frombuffer(b"".join(fragments), np.uint8)]
+        owner = np.repeat(np.arange(len(fragments)), [len(f) for f in fragments])
+        ranks = np.append(self._ranks(ids[:-1], ids[1:], owner[:-1] == owner[1:]), none) if len(ids) else ids
+        done_ids, done_owners = [], []
+        while len(ids):
+            starts = np.flatnonzero(np.diff(owner, prepend=-1))
+            best = np.minimum.reduceat(ranks, starts)
+            sizes = np.diff(starts, append=len(ids))
+            live = np.repeat(best < none, sizes)
+            done_ids.append(ids[~live])
+            done_owners.append(owner[~live])
+            hits = np.flatnonzero(live & (ranks == np.repeat(best, sizes)))
+            at = hits[np.diff(owner[hits], prepend=-1) != 0]
+            ids[at] = self.merged[ranks[at]]
+            keep = live.copy()
+            keep[at + 1] = False
+            moved = np.cumsum(keep)[at] - 1
+            ids, owner, ranks = ids[keep], owner[keep], ranks[keep]
+            ranks[moved] = none
+            for left in (moved - 1, moved):  # the two pairs that hold the merged token
+                left = left[(left >= 0) & (left + 1 < len(ids))]
+                ranks[left] = self._ranks(ids[left], ids[left + 1], owner[left] == owner[left + 1])
+        owners = np.concatenate([*done_owners, np.zeros(0, np.int64)])
+        order = np.argsort(owners, kind="stable")
+        merged = np.concatenate([*done_ids, np.zeros(0, np.int64)])[order].tolist()
+        ends = np.cumsum(np.bincount(owners, minlength=len(fragments))).tolist()
+        return [tuple(merged[a:b]) for a, b in zip([0, *ends], ends)]
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray, together: np.ndarray) -> np.ndarray:
+        """The rank of every pair of ids; as many as there are merges where none applies."""
+        wanted = left << 32 | right
+        slot = np.minimum(np.searchsorted(self.pairs, wanted), len(self.pairs) - 1)
+        return np.where(together & (self.pairs[slot] == wanted), self.pair_ranks[slot], len(self.merged))
+
+    def merge_long(self, fragment: bytes) -> tuple[int, ...]:
+        """The same for one long fragment with a heap of pairs, so that a merge costs the logarithm of the length."""
+        ids = self.first[np.frombuffer(fragment, np.uint8)].tolist()
         after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
         heap = [(self.ranks[pair], at, pair) for at, pair in enumerate(zip(ids, ids[1:])) if pair in self.ranks]
         heapq.heapify(heap)
@@ -119,7 +149,7 @@ class FragmentCodec:
             right = after[at]
             if right == len(ids) or (ids[at], ids[right]) != pair:
                 continue  # one side has merged with another neighbour since
-            ids[at], ids[right] = self.merged[rank], -1
+            ids[at], ids[right] = int(self.merged[rank]), -1
             after[at] = right = after[right]
             if right < len(ids):
                 before[right] = at
@@ -128,7 +158,7 @@ class FragmentCodec:
                     pair = (ids[left], ids[after[left]])
                     if pair in self.ranks:
                         heapq.heappush(heap, (self.ranks[pair], left, pair))
-        return [i for i in ids if i >= 0]
+        return tuple(i for i in ids if i >= 0)
 
     def fragments(self, words: list[bytes]) -> tuple[list[bytes], np.ndarray]:
         """All words cut wherever two neighbouring bytes stand side by side in no token, and the fragments of each word."""
@@ -146,7 +176,10 @@ class FragmentCodec:
         if not words:
             return
         pieces, counts = self.fragments([word.encode() for word in words])
-        found = {piece: tuple(self.merge(piece)) for piece in set(pieces)}
+        distinct = set(pieces)
+        short = [piece for piece in distinct if len(piece) <= LONG_FRAGMENT]
+        found = dict(zip(short, self.merge(short), strict=True))
+        found |= {piece: self.merge_long(piece) for piece in distinct if len(piece) > LONG_FRAGMENT}
         at = iter(pieces)
         for word, n in zip(words, counts.tolist(), strict=True):
             self.known[word] = found[next(at)] if n == 1 else tuple(i for piece in islice(at, n) for i in found[piece])
