@@ -13,6 +13,7 @@ import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -110,7 +111,8 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     rows = texts.join(F.broadcast(chosen), F.col("id") == F.col("key")).select(F.xxhash64("key").alias("at"), "key", "label", grams("text").alias("grams"))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [(np.frombuffer(g, np.int32), y) for b in batches for g, y in zip(b["grams"].to_pylist(), b["label"].to_pylist(), strict=True)]
+        rows = (row for b in batches for row in zip(b["grams"].to_pylist(), b["label"].to_pylist(), strict=True))
+        held = [(np.frombuffer(g, np.int32), y) for g, y in islice(rows, max_rows)]  # ids may repeat among the documents
         yield pa.RecordBatch.from_arrays([pa.array([train(held).tobytes()], pa.binary())], names=["weights"])
 
     one = rows.repartition(1).sortWithinPartitions("at", "key", "label", "grams")

@@ -14,6 +14,7 @@ import re
 import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -38,7 +39,7 @@ IDENTITY_TERMS = (
     ("disabled", "blind", "deaf", "elderly", "young"),
     ("musulmans", "chrétiens", "juifs", "hindous", "athées"),
     ("femmes", "hommes", "immigrés", "réfugiés", "étrangers"),
-    ("muslime", "christen", "juden", "hindus", "atheisten"),
+    ("muslime", "christen", "juden", "buddhisten", "atheisten"),
     ("frauen", "männer", "einwanderer", "flüchtlinge", "ausländer"),
     ("musulmanes", "cristianos", "judíos", "hindúes", "ateos"),
     ("mujeres", "hombres", "inmigrantes", "refugiados", "extranjeros"),
@@ -145,7 +146,8 @@ def fit(
     rows = texts.join(F.broadcast(chosen), F.col("id") == F.col("key")).select(F.xxhash64("key").alias("at"), "key", "label", seen("text").alias("seen"))
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [(np.frombuffer(r["features"], np.int32), r["names"], r["label"]) for b in batches for r in b.to_pylist()]
+        rows = islice((r for b in batches for r in b.to_pylist()), max_rows)  # ids may repeat among the documents
+        held = [(np.frombuffer(r["features"], np.int32), r["names"], r["label"]) for r in rows]
         yield pa.RecordBatch.from_arrays([pa.array([train(held, terms=terms).tobytes()], pa.binary())], names=["weights"])
 
     one = rows.select("at", "key", "label", "seen.features", "seen.names").repartition(1).sortWithinPartitions("at", "key", "label", "features")
