@@ -29,10 +29,8 @@ WORD_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
     r"| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Bytes of text whose words a worker holds at once.
-SLICE_BYTES = 1024 * 1024
 #: Words that a worker remembers before it starts anew.
-REMEMBERED = 1 << 17
+REMEMBERED = 1 << 18
 #: Bytes from which the merges of a fragment run over a heap.
 LONG_FRAGMENT = 256
 
@@ -231,7 +229,7 @@ def encode_texts(docs: DataFrame, shared, id_col: str = "doc_id", text_col: str
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return [pa.ListArray.from_arrays(ends, np.fromiter(chain.from_iterable(ids), np.int32, int(ends[-1])))]
 
-    return map_texts(docs, [id_col], text_col, [("token_ids", T.ArrayType(T.IntegerType()))], make, SLICE_BYTES)
+    return map_texts(docs, [id_col], text_col, [("token_ids", T.ArrayType(T.IntegerType()))], make)
 
 
 def decode_tokens(encoded: DataFrame, shared, keep: list[str], ids_col: str = "token_ids") -> DataFrame:
@@ -242,8 +240,8 @@ def decode_tokens(encoded: DataFrame, shared, keep: list[str], ids_col: str = "t
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column(len(keep)).fill_null([])
-            ids, ends = lists.flatten().to_pylist(), np.cumsum([0, *lists.value_lengths().to_pylist()]).tolist()
-            texts = [shared.value.decode(ids[a:b]) for a, b in zip(ends, ends[1:])]
+            ids, ends = lists.flatten().to_numpy(), np.cumsum([0, *lists.value_lengths().to_pylist()]).tolist()
+            texts = [shared.value.decode(ids[a:b].tolist()) for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns[: len(keep)], pa.array(texts, pa.string())], names=schema.names)
 
     return encoded.select(*keep, ids_col).mapInArrow(run, schema)
