@@ -58,6 +58,8 @@ class FragmentCodec:
     pairs: np.ndarray = field(init=False)
     pair_ranks: np.ndarray = field(init=False)
     neighbours: np.ndarray = field(init=False)
+    #: One object for every id, shared by all remembered words.
+    numbers: list[int] = field(init=False)
     known: dict[str, tuple[int, ...]] = field(init=False, default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -67,6 +69,7 @@ class FragmentCodec:
         pairs = np.array([left << 32 | right for left, right in self.ranks] or [-1], np.int64)
         order = np.argsort(pairs)
         self.pairs, self.pair_ranks = pairs[order], np.array([*self.ranks.values()] or [0], np.int64)[order]
+        self.numbers = list(range(max(self.tokens) + 1))
         # Which pairs of bytes stand side by side in some token.
         self.neighbours = np.zeros(1 << 16, bool)
         for token in plain:
@@ -126,7 +129,8 @@ class FragmentCodec:
                 ranks[left] = self._ranks(ids[left], ids[left + 1], owner[left] == owner[left + 1])
         owners = np.concatenate([*done_owners, np.zeros(0, np.int64)])
         order = np.argsort(owners, kind="stable")
-        merged = np.concatenate([*done_ids, np.zeros(0, np.int64)])[order].tolist()
+        found = np.concatenate([*done_ids, np.zeros(0, np.int64)])[order].tolist()
+        merged = list(map(self.numbers.__getitem__, found))
         ends = np.cumsum(np.bincount(owners, minlength=len(fragments))).tolist()
         return [tuple(merged[a:b]) for a, b in zip([0, *ends], ends)]
 
