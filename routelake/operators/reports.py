@@ -309,7 +309,10 @@ DASHBOARD_QUESTIONS = (
 
 
 def origin_country_dashboard(fact: DataFrame, origin_countries: Sequence[str] | None = None) -> DataFrame:
-    """All dashboard answers for the chosen origin countries, in one scan and one shuffle.
+    """All dashboard answers for the chosen origin countries, in one scan.
+
+    Fact rows are first added up per combination of all keys, so only those
+    sums are multiplied by the number of questions.
 
     One row per question and group: ``question`` names it, the key columns it
     does not use are null, and every row carries the count and price measures
@@ -318,7 +321,15 @@ def origin_country_dashboard(fact: DataFrame, origin_countries: Sequence[str] |
     picked = origin_filter(fact, origin_countries).withColumnRenamed("flight", "airline")
     key_cols = ["origin_country", "dest_country", "airline", "origin_iata", "origin_airport"]
     sets = [[F.col(c) for c in keys] for _, keys in DASHBOARD_QUESTIONS]
-    grouped = picked.groupingSets(sets, *key_cols).agg(*_price_aggs(), F.grouping_id().alias("_gid"))
+    price = F.col("price")
+    parts = picked.groupBy(*key_cols).agg(
+        F.count(F.lit(1)).alias(N), F.sum(price).cast("bigint").alias("total_price"), F.count(price).alias("_priced"),
+        F.min(price).alias("min_price"), F.max(price).alias("max_price"),
+    )
+    grouped = parts.groupingSets(sets, *key_cols).agg(
+        *[F.sum(c).alias(c) for c in (N, "total_price", "_priced")], F.min("min_price").alias("min_price"), F.max("max_price").alias("max_price"),
+        F.grouping_id().alias("_gid"),
+    ).withColumn("avg_price", F.when(F.col("_priced") > 0, F.col("total_price").cast("double") / F.col("_priced")))
     # grouping_id sets one bit per key column left out, first key column highest.
     question = None
     for name, keys in DASHBOARD_QUESTIONS:

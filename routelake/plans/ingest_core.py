@@ -41,7 +41,7 @@ from routelake.operators.csv_typing import (
     with_member_key,
 )
 from routelake.operators.joins import DEFAULT_BROADCAST_BYTES, join_dimension, measure
-from routelake.sinks.lake import external_table, quote
+from routelake.sinks.lake import external_table
 from routelake.sources.csv_records import UNREADABLE, csv_records
 
 #: Why an archive that is damaged, or holds no CSV with records, is rejected.

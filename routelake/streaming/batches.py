@@ -20,6 +20,10 @@ from pyspark.sql.streaming import StreamingQuery
 from routelake.sinks.lake import quote
 
 BATCH_COLUMN = "batch_id"
+#: Batches after which a table of running values is folded.
+FOLD_EVERY = 50
+#: How far the id of a partition of folded batches lies below the last of them.
+FOLDED = 1 << 40
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -69,6 +73,24 @@ def latest_per_key(table_df: DataFrame, keys: list[str], value: str) -> DataFram
     return table_df.groupBy(*keys).agg(F.max_by(value, BATCH_COLUMN).alias(value))
 
 
+def compact_batches(spark: SparkSession, table: str, keys: list[str], value: str, through: int) -> None:
+    """Fold all batches up to ``through`` into one partition with the latest value per key.
+
+    Its id lies below those of all batches and above those of earlier folds, so
+    a stop between writing it and dropping the old partitions changes no result.
+    ``through`` must be a batch that will not be replayed.
+    """
+    old = spark.table(table).where(F.col(BATCH_COLUMN) <= through)
+    ids = [row[0] for row in old.select(BATCH_COLUMN).distinct().collect()]
+    if len(ids) < 2:
+        return
+    folded = through - FOLDED
+    write_batch(latest_per_key(old, keys, value).checkpoint(), folded, table)
+    for batch_id in ids:
+        if batch_id != folded:
+            spark.sql(f"ALTER TABLE {quote(table)} DROP IF EXISTS PARTITION (`{BATCH_COLUMN}` = {batch_id})")
+
+
 @contextmanager
 def rocksdb_state(spark: SparkSession) -> Iterator[None]:
     """Queries started inside keep their state in RocksDB (on local disk, checkpointed), not on the JVM heap.

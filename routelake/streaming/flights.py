@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from routelake.functions.timeparts import utc_day
 from routelake.operators.fact import build_fact
-from routelake.streaming.batches import create_batch_table, latest_per_key, write_batch
+from routelake.streaming.batches import FOLD_EVERY, compact_batches, create_batch_table, latest_per_key, write_batch
 
 FLIGHT_SCHEMA = T.StructType([
     T.StructField("Flight", T.StringType()),
@@ -55,8 +55,12 @@ def fact_append(
 def _running_counts(
     counts: DataFrame, table: str, checkpoint_dir: str
 ) -> StreamingQuery:
+    keys = [c for c in counts.columns if c != "n_flights"]
+
     def each(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, batch_id, table)
+        if batch_id and batch_id % FOLD_EVERY == 0:
+            compact_batches(batch.sparkSession, table, keys, "n_flights", batch_id - 1)
 
     return (
         counts.writeStream.outputMode("update")

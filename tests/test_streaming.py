@@ -14,7 +14,7 @@ from routelake.sources import landing as lf
 from routelake.sources import tables
 from routelake.streaming import flights as fs
 from routelake.streaming import landing as ls
-from routelake.streaming.batches import BATCH_COLUMN, STATE_STORE, rocksdb_state, run_available
+from routelake.streaming.batches import BATCH_COLUMN, STATE_STORE, compact_batches, rocksdb_state, run_available
 from routelake.streaming import jobs
 from tests.fixtures import AIRPORTS_CSV, FLIGHTS_CSV, zip_bytes
 from tests.oracle import duckdb_rows
@@ -72,6 +72,10 @@ def test_running_counts_with_restart(spark, sf001):
     fact = build_fact(tables.flights(spark, sf001), airports)
     assert got == {tuple(r) for r in reports.flights_between_countries(fact).collect()}
     assert spark.table(f"{db}.pairs").select(BATCH_COLUMN).distinct().count() == 3
+    for _ in range(2):  # folding the first two batches, even twice, changes no count
+        compact_batches(spark, f"{db}.pairs", ["origin_country", "dest_country"], "n_flights", 1)
+        assert got == {tuple(r) for r in fs.current_counts(spark, f"{db}.pairs", ["origin_country", "dest_country"]).collect()}
+        assert spark.table(f"{db}.pairs").select(BATCH_COLUMN).distinct().count() == 2
     daily = fs.current_counts(spark, f"{db}.daily", ["origin_country", "day"])
     _, days = duckdb_rows(jobs.STREAM_DAILY_DEPARTURES_SQL, sf001)
     assert sorted(tuple(r) for r in daily.collect()) == sorted(days)
