@@ -30,6 +30,20 @@ def test_top_k_is_exact(spark, monkeypatch, block):
     assert vectors.top_k(df.limit(0), F.lit(True)).count() == 0
 
 
+def test_blocks_meet_queries_without_a_broadcast(spark, monkeypatch):
+    """Neither side fits every executor in a large table, so each task reads some blocks and some queries."""
+    for name, rows in (("BLOCK_ROWS", 7), ("QUERY_ROWS", 3), ("TASK_QUERIES", 6)):
+        monkeypatch.setattr(vectors, name, rows)
+    exact = np.random.default_rng(6).integers(-300, 300, (50, 5))
+    df = spark.createDataFrame([(i, (v / 256).tolist()) for i, v in enumerate(exact)], "vec_id long, embedding array<double>")
+    top = vectors.top_k(df, F.col("vec_id") % 2 == 0, k=3)
+    plan = top._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Broadcast" not in plan
+    scores = exact @ exact.T
+    want = {(q, n): i for q in range(0, 50, 2) for n, i in enumerate(sorted(set(range(50)) - {q}, key=lambda i: (-scores[q, i], i))[:3], 1)}
+    assert {(r["query_id"], r["rank"]): r["vec_id"] for r in top.collect()} == want
+
+
 def test_few_exact_vectors_are_read():
     """In a block of 4,096 vectors the bounds leave a few dozen to read for each query."""
     exact = np.floor(256 * np.random.default_rng(3).normal(size=(4096, 32))).astype(np.int64)
