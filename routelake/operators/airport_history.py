@@ -72,14 +72,17 @@ def fact_as_of(flights: DataFrame, spans: DataFrame, broadcast_bytes: int = DEFA
     dated = flights.where("Departed is not null")
     last = dated.agg(F.max("Departed")).first()[0]
     periods = by_period(spans, last).checkpoint() if last is not None else spans.withColumn("period", F.lit(0)).limit(0)
-    small = measure(periods).fits(broadcast_bytes)
-    facts = dated.withColumn("_period", _period(F.col("Departed")))
+    size = measure(periods)
+    part_fits = size.bytes // int(periods.sparkSession.conf.get("spark.sql.shuffle.partitions")) <= DEFAULT_BROADCAST_BYTES
+    facts = keyed = dated.withColumn("_period", _period(F.col("Departed")))
     for role, code in (("origin", "Orgin"), ("dest", "Dept")):
         names = {"airport": "airport", "iata": "iata", "Country": "country", "City": "city", "State": "state"}
         side = periods.select(*[F.col(c).alias(f"{role}_{n}") for c, n in names.items()], F.col("period").alias("_p"), "valid_from", "valid_to")
-        met = join_dimension(facts, side, [code, "_period"], [f"{role}_iata", "_p"], small)
+        met = join_dimension(
+            facts, side, [code, "_period"], [f"{role}_iata", "_p"], size.fits(broadcast_bytes), counted=keyed, hashed=part_fits
+        )
         valid = (F.col("valid_from") <= F.col("Departed")) & (F.col("valid_to").isNull() | (F.col("Departed") < F.col("valid_to")))
-        facts = met.where(valid).drop("_p", "valid_from", "valid_to")
+        facts = met.where(valid).drop("_p", "valid_from", "valid_to", code)
     places = [f"{role}_{n}" for role in ("origin", "dest") for n in ("airport", "iata", "country", "city", "state")]
     return facts.select(
         F.col("Flight").alias("flight"), *places, F.col("Stops").alias("stops"), F.col("Price").alias("price"), F.col("Departed").alias("departed")

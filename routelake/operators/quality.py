@@ -19,10 +19,10 @@ def orphan_flights(flights: DataFrame, airports: DataFrame, broadcast_bytes: int
     codes = fill_unknown(airports.select("iata")).distinct()
     small = measure(codes).fits(broadcast_bytes)
     f = fill_unknown(flights.select("Flight", "Orgin", "Dept", "Stops", "Price", "Departed"))
-    f = join_dimension(f, codes.select(F.col("iata").alias("_o")), "Orgin", "_o", small, how="left", spread=["Dept"])
-    f = join_dimension(f, codes.select(F.col("iata").alias("_d")), "Dept", "_d", small, how="left", spread=["Orgin"])
+    met = join_dimension(f, codes.select(F.col("iata").alias("_o")), "Orgin", "_o", small, how="left", spread=["Dept"])
+    met = join_dimension(met, codes.select(F.col("iata").alias("_d")), "Dept", "_d", small, how="left", spread=["Orgin"], counted=f)
     return (
-        f.withColumn("missing_origin", F.col("_o").isNull())
+        met.withColumn("missing_origin", F.col("_o").isNull())
         .withColumn("missing_dest", F.col("_d").isNull())
         .where(F.col("missing_origin") | F.col("missing_dest"))
         .select("Flight", "Orgin", "Dept", "Stops", "Price", "Departed", "missing_origin", "missing_dest")

@@ -96,6 +96,8 @@ def test_as_of_across_periods(spark, broadcast_bytes):
     flights = spark.createDataFrame(
         [("F", "A", "B", 0, 1, day(n)) for n in (5, 10, 799, 800, 800, 1500)] + [("F", "A", "B", 0, 1, None), ("F", "A", "C", 0, 1, day(20))],
         "Flight string, Orgin string, Dept string, Stops long, Price long, Departed timestamp")
-    got = sorted((r.departed, r.origin_airport, r.dest_airport) for r in fact_as_of(flights, spans, broadcast_bytes).collect())
+    fact = fact_as_of(flights, spans, broadcast_bytes)
+    assert "SortMergeJoin" not in fact._jdf.queryExecution().executedPlan().toString()  # sorting all flights twice would spill
+    got = sorted((r.departed, r.origin_airport, r.dest_airport) for r in fact.collect())
     assert got == [(day(10), "a0", "b0"), (day(799), "a0", "b0"), (day(800), "a1", "b0"), (day(800), "a1", "b0"), (day(1500), "a1", "b0")]
     assert fact_as_of(flights.limit(0), spans).count() == 0
