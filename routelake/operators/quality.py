@@ -9,6 +9,9 @@ from routelake.functions.text import UNKNOWN
 from routelake.operators.clean import fill_unknown
 from routelake.operators.joins import DEFAULT_BROADCAST_BYTES, join_dimension, measure
 
+#: Rows that one task counts by their values.
+TASK_ROWS = 500_000
+
 
 def orphan_flights(flights: DataFrame, airports: DataFrame, broadcast_bytes: int = DEFAULT_BROADCAST_BYTES) -> DataFrame:
     """Flights the fact join drops: no airport code equals their Orgin, or none equals their Dept.
@@ -72,6 +75,11 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def repeated_flight_rows(flights: DataFrame) -> DataFrame:
-    """Distinct flight rows occurring more than once (all six columns, nulls equal), with their copies."""
+    """Distinct flight rows occurring more than once (all six columns, nulls equal), with their copies.
+
+    Most rows are distinct, so they are dealt out before they are counted, to as
+    many tasks as keep the rows of one in bounds.
+    """
     cols = ["Flight", "Orgin", "Dept", "Stops", "Price", "Departed"]
-    return flights.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") >= 2)
+    dealt = flights.select(*cols).repartition(flights.count() // TASK_ROWS + 1, *cols)
+    return dealt.groupBy(*cols).agg(F.count(F.lit(1)).alias("n_copies")).where(F.col("n_copies") >= 2)

@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from routelake.operators import quality as checks
 from routelake.plans import quality
 from tests.conftest import data_root
 from tests.oracle import assert_same_bag
@@ -24,6 +25,15 @@ def test_matches_sql_odd(spark, name):
     assert_same_bag(getattr(quality, name)(spark, odd), getattr(quality, name.upper() + "_SQL"), odd)
 
 
+def test_a_task_counts_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(checks, "TASK_ROWS", 10)
+    row = "Flight string, Orgin string, Dept string, Stops long, Price long, Departed timestamp"
+    flights = spark.createDataFrame([("F", None, "B", 0, n // 2 if n < 8 else n, None) for n in range(95)], row)
+    repeated = checks.repeated_flight_rows(flights)
+    assert repeated.rdd.getNumPartitions() == 10
+    assert sorted((r.Price, r.n_copies) for r in repeated.collect()) == [(0, 2), (1, 2), (2, 2), (3, 2)]
+
+
 def test_orphans_plus_matched_is_all(spark, sf001):
     from pyspark.sql import functions as F
 
