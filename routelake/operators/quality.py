@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,22 +58,20 @@ def unused_airports(flights: DataFrame, airports: DataFrame) -> DataFrame:
 
 
 def null_profile(df: DataFrame, table_name: str) -> DataFrame:
-    """Rows, nulls and distinct non-null values of every column, in one aggregate pass."""
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for c in df.columns:
-        aggs += [F.count(F.col(f"`{c}`")).alias(f"_nn_{c}"), F.count_distinct(F.col(f"`{c}`")).alias(f"_nd_{c}")]
-    one = df.agg(*aggs)
-    per_column = F.explode(
-        F.array(*[
-            F.struct(
-                F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
-                F.col("_rows").alias("n_rows"), (F.col("_rows") - F.col(f"_nn_{c}")).alias("n_null"),
-                F.col(f"_nd_{c}").alias("n_distinct"),
-            )
-            for c in df.columns
-        ])
-    ).alias("p")
-    return one.select(per_column).select("p.*")
+    """Rows, nulls and distinct non-null values of every column.
+
+    Each column is folded to its values by itself, so a task holds single values
+    and not whole rows once per column.
+    """
+
+    def profile(name: str) -> DataFrame:
+        values = df.select(F.col(f"`{name}`").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+        return values.agg(
+            F.lit(table_name).alias("table_name"), F.lit(name).alias("column_name"), F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("n_null"), F.count("value").alias("n_distinct"),
+        )
+
+    return reduce(DataFrame.unionByName, map(profile, df.columns))
 
 
 def repeated_flight_rows(flights: DataFrame) -> DataFrame:

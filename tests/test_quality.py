@@ -34,6 +34,15 @@ def test_a_task_counts_a_bounded_number_of_rows(spark, monkeypatch):
     assert sorted((r.Price, r.n_copies) for r in repeated.collect()) == [(0, 2), (1, 2), (2, 2), (3, 2)]
 
 
+def test_columns_are_profiled_apart(spark):
+    """No task holds each row once per column."""
+    df = spark.createDataFrame([("a", 1), (None, 1), ("A", None), ("a", 2)], "x string, y long")
+    profile = checks.null_profile(df, "t")
+    assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in profile.collect()} == {("t", "x", 4, 1, 2), ("t", "y", 4, 1, 2)}
+    assert {tuple(r) for r in checks.null_profile(df.limit(0), "t").collect()} == {("t", "x", 0, 0, 0), ("t", "y", 0, 0, 0)}
+
+
 def test_orphans_plus_matched_is_all(spark, sf001):
     from pyspark.sql import functions as F
 
