@@ -117,18 +117,20 @@ def value_by_name(name: str, kind: str) -> Column:
     inferred type, so a code like '007' stays as it is.
     """
     pos = F.array_position(F.col("header"), F.lit(name))
-    raw = F.when(pos > 0, null_if_missing(F.get(F.col("fields"), (pos - 1).cast("int"))))
+    field = F.get(F.col("fields"), (pos - 1).cast("int"))  # null when the column is absent
+    raw = null_if_missing(field)
     if kind == "nullable_text":
         return raw
     if kind == "filled_text":
         return F.coalesce(raw, F.lit(UNKNOWN))
     if kind == "text":
         return F.when(pos > 0, F.coalesce(raw, F.lit(UNKNOWN)))
-    number = F.when(raw.rlike(DECIMAL_PATTERN), raw.try_cast("double"))
+    # No missing token looks like a number. Leaving that test out keeps the expression small enough to be compiled.
+    number = F.when(field.rlike(DECIMAL_PATTERN), field.try_cast("double"))
     if kind == "double":
         return number
     if kind == "bigint":  # integers directly, so that large ones keep all digits
-        return F.coalesce(F.when(raw.rlike(INTEGER_PATTERN), raw.try_cast("bigint")), number.try_cast("bigint"))
+        return F.coalesce(F.when(field.rlike(INTEGER_PATTERN), field.try_cast("bigint")), number.try_cast("bigint"))
     raise ValueError(f"unknown kind {kind!r}")
 
 

@@ -27,13 +27,13 @@ OUTSIDE, NEW_RECORD, SAME_RECORD = 0, 1, 2
 
 
 def csv_lines(spark: SparkSession, uri: str, file_glob: str = "*.csv") -> DataFrame:
-    """Lines of all files below ``uri`` whose name matches: path, start (of the byte range) and line.
+    """Lines of all files below ``uri`` whose name matches: path (with %-escapes), start (of the byte range) and line.
 
     Names that begin with '_' or '.' are skipped, like in every Hadoop listing.
     """
     text = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", file_glob).option("lineSep", "\n").text(uri)
     path, start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    return text.select(plain_path(path).alias("path"), start.alias("start"), F.col("value").cast("binary").alias("line"))
+    return text.select(path.alias("path"), start.alias("start"), F.col("value").cast("binary").alias("line"))
 
 
 def plain_path(path: Column) -> Column:
@@ -66,21 +66,81 @@ def _quoting():
 
 
 def _ranges():
-    """A function grouping batches of lines into (path, start, lines) for every byte range, without holding its lines."""
-    from itertools import groupby
-
-    def lines(batches):
+    """A function grouping batches of lines into (path, start, more, lines) for every byte range, without holding its lines."""
+    from itertools import chain, groupby
+
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    field = r'(?:"(?:[^"\r]|"")*"|[^",\r]*)'
+    # Lines that are whole records if they begin outside quotes, and lines that leave quoting as it is.
+    patterns = {"records": rf"^{field}(?:,{field})*\r?$", "no quotes": '^[^"]*$'}
+
+    class Lines:
+        """The lines of a range in order, taken one by one or many of a kind at once."""
+
+        def __init__(self, chunks):
+            self.chunks, self.chunk, self.at = chunks, pa.array([], pa.binary()), 0
+
+        def _has_next(self):
+            while self.at == len(self.chunk):
+                self.chunk, self.at, self.texts, self.others = next(self.chunks, None), 0, None, {}
+                if self.chunk is None:
+                    self.chunk = pa.array([], pa.binary())
+                    return False
+            return True
+
+        def __iter__(self):
+            return self
+
+        def __next__(self):
+            if not self._has_next():
+                raise StopIteration
+            if self.texts is None:
+                self.texts = self.chunk.to_pylist()
+            self.at += 1
+            return self.texts[self.at - 1]
+
+        def _until(self, kind):
+            if kind not in self.others:
+                fits = pc.match_substring_regex(self.chunk, patterns[kind])
+                self.others[kind] = np.flatnonzero(~fits.to_numpy(zero_copy_only=False))
+            others = self.others[kind]
+            n = np.searchsorted(others, self.at)
+            return int(others[n]) if n < len(others) else len(self.chunk)
+
+        def has(self, kind, least=1):
+            return self._has_next() and self._until(kind) >= self.at + least
+
+        def take(self, kind):
+            """The next lines that are of that kind, as far as they are at hand."""
+            start, self.at = self.at, self._until(kind)
+            return self.chunk.slice(start, self.at - start)
+
+    def parts(batches):
         for batch in batches:
-            yield from zip(*(column.to_pylist() for column in batch.columns), strict=True)
+            *keys, lines = batch.columns
+            if not len(lines):
+                continue
+            ends = [tuple(key[n].as_py() for key in keys) for n in (0, len(lines) - 1)]
+            if ends[0] == ends[1]:  # ranges follow one another, so all lines are of one
+                yield ends[0], lines
+                continue
+            at = 0
+            for key, rows in groupby(zip(*(key.to_pylist() for key in keys), strict=True)):
+                n = sum(1 for _ in rows)
+                yield key, lines.slice(at, n)
+                at += n
 
     def ranges(batches):
-        for (path, start, *more), rows in groupby(lines(batches), key=lambda row: row[:-1]):
-            texts = (row[-1] for row in rows)
-            yield path, start, more, _without_mark(texts) if start == 0 else texts
+        for (path, start, *more), rows in groupby(parts(batches), key=lambda part: part[0]):
+            chunks = (lines for _, lines in rows)
+            yield path, start, more, Lines(_without_mark(chunks) if start == 0 else chunks)
 
-    def _without_mark(texts):
-        for n, text in enumerate(texts):
-            yield text.removeprefix(b"\xef\xbb\xbf") if n == 0 else text
+    def _without_mark(chunks):
+        first = next(chunks)
+        return chain([pa.array([first[0].as_py().removeprefix(b"\xef\xbb\xbf")], pa.binary()), first.slice(1)], chunks)
 
     return ranges
 
@@ -93,10 +153,15 @@ def _carrier():
 
         for path, start, _, lines in ranges(batches):
             outside, inside, left = False, True, False
-            for line in lines:
-                if b'"' in line:
-                    outside, inside = ends_inside(line, outside), ends_inside(line, inside)
-                    left = left or not inside
+            while True:
+                kind = "no quotes" if outside or inside else "records"
+                while lines.has(kind):
+                    lines.take(kind)
+                line = next(lines, None)
+                if line is None:
+                    break
+                outside, inside = ends_inside(line, outside), ends_inside(line, inside)
+                left = left or not inside
             from_inside = OUTSIDE if not inside else NEW_RECORD if left else SAME_RECORD
             yield pa.RecordBatch.from_arrays(
                 [pa.array([path]), pa.array([start]), pa.array([int(outside)], pa.int32()), pa.array([from_inside], pa.int32())],
@@ -134,17 +199,23 @@ def _csv_rows():
     import io
     import sys
 
-    def rows(lines, held):
-        """Records of lines; ``held`` gets the lines of the record that was given last."""
+    def rows(lines, held, stop=lambda: False):
+        """Records of lines; ``held`` gets the lines of the record that was given last.
+
+        Between two lines that belong to different records, ``stop`` may end the reading.
+        """
         csv.field_size_limit(sys.maxsize)
-        read = []
+        read, within = [], False
 
         def feed():
+            nonlocal within
             for line in lines:
                 text = line.decode("utf-8", "replace") + "\n"
                 read.append(text)
                 if "\r" in text[:-2]:  # a lone carriage return ends a line as well
+                    within = True
                     yield from io.StringIO(text, newline="")
+                    within = False
                 else:
                     yield text
 
@@ -153,15 +224,48 @@ def _csv_rows():
             read.clear()
             if fields:
                 yield fields
+            if not within and stop():
+                return
 
     return rows
 
 
+def _record_splitter():
+    """A function splitting lines that are records each into their fields, as an Arrow list column."""
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+    from pyarrow import csv
+
+    csv_rows = _csv_rows()
+
+    def split(lines):
+        if not lines[0].as_py().startswith(b"\xef\xbb\xbf"):  # Arrow would drop the mark
+            text = pc.binary_join(pa.ListArray.from_arrays(pa.array([0, len(lines)], pa.int32()), lines), b"\n")[0].as_buffer()
+            most = pc.max(pc.count_substring(lines, ",")).as_py() + 1
+            try:
+                table = csv.read_csv(
+                    pa.BufferReader(text), csv.ReadOptions(use_threads=False, block_size=text.size + 1, autogenerate_column_names=True),
+                    convert_options=csv.ConvertOptions(column_types={f"f{n}": pa.string() for n in range(most)}, strings_can_be_null=False),
+                )
+            except pa.ArrowInvalid:  # records of different lengths, only blank lines, or no UTF-8
+                pass
+            else:
+                n, width = table.num_rows, table.num_columns
+                by_column = pa.concat_arrays([chunk for column in table.columns for chunk in column.chunks])
+                by_row = by_column.take(pa.array(np.arange(n * width).reshape(width, n).T.ravel()))
+                return pa.ListArray.from_arrays(pa.array(np.arange(n + 1) * width, pa.int32()), by_row)
+        return pa.array(list(csv_rows(lines.to_pylist(), [])), pa.list_(pa.string()))
+
+    return split
+
+
 def _parser(batch_rows: int):
-    ends_inside, ranges, csv_rows = _quoting(), _ranges(), _csv_rows()
+    ends_inside, ranges, csv_rows, split = _quoting(), _ranges(), _csv_rows(), _record_splitter()
+    least = 32  # for fewer lines, setting up the splitter takes longer than it saves
 
-    def pieces(path, start, record_start, open_end, lines):
-        """Records (no, fields, None, None) of a range, and fragments (no, None, start of the record, text)."""
+    def pieces(start, record_start, open_end, lines):
+        """List columns of many records, single records (fields, None, None), and fragments (None, start of the record, text)."""
         if record_start is not None:
             fragment, inside = [], True
             for line in lines:
@@ -169,32 +273,55 @@ def _parser(batch_rows: int):
                 inside = ends_inside(line, inside)
                 if not inside:
                     break
-            yield None, None, record_start, "".join(fragment)
+            yield None, record_start, "".join(fragment)
             if inside:
                 return
-        held, last, no = [], None, 0
-        for fields in csv_rows(lines, held):
+        many = lambda: lines.has("records", least)
+        held, last, more = [], None, True
+        while more:
+            while many():
+                yield split(lines.take("records"))
+            for fields in csv_rows(lines, held, many):
+                if last is not None:
+                    yield last, None, None
+                last = fields
+            more = many()
             if last is not None:
-                yield no, last, None, None
-                no += 1
-            last = fields
-        if last is not None:
-            yield (no, None, start, "".join(held)) if open_end else (no, last, None, None)
+                yield (None, start, "".join(held)) if open_end and not more else (last, None, None)
+                last = None
 
     def parse(batches):
+        import numpy as np
         import pyarrow as pa
 
         names = ["path", "start", "no", "fields", "record_start", "fragment"]
         types = [pa.string(), pa.int64(), pa.int64(), pa.list_(pa.string()), pa.int64(), pa.string()]
         out = []
+
+        def flush():
+            columns = [pa.array(c, t) for c, t in zip(zip(*out), types, strict=True)]
+            out.clear()
+            return pa.RecordBatch.from_arrays(columns, names=names)
+
         for path, start, (record_start, open_end), lines in ranges(batches):
-            for piece in pieces(path, start, record_start, open_end, lines):
-                out.append((path, start, *piece))
+            no = 0
+            for piece in pieces(start, record_start, open_end, lines):
+                if isinstance(piece, pa.Array):
+                    if out:
+                        yield flush()
+                    n = len(piece)
+                    numbers = pa.array(np.arange(no, no + n))
+                    yield pa.RecordBatch.from_arrays([pa.repeat(path, n), pa.repeat(start, n), numbers, piece, pa.nulls(n, types[4]), pa.nulls(n, types[5])], names=names)
+                    no += n
+                    continue
+                fields, began, fragment = piece
+                begins_here = fields is not None or began == start
+                out.append((path, start, no if begins_here else None, fields, began, fragment))
+                no += begins_here
                 if len(out) >= batch_rows:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types, strict=True)], names=names)
-                    out = []
+                    yield flush()
         if out:
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), types, strict=True)], names=names)
+            yield flush()
 
     return parse
 
@@ -224,7 +351,10 @@ def split_csv_records(lines: DataFrame, batch_rows: int = 4096, broadcast_bytes:
     crossed = carries.repartition("path").sortWithinPartitions("path", "start").mapInArrow(_folder(), RANGE_SCHEMA).checkpoint()
     edges = crossed.select(F.col("path").alias("_path"), F.col("start").alias("_start"), "record_start", "ends_inside")
     near = (lines["path"] == edges["_path"]) & (lines["start"] == edges["_start"])
-    if measure(edges).fits(broadcast_bytes):  # a broadcast leaves the lines in order
+    size = measure(edges)
+    if size.rows == 0:
+        placed = lines.withColumns({"record_start": F.lit(None).cast("long"), "ends_inside": F.lit(False)})
+    elif size.fits(broadcast_bytes):  # a broadcast leaves the lines in order
         placed = lines.join(F.broadcast(edges), near, "left")
     else:
         numbered = lines.withColumn("_no", F.monotonically_increasing_id())
@@ -239,10 +369,10 @@ def split_csv_records(lines: DataFrame, batch_rows: int = 4096, broadcast_bytes:
     joined = fragments.mapInArrow(_fragment_parser(), "path string, start long, no long, fields array<string>")
     records = pieces.where("fields is not null").select("path", "start", "no", "fields").unionByName(joined)
     firsts = records.where("no = 0").groupBy(F.col("path").alias("_path")).agg(F.min(F.struct("start", "fields")).alias("first"))
-    headers = firsts.select("_path", F.col("first.start").alias("_start"), F.col("first.fields").alias("header"))
+    headers = firsts.select("_path", plain_path(F.col("_path")).alias("_name"), F.col("first.start").alias("_start"), F.col("first.fields").alias("header"))
     known = join_dimension(records, headers, "path", "_path", measure(headers).fits(broadcast_bytes))
     is_header = (F.col("start") == F.col("_start")) & (F.col("no") == 0)
     return known.select(
-        "path", F.lit(None).cast("string").alias("member"), F.when(is_header, 0).otherwise(F.col("start") + F.col("no") + 1).alias("record_no"),
+        F.col("_name").alias("path"), F.lit(None).cast("string").alias("member"), F.when(is_header, 0).otherwise(F.col("start") + F.col("no") + 1).alias("record_no"),
         F.size("header").alias("n_header"), "header", "fields",
     )

@@ -6,10 +6,13 @@ import csv
 import io
 import os
 import random
+import re
 
 import pytest
 
+from routelake.operators.csv_typing import value_by_name
 from routelake.plans import storage
+from routelake.plans.ingest import FACT_FLIGHT_TARGETS
 from routelake.sinks.lake import create_run_database
 from routelake.sources.split_csv import csv_lines, split_csv_records
 from tests.fixtures import AIRPORTS_CSV, FLIGHTS_CSV
@@ -57,6 +60,31 @@ def test_split_files_read_like_the_csv_module(spark, scratch, small_ranges, broa
     assert got == want
 
 
+def test_stretches_of_plain_lines_read_like_the_csv_module(spark, scratch, small_ranges):
+    """Short lines, so that ranges hold many at once, between lines that need care."""
+    pick, odd = random.Random(7), ['"a\nb",c', 'a"b,c', '', '"x""y",""', 'a', 'a,b,c', '\ufeffm,n', '"p"q,r', ' "s",t', '\r', '"u,v",w\r', '"\n' + "k,l\n" * 150 + '",z']
+    want = {}
+    for name, start in (("short.csv", b""), ("marked.csv", b"\xef\xbb\xbf")):
+        data = "h,i\n" + "".join(line + "\n" for _ in range(40) for line in [*[pick.choice(["a,b", '"c",d', '"",é'])] * pick.choice([3, 60, 90]), pick.choice(odd)])
+        write(scratch, {f"in/{name}": start + data.encode() + b"\xff,x\n" * 40})
+        want[name] = [r for r in csv.reader(io.StringIO(data, newline="")) if r] + [["\ufffd", "x"]] * 40
+    for ranges in ("400", "1000000"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", ranges)
+        got = {}
+        for row in sorted(split_csv_records(csv_lines(spark, f"{scratch}/in")).collect(), key=lambda r: r.record_no):
+            got.setdefault(os.path.basename(row.path), []).append(row.fields)
+        assert got == want
+
+
+def test_typing_of_flight_records_is_compiled(spark, scratch, capsys):
+    """The JVM runs a method of more than 8,000 bytes uncompiled, many times slower."""
+    spark.sql("SELECT array('Flight', 'Price') AS header, array('a', '1') AS fields").write.parquet(f"{scratch}/records")
+    records = spark.read.parquet(f"{scratch}/records")
+    records.select(*[value_by_name(name, kind).alias(name) for name, kind in FACT_FLIGHT_TARGETS]).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000
+
+
 def test_flight_folder_keeps_text_and_rows(spark, scratch, small_ranges):
     rows = [["007", " A\nB ", 'say "x"', "1", "300"], ["NA", "", "é,", "", "0300"], ["nan", "NAN", "x", "2", "300.0"]] * 40
     text = io.StringIO(newline="")
