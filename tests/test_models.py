@@ -94,3 +94,19 @@ def test_usual_fare_changes_evenly_with_the_number_of_fares(spark):
         flagged = outliers.price_outlier_flags(spark.createDataFrame(far + route, schema)).where("price = 0")
         usual.append(flagged.first().usual_price)
     assert abs(usual[0] - usual[1]) < 0.1 * usual[0] and abs(usual[1] - usual[2]) < 0.1 * usual[1]
+
+
+def test_only_flagged_fares_are_joined_to_the_flights(spark, capsys):
+    """Made-up fares on more routes than may be broadcast: the flights are not shuffled to meet them."""
+    schema = "flight string, origin_iata string, dest_iata string, origin_country string, dest_country string, stops bigint, price bigint, departed timestamp"
+    rows = [("X", f"A{n}", "BBB", "P", "Q", 0, 100 + n, None) for n in range(300)] + [("Y", "A7", "BBB", "P", "Q", 0, 0, None)] * 2
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, -1)  # only broadcasts that the job asks for
+    try:
+        flagged = outliers.price_outlier_flags(spark.createDataFrame(rows, schema), broadcast_bytes=2000)
+        assert [(r.flight, r.price, r.reason) for r in flagged.collect()] == [("Y", 0, "zero_or_negative")] * 2
+        flagged.explain()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
