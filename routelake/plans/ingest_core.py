@@ -272,10 +272,9 @@ def _write_signature(run: IngestRun, dealt: DataFrame, signature: Signature) ->
     """Write the typed tables of one layout, and their copies; sources without records get no files."""
     values = [typed_value(i, t, run.fill_text).alias(n) for i, (n, t) in enumerate(zip(signature.names, signature.types))]
     typed = dealt.where(F.col("sig") == signature.sig).select(*values, "table_key")
-    lake = f"{run.lake_dir}/{signature.sig}"
-    _write_by_table(typed, lake)
-    with_key = T.StructType([*signature.schema().fields, T.StructField("table_key", T.StringType())])
-    _write_by_table(run.spark.read.schema(with_key).parquet(lake), f"{run.native_dir}/{signature.sig}")
+    # Both are written from the same records: reading the tables back would list a folder for every source.
+    for folder in (run.lake_dir, run.native_dir):
+        _write_by_table(typed, f"{folder}/{signature.sig}")
 
 
 def _write_by_table(rows: DataFrame, uri: str) -> None:

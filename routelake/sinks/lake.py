@@ -60,7 +60,10 @@ def external_table(
     if schema is None:
         spark.catalog.createTable(name, path=uri, source="parquet")
     else:
-        spark.catalog.createTable(name, path=uri, source="parquet", schema=schema)
+        # Unlike catalog.createTable, the statement doesn't open the new table, which would list its files again.
+        columns = ", ".join(f"`{f.name.replace('`', '``')}` {_ddl_type(f.dataType)}" for f in schema.fields)
+        location = uri.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {quote(name)} ({columns}) USING parquet LOCATION '{location}'")
     return name
 
 

@@ -82,3 +82,22 @@ def test_land_twice_not_doubled(spark, sf0001, db):
         t = table_jobs.land_flights(spark, flights, f"{run_dir}/lake/flights", name)
     assert spark.table(t).count() == flights.count()
     assert spark.table(t).where(F.col("Flight").isNull()).count() == 0
+
+
+def test_registering_files_of_a_known_layout_lists_them_once(spark, scratch):
+    """Each listing is a job of its own here. The odd names are made up to need quoting."""
+    df = spark.range(3).withColumnRenamed("id", "a`b c")
+    df.write.parquet(f"{scratch}/it's/t")
+    database = lake.create_run_database(spark, f"{scratch}/warehouse")
+    threshold, group = "spark.sql.sources.parallelPartitionDiscovery.threshold", f"listing {scratch}"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, 0)
+    spark.sparkContext.setJobGroup(group, "listing")
+    try:
+        name = lake.external_table(spark, f"{database}.t", f"{scratch}/it's/t", df.schema)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup(group)
+    finally:
+        spark.conf.set(threshold, before)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) <= 1
+    assert sorted(row["a`b c"] for row in spark.table(name).collect()) == [0, 1, 2]
